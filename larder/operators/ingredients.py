@@ -92,8 +92,8 @@ def normalized_request_items(requests: DataFrame, items_col: str = "ingredients"
 def validate_pantries(requests: DataFrame, top: DataFrame, size: int = 4) -> DataFrame:
     """Accept requests of exactly ``size`` distinct items, all in the top list."""
     allowed = top.agg(F.collect_list("ingredient")).scalar()
-    norm = normalized_request_items(requests)
-    rejected = F.array_sort(F.filter("items", lambda x: ~F.array_contains(allowed, x)))
+    norm = normalized_request_items(requests).withColumn("_allowed", allowed)
+    rejected = F.array_sort(F.filter("items", lambda x: ~F.array_contains(F.col("_allowed"), x)))
     return norm.select(
         "request_id",
         ((F.size("items") == size) & (F.size(rejected) == 0)).alias("accepted"),
@@ -203,8 +203,9 @@ def top_similar(targets: DataFrame, candidates: DataFrame, k: int = 3,
     pool = _lowest_pool(candidates, pool_size, exclusion_key)
     pool_struct = F.struct("recipe_id", "Title", "items", *key_cols)
     pool_list = pool.agg(F.collect_list(pool_struct).alias("p")).scalar()
-    filled = targets.select("request_id", "target_items", *[F.col(c).alias("_tkey") for c in key_cols],
-                            F.explode(pool_list).alias("c"))
+    filled = targets.withColumn("_pool", pool_list).select(
+        "request_id", "target_items", *[F.col(c).alias("_tkey") for c in key_cols],
+        F.explode("_pool").alias("c"))
     if exclusion_key:
         filled = filled.where(F.col(f"c.{exclusion_key}") != F.col("_tkey"))
     filled = filled.select("request_id", F.col("c.recipe_id").alias("recipe_id"),

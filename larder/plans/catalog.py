@@ -128,3 +128,76 @@ def cooking_time_report_lines(times: DataFrame) -> DataFrame:
 def write_cooking_time_report(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Job: estimate times for every recipe and write one line per recipe."""
     write_text_report(cooking_time_report_lines(cooking_time_query(spark, tables_dir)), out_path)
+
+
+# ---------------------------------------------------------------------------
+# Ingest, labels, profile and display cards
+
+def ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog the ingest job writes: newest version of every recipe."""
+    return read_catalog(spark, tables_dir)
+
+
+def ingest_stats(export: DataFrame) -> DataFrame:
+    """Input rows, exact copies and superseded versions of a raw export."""
+    per_version = export.groupBy("recipe_id", "updated_at").agg(F.count(F.lit(1)).alias("n"))
+    per_recipe = per_version.groupBy("recipe_id").agg(F.sum("n").alias("rows"),
+                                                      F.count(F.lit(1)).alias("versions"))
+    return per_recipe.agg(
+        F.sum("rows").alias("input_rows"),
+        (F.sum("rows") - F.sum("versions")).alias("exact_copies"),
+        (F.sum("versions") - F.count(F.lit(1))).alias("superseded_versions"),
+        F.count(F.lit(1)).alias("catalog_rows"))
+
+
+def run_ingest(spark: SparkSession, export_path: str, catalog_path: str, fmt: str = "parquet",
+               n_buckets: int = 64) -> dict:
+    """Job: check the export's columns, then write its current catalog.
+
+    Fails before writing anything when a required column is missing. Returns
+    the ingest statistics (input rows, exact copies, superseded versions).
+    """
+    from larder.sources import store
+    from larder.sources.csv import read_recipes
+    export = read_recipes(spark, export_path) if fmt == "csv" else spark.read.format(fmt).load(export_path)
+    export = cat.conform_schema(export)
+    stats = ingest_stats(export).first().asDict()
+    store.write_keyed_table(export, catalog_path, ["recipe_id"], ["updated_at"], n_buckets)
+    return stats
+
+
+def recipe_cards(catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """A display card per recipe with its resolved photo path."""
+    from larder.operators import images as img
+    decoded = tx.decode_list_literal("Ingredients")
+    bullets = F.array_join(F.transform(decoded.items, lambda x: F.concat(F.lit("• "), x)), "\n")
+    ingredients = F.when(decoded.decoded, bullets).otherwise(
+        F.coalesce("Ingredients", F.lit(cat.PLACEHOLDERS["Ingredients"])))
+    steps = F.coalesce("Instructions", F.lit(cat.PLACEHOLDERS["Instructions"]))
+    steps = F.when(F.length(steps) > 1000, F.concat(F.substring(steps, 1, 1000), F.lit("..."))).otherwise(steps)
+    card = F.concat(F.lit("Recipe: "), F.coalesce("Title", F.lit(cat.PLACEHOLDERS["Title"])),
+                    F.lit("\n\nINGREDIENTS:\n"), ingredients, F.lit("\n\nINSTRUCTIONS:\n"), steps)
+    resolved = img.resolve_images(catalog, files)
+    return catalog.select("recipe_id", card.alias("card")).join(resolved, "recipe_id", "left").select(
+        "recipe_id", "image_path", "card")
+
+
+def recipe_cards_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recipe_cards(read_catalog(spark, tables_dir),
+                        load(spark, tables_dir, "image_files").select("path", "file_name"))
+
+
+def encode_labels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators import models
+    return models.encode_labels(read_catalog(spark, tables_dir))
+
+
+def profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts per preparation stage, null counts and distinct titles."""
+    from larder.operators import images as img
+    recipes = load(spark, tables_dir, "recipes")
+    catalog = cat.current_catalog(cat.conform_schema(recipes))
+    files = load(spark, tables_dir, "image_files").select("path", "file_name")
+    return cat.profile_counts(
+        recipes, catalog, img.resolve_images(catalog, files), cat.drop_incomplete(catalog),
+        cat.filter_min_length(cat.clean_text(catalog)))

@@ -111,3 +111,31 @@ def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
+
+
+_SHIPPED_APPS: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Operators that run Python inside tasks (pandas UDFs, ``mapInArrow``,
+    ``mapInPandas``) call this; it zips the installed package and adds it
+    with ``addPyFile``, the same as ``--py-files`` at submit time.
+    """
+    import zipfile
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED_APPS:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="larder-pyfiles-"), "larder.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED_APPS.add(app)
