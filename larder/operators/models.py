@@ -1,10 +1,10 @@
 """Labels, token encodings, the title classifier and its predictions.
 
-The classifier is MLlib's multinomial logistic regression on image
-embeddings, trained across the cluster. Everything around it (label
-dictionary, stratified split, top-k, lookups, metrics) is built-in column
-work; the vocabulary and label tables are attached as size-checked scalar
-subqueries (maps) rather than joined row by row.
+The title classifier is a linear softmax over image embeddings, fitted with
+distributed aggregates (class means and a pooled variance); MLlib's
+multinomial logistic regression is the alternative. Everything around it
+(label dictionary, stratified split, top-k, lookups, metrics) is built-in
+column work; the small model table is attached to rows as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -78,43 +78,104 @@ def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector(F.col("embedding").cast("array<double>")))
 
 
-def fit_classifier(features: DataFrame, model_path: str | None = None, seed: str = "classifier-split",
-                   max_iter: int = 200, reg_param: float = 1e-3):
-    """Stratified 80/20 split by label, then multinomial logistic regression.
+def _centroid_model(train: DataFrame, dim: int = EMBEDDING_SIZE) -> DataFrame:
+    """Class means and pooled variance of the training embeddings.
+
+    The model is one row per class: ``(label, mean, bias, scale)``. Its
+    logits ``(mean . x - |mean|^2 / 2) / variance`` are the posterior of
+    Gaussian classes with a shared isotropic variance and equal priors, so
+    the softmax is a linear classifier whose most probable class is the
+    nearest class mean. Everything is a distributed aggregate.
+    """
+    x = F.col("embedding")
+    means = train.groupBy("label").agg(
+        F.array(*[F.avg(x[i].cast("double")) for i in range(dim)]).alias("mean"))
+    with_mean = train.join(F.broadcast(means), "label")
+    sq = F.aggregate(F.zip_with(x, F.col("mean"), lambda a, b: (a.cast("double") - b) * (a.cast("double") - b)),
+                     F.lit(0.0), lambda acc, v: acc + v)
+    variance = with_mean.agg((F.avg(sq) / dim).alias("v")).scalar()
+    norm2 = F.aggregate(F.transform("mean", lambda m: m * m), F.lit(0.0), lambda a, v: a + v)
+    return means.select("label", "mean", (-norm2 / 2).alias("bias"),
+                        F.greatest(variance, F.lit(1e-12)).alias("scale"))
+
 
-    Returns ``(model, rows)`` where rows are ``(image_id, split, label,
-    predicted)`` for every kept image. Saves the model when ``model_path``
-    is given. Fails when fewer than two labels occur.
+def fit_classifier(features: DataFrame, model_path: str | None = None, seed: str = "classifier-split",
+                   method: str = "centroid", max_iter: int = 200, reg_param: float = 1e-3):
+    """Stratified 80/20 split by label, then a softmax classifier fitted on 'train'.
+
+    ``method='centroid'`` (default) fits the shared-variance Gaussian softmax
+    of :func:`_centroid_model`; ``method='logistic'`` fits MLlib's
+    multinomial logistic regression. Returns ``(model, rows)`` where rows are
+    ``(image_id, split, label, predicted)`` for every kept image; saves the
+    model when ``model_path`` is given. Fails when fewer than two labels occur.
     """
-    from pyspark.ml.classification import LogisticRegression
     kept = valid_embeddings(features, require_label=True)
     n_labels = kept.select("label").distinct().limit(2).count()
     if n_labels < 2:
         raise ValueError("the classifier needs at least two labels")
-    split = split_stratified(kept, "label", seed=seed, key="image_id")
-    split = split.checkpoint(eager=True)
-    data = _vectors(split).withColumn("label_d", F.col("label").cast("double"))
-    lr = LogisticRegression(family="multinomial", featuresCol="features", labelCol="label_d",
-                            maxIter=max_iter, regParam=reg_param, standardization=True)
-    model = lr.fit(data.where(F.col("split") == "train"))
-    if model_path:
-        model.write().overwrite().save(model_path)
-    rows = model.transform(data).select(
-        "image_id", "split", F.col("label").cast("int"), F.col("prediction").cast("int").alias("predicted"))
+    split = split_stratified(kept, "label", seed=seed, key="image_id").checkpoint(eager=True)
+    train = split.where(F.col("split") == "train")
+    if method == "logistic":
+        from pyspark.ml.classification import LogisticRegression
+        lr = LogisticRegression(family="multinomial", featuresCol="features", labelCol="label_d",
+                                maxIter=max_iter, regParam=reg_param)
+        model = lr.fit(_vectors(train).withColumn("label_d", F.col("label").cast("double")))
+        if model_path:
+            model.write().overwrite().save(model_path)
+    else:
+        model = _centroid_model(train).checkpoint(eager=True)
+        if model_path:
+            model.write.mode("overwrite").parquet(model_path)
+    scored = classify_images(split, model, deduplicate=False)
+    top1 = F.array_position("probabilities", F.array_max("probabilities")) - 1
+    rows = split.join(scored, "image_id").select(
+        "image_id", "split", F.col("label").cast("int"), top1.cast("int").alias("predicted"))
     return model, rows
 
 
-def load_classifier(model_path: str):
-    from pyspark.ml.classification import LogisticRegressionModel
-    return LogisticRegressionModel.load(model_path)
-
-
-def classify_images(features: DataFrame, model) -> DataFrame:
+def load_classifier(spark, model_path: str):
+    """A saved classifier: the centroid model table, or an MLlib model folder."""
+    from larder.session import path_exists
+    if path_exists(spark, f"{model_path}/metadata"):
+        from pyspark.ml.classification import LogisticRegressionModel
+        return LogisticRegressionModel.load(model_path)
+    return spark.read.parquet(model_path)
+
+
+def centroid_probabilities(df: DataFrame, model: DataFrame) -> DataFrame:
+    """Softmax probabilities per class ``0 .. max label`` for ``embedding`` rows."""
+    classes = model.agg(F.array_sort(F.collect_list(F.struct("label", "mean", "bias", "scale")))
+                        .alias("m"), F.max("label").alias("k")).select(
+        F.struct("m", "k").alias("c")).scalar()
+    x = F.col("embedding")
+    withm = df.withColumn("_m", classes)
+    logits = F.transform(F.col("_m.m"), lambda c: F.struct(
+        c["label"].alias("label"),
+        ((F.aggregate(F.zip_with(c["mean"], x, lambda a, b: a * b.cast("double")), F.lit(0.0),
+                      lambda acc, v: acc + v) + c["bias"]) / c["scale"]).alias("z")))
+    withz = withm.withColumn("_z", logits)
+    top = F.array_max(F.transform("_z", lambda e: e["z"]))
+    withz = withz.withColumn("_top", top)
+    ex = F.transform("_z", lambda e: F.struct(e["label"].alias("label"), F.exp(e["z"] - F.col("_top")).alias("p")))
+    withp = withz.withColumn("_e", ex).withColumn(
+        "_s", F.aggregate(F.col("_e"), F.lit(0.0), lambda a, e: a + e["p"]))
+    dense = F.transform(F.sequence(F.lit(0), F.col("_m.k")), lambda i: F.coalesce(
+        F.try_element_at(F.filter(F.col("_e"), lambda e: e["label"] == i), F.lit(1))["p"] / F.col("_s"),
+        F.lit(0.0)))
+    return withp.withColumn("probabilities", dense).drop("_m", "_z", "_top", "_e", "_s")
+
+
+def classify_images(features: DataFrame, model, deduplicate: bool = True) -> DataFrame:
     """Class probabilities for every valid embedding, labelled or not."""
+    kept = features
+    if deduplicate:
+        kept = valid_embeddings(features, require_label=False).select("image_id", "embedding").dropDuplicates(
+            ["image_id"])
+    if isinstance(model, DataFrame):
+        return centroid_probabilities(kept.select("image_id", "embedding"), model).select(
+            "image_id", "probabilities")
     from pyspark.ml.functions import vector_to_array
-    kept = valid_embeddings(features, require_label=False).select("image_id", "embedding").dropDuplicates(
-        ["image_id"])
-    scored = model.transform(_vectors(kept))
+    scored = model.transform(_vectors(kept.select("image_id", "embedding")))
     return scored.select("image_id", vector_to_array("probability").alias("probabilities"))
 
 
@@ -122,7 +183,7 @@ def classifier_metrics(rows: DataFrame, probabilities: DataFrame, eps: float = 1
     """Accuracy and clipped categorical cross-entropy per split."""
     joined = rows.join(probabilities, "image_id")
     top1 = F.array_position("probabilities", F.array_max("probabilities")) - 1
-    p = F.try_element_at("probabilities", F.col("label") + 1)
+    p = F.try_element_at("probabilities", F.col("label").cast("int") + 1)
     clipped = F.least(F.greatest(F.coalesce(p, F.lit(0.0)), F.lit(eps)), F.lit(1 - eps))
     return joined.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"),
