@@ -201,3 +201,122 @@ def profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.profile_counts(
         recipes, catalog, img.resolve_images(catalog, files), cat.drop_incomplete(catalog),
         cat.filter_min_length(cat.clean_text(catalog)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the catalog queries return. The views
+# are named after the tables of a tables folder.
+
+# White space as Python sees it, in RE2 syntax.
+WS_SQL = r"[\t\n\x0B\f\r \p{Z}\x{1C}-\x{1F}\x{85}]"
+
+CATALOG_CTE = """catalog AS (
+  SELECT recipe_id, Title, Ingredients, Instructions, Image_Name, Calories, Protein, Carbs, Fat,
+         Difficulty, source_file, updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY recipe_id ORDER BY updated_at DESC) AS rn FROM recipes)
+  WHERE rn = 1)"""
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{WS_SQL}+|{WS_SQL}+$', '', 'g')"
+
+
+_TERMS_SQL = "[" + ", ".join(f"'{t}'" for t in tx.PREPARATION_TERMS) + "]"
+_UNITS_SQL = "|".join(tx.QUANTITY_UNITS)
+
+PARSED_ITEMS_SQL = f"""list_filter(list_transform(list_filter(list_transform(
+    string_split(translate(coalesce(Ingredients, ''), '''"', ''), ','),
+    lambda x: lower({_strip_sql('x')})), lambda x: x <> '' AND NOT list_contains({_TERMS_SQL}, x)),
+    lambda x: {_strip_sql(f"regexp_replace(x, '^[0-9]+(/[0-9]+)?{WS_SQL}*({_UNITS_SQL}){WS_SQL}*', '')")}),
+    lambda x: x <> '' AND NOT list_contains({_TERMS_SQL}, x))"""
+
+CURRENT_CATALOG_SQL = f"WITH {CATALOG_CTE} SELECT * FROM catalog"
+
+DROP_INCOMPLETE_SQL = f"""WITH {CATALOG_CTE} SELECT * FROM catalog
+WHERE Title IS NOT NULL AND Ingredients IS NOT NULL AND Instructions IS NOT NULL AND Image_Name IS NOT NULL"""
+
+FILL_PLACEHOLDERS_SQL = f"""WITH {CATALOG_CTE}
+SELECT recipe_id, coalesce(Title, 'No title available') AS Title,
+       coalesce(Ingredients, 'No ingredients available') AS Ingredients,
+       coalesce(Instructions, 'No instructions available') AS Instructions,
+       Image_Name, Calories, Protein, Carbs, Fat, Difficulty, source_file, updated_at
+FROM catalog"""
+
+COMPOSED_TEXT_SQL = f"""WITH {CATALOG_CTE}
+SELECT recipe_id,
+  'TITLE: ' || coalesce(Title, '') || chr(10) || 'INGREDIENTS: ' || coalesce(Ingredients, '') || chr(10)
+    || 'INSTRUCTIONS: ' || coalesce(Instructions, '') AS text_newline,
+  'TITLE: ' || coalesce(Title, '') || ' INGREDIENTS: ' || coalesce(Ingredients, '')
+    || ' INSTRUCTIONS: ' || coalesce(Instructions, '') AS text_space
+FROM catalog"""
+
+_CLEANED_SQL = (r"regexp_replace(Ingredients, '[^\p{L}\p{N}_\t\n\x0B\f\r \p{Z}\x{1C}-\x{1F}\x{85},.\-]', '', 'g')")
+_COLLAPSED_SQL = f"regexp_replace(Instructions, '{WS_SQL}+', ' ', 'g')"
+
+CLEANED_TEXT_SQL = f"""WITH {CATALOG_CTE}
+SELECT recipe_id, {_CLEANED_SQL} AS Cleaned_Ingredients, {_COLLAPSED_SQL} AS Instructions FROM catalog"""
+
+LONG_ENOUGH_SQL = f"""WITH {CATALOG_CTE}, cleaned AS (
+  SELECT recipe_id, {_CLEANED_SQL} AS Cleaned_Ingredients, {_COLLAPSED_SQL} AS Instructions FROM catalog)
+SELECT * FROM cleaned WHERE length(Cleaned_Ingredients) > 10 AND length(Instructions) > 20"""
+
+_TIME_RE_SQL = f"([0-9]+){WS_SQL}*(minute|hour)s?"
+
+COOKING_TIMES_SQL = f"""WITH {CATALOG_CTE}, t AS (
+  SELECT recipe_id, Title, Difficulty,
+    CAST(greatest(5, 2 * len(list_filter(string_split(coalesce(Instructions, ''), '.'),
+         lambda x: {_strip_sql('x')} <> ''))) AS INTEGER) AS prep,
+    regexp_extract_all(lower(coalesce(Instructions, '')), '{_TIME_RE_SQL}', 1) AS nums,
+    regexp_extract_all(lower(coalesce(Instructions, '')), '{_TIME_RE_SQL}', 2) AS units
+  FROM catalog)
+SELECT recipe_id, Title, prep AS prep_minutes,
+  coalesce(list_sum(list_transform(generate_series(1, len(nums)),
+    lambda i: CAST(nums[i] AS BIGINT) * CASE WHEN units[i] = 'hour' THEN 60 ELSE 1 END)), 0)::BIGINT AS cook_minutes,
+  (prep + coalesce(list_sum(list_transform(generate_series(1, len(nums)),
+    lambda i: CAST(nums[i] AS BIGINT) * CASE WHEN units[i] = 'hour' THEN 60 ELSE 1 END)), 0)
+   + CASE lower(Difficulty) WHEN 'medium' THEN 20 WHEN 'hard' THEN 30 ELSE 10 END)::BIGINT AS total_minutes
+FROM t"""
+
+PARSED_INGREDIENTS_SQL = f"""WITH {CATALOG_CTE}
+SELECT recipe_id, {PARSED_ITEMS_SQL} AS ingredients FROM catalog"""
+
+TOP_INGREDIENTS_CTE = f"""parsed AS (SELECT recipe_id, {PARSED_ITEMS_SQL} AS items FROM catalog),
+exploded AS (SELECT recipe_id, unnest(items) AS ingredient, unnest(generate_series(1, len(items))) AS pos
+             FROM parsed),
+agg AS (SELECT ingredient, count(*) AS n_occurrences, count(DISTINCT recipe_id) AS n_recipes,
+               min(recipe_id) AS first_recipe FROM exploded GROUP BY ingredient),
+firsts AS (SELECT e.ingredient, min(e.pos) AS first_pos FROM exploded e JOIN agg a
+           ON e.ingredient = a.ingredient AND e.recipe_id = a.first_recipe GROUP BY e.ingredient),
+top AS (SELECT CAST(row_number() OVER (ORDER BY n_occurrences DESC, first_recipe, first_pos) AS INTEGER) AS rank,
+               a.ingredient, n_occurrences, n_recipes
+        FROM agg a JOIN firsts f ON a.ingredient = f.ingredient
+        ORDER BY rank LIMIT 25)"""
+
+TOP_INGREDIENTS_SQL = f"""WITH {CATALOG_CTE}, {TOP_INGREDIENTS_CTE}
+SELECT rank, ingredient, n_occurrences, n_recipes FROM top"""
+
+TITLE_LABELS_SQL = f"""WITH {CATALOG_CTE}
+SELECT CAST(row_number() OVER (ORDER BY Title) - 1 AS INTEGER) AS label, Title
+FROM (SELECT DISTINCT Title FROM catalog WHERE Title IS NOT NULL)"""
+
+RECIPE_PROFILE_SQL = f"""WITH {CATALOG_CTE},
+files AS (SELECT DISTINCT file_name FROM image_files),
+resolved AS (SELECT DISTINCT c.recipe_id FROM catalog c JOIN files f
+             ON f.file_name IN (c.Image_Name || '.jpg', c.Image_Name || '.jpeg', c.Image_Name || '.png')),
+cleaned AS (SELECT {_CLEANED_SQL} AS ci, {_COLLAPSED_SQL} AS ins FROM catalog)
+SELECT 'raw_rows' AS metric, count(*)::BIGINT AS value FROM recipes
+UNION ALL SELECT 'catalog_rows', count(*) FROM catalog
+UNION ALL SELECT 'null_Title', count(*) FILTER (WHERE Title IS NULL) FROM catalog
+UNION ALL SELECT 'null_Ingredients', count(*) FILTER (WHERE Ingredients IS NULL) FROM catalog
+UNION ALL SELECT 'null_Instructions', count(*) FILTER (WHERE Instructions IS NULL) FROM catalog
+UNION ALL SELECT 'null_Image_Name', count(*) FILTER (WHERE Image_Name IS NULL) FROM catalog
+UNION ALL SELECT 'null_Calories', count(*) FILTER (WHERE Calories IS NULL) FROM catalog
+UNION ALL SELECT 'null_Protein', count(*) FILTER (WHERE Protein IS NULL) FROM catalog
+UNION ALL SELECT 'null_Carbs', count(*) FILTER (WHERE Carbs IS NULL) FROM catalog
+UNION ALL SELECT 'null_Fat', count(*) FILTER (WHERE Fat IS NULL) FROM catalog
+UNION ALL SELECT 'null_Difficulty', count(*) FILTER (WHERE Difficulty IS NULL) FROM catalog
+UNION ALL SELECT 'distinct_titles', count(DISTINCT Title) FROM catalog
+UNION ALL SELECT 'with_image', count(*) FROM resolved
+UNION ALL SELECT 'complete', count(*) FROM catalog WHERE Title IS NOT NULL AND Ingredients IS NOT NULL
+  AND Instructions IS NOT NULL AND Image_Name IS NOT NULL
+UNION ALL SELECT 'long_enough', count(*) FROM cleaned WHERE length(ci) > 10 AND length(ins) > 20"""

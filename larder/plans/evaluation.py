@@ -105,3 +105,24 @@ def perplexity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("ids"))
     logprobs = unigram_logprobs(encoded, vocabulary)
     return metrics.perplexity(_pairs(spark, tables_dir), encoded, logprobs, max_tokens=400)
+
+
+# Reference SQL (DuckDB) for the marker and line checks.
+MARKER_ERROR_RATE_SQL = """SELECT run_id, count(*) AS n,
+  sum(CASE WHEN contains(coalesce(text, ''), 'TITLE:') AND contains(coalesce(text, ''), 'INGREDIENTS:')
+           AND contains(coalesce(text, ''), 'INSTRUCTIONS:') THEN 0 ELSE 1 END) AS n_errors,
+  100.0 * sum(CASE WHEN contains(coalesce(text, ''), 'TITLE:') AND contains(coalesce(text, ''), 'INGREDIENTS:')
+           AND contains(coalesce(text, ''), 'INSTRUCTIONS:') THEN 0 ELSE 1 END) / count(*) AS error_rate
+FROM generations GROUP BY run_id"""
+
+_WS = r"[\t\n\x0B\f\r \p{Z}\x{1C}-\x{1F}\x{85}]"
+
+DEDUPED_LINES_SQL = f"""WITH g AS (SELECT generation_id,
+    lower(regexp_extract(coalesce(image_path, ''), '([^/]*)$', 1)) AS name,
+    string_split(coalesce(text, ''), chr(10)) AS l FROM generations)
+SELECT generation_id, list_filter(l, lambda x, i:
+    regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g') <> ''
+    AND NOT (contains(lower(x), 'baking sheet') AND NOT (contains(name, 'turkey') OR contains(name, 'pork')
+             OR contains(name, 'shrimp')))
+    AND list_position(l, x) = i) AS lines
+FROM g"""

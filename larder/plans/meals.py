@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import nutrition
-from larder.plans.catalog import read_catalog, write_text_report
+from larder.plans.catalog import CATALOG_CTE, read_catalog, write_text_report
 from larder.sources.tables import load
 
 
@@ -30,3 +30,29 @@ def write_meal_plan_report(spark: SparkSession, tables_dir: str, out_path: str)
         "attempt", F.array_join(F.col("recipe_ids").cast("array<string>"), ","), "macro", "total",
         "target", "diff", "pct", "direction").alias("line"))
     write_text_report(lines, out_path, ["request_id", "macro"])
+
+
+# Reference SQL (DuckDB): consecutive plans of four nutrition rows against every request.
+
+
+def _macro_sql(col: str, name: str) -> str:
+    return f"CASE WHEN {col} IS NULL OR isnan({col}) THEN 0.0 ELSE {col} END AS {name}"
+
+
+def _gap_sql(total: str, target: str) -> str:
+    return f"(abs({total} - {target}) / CAST(greatest(1, {target}) AS DOUBLE) * 100.0)"
+
+
+PLAN_SCORES_SQL = f"""WITH {CATALOG_CTE},
+nut AS (SELECT recipe_id, {_macro_sql('Calories', 'calories')}, {_macro_sql('Protein', 'protein')},
+               {_macro_sql('Carbs', 'carbs')}, {_macro_sql('Fat', 'fat')}
+        FROM catalog WHERE source_file = 'recipes_nutrition.csv'),
+pos AS (SELECT *, CAST(floor((row_number() OVER (ORDER BY recipe_id) - 1) / 4) + 1 AS INTEGER) AS plan FROM nut),
+plans AS (SELECT plan, CAST(count(*) AS INTEGER) AS n_recipes, sum(calories) AS calories, sum(protein) AS protein,
+                 sum(carbs) AS carbs, sum(fat) AS fat FROM pos GROUP BY plan),
+req AS (SELECT request_id, coalesce(calories, 0) AS tc, coalesce(protein, 0) AS tp, coalesce(carbs, 0) AS tcb,
+               coalesce(fat, 0) AS tf FROM macro_requests)
+SELECT request_id, plan, n_recipes, calories, protein, carbs, fat,
+  3.0 * {_gap_sql('calories', 'tc')} + 2.0 * {_gap_sql('protein', 'tp')} + 1.0 * {_gap_sql('carbs', 'tcb')}
+  + 1.0 * {_gap_sql('fat', 'tf')} AS score
+FROM plans, req"""

@@ -18,7 +18,7 @@ from larder.operators import images as img
 from larder.operators import models
 from larder.operators import sampling
 from larder.operators.ranking import with_global_position
-from larder.plans.catalog import read_catalog
+from larder.plans.catalog import CATALOG_CTE, read_catalog
 from larder.session import checkpoint_root
 from larder.sources import store
 from larder.sources.tables import load
@@ -183,3 +183,11 @@ def tokenize_training_set_query(spark: SparkSession, tables_dir: str) -> DataFra
 def write_tokenized_set(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Job: write the encoded catalog as Parquet."""
     tokenize_training_set_query(spark, tables_dir).write.mode("overwrite").parquet(out_path)
+
+
+# Reference SQL (DuckDB) for the ordered split.
+
+ORDERED_SPLIT_SQL = f"""WITH {CATALOG_CTE}
+SELECT recipe_id, CASE WHEN row_number() OVER (ORDER BY recipe_id) - 1 < floor(0.8 * count(*) OVER ())
+                       THEN 'train' ELSE 'val' END AS split
+FROM catalog"""
