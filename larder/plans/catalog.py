@@ -320,3 +320,14 @@ UNION ALL SELECT 'with_image', count(*) FROM resolved
 UNION ALL SELECT 'complete', count(*) FROM catalog WHERE Title IS NOT NULL AND Ingredients IS NOT NULL
   AND Instructions IS NOT NULL AND Image_Name IS NOT NULL
 UNION ALL SELECT 'long_enough', count(*) FROM cleaned WHERE length(ci) > 10 AND length(ins) > 20"""
+
+
+def ingest_stats_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counts the ingest job reports for the raw export."""
+    return ingest_stats(cat.conform_schema(load(spark, tables_dir, "recipes")))
+
+
+INGEST_STATS_SQL = """WITH per_version AS (SELECT recipe_id, updated_at, count(*) AS n FROM recipes GROUP BY 1, 2),
+per_recipe AS (SELECT recipe_id, sum(n) AS rows, count(*) AS versions FROM per_version GROUP BY 1)
+SELECT CAST(sum(rows) AS BIGINT) AS input_rows, CAST(sum(rows) - sum(versions) AS BIGINT) AS exact_copies,
+       CAST(sum(versions) - count(*) AS BIGINT) AS superseded_versions, count(*) AS catalog_rows FROM per_recipe"""
