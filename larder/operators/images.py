@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from larder.functions import text as tx
 from larder.functions.hashing import seeded_uniform
-from larder.session import ship_package
+from larder.session import ship_package, spread_for_python
 
 # Extensions tried, in priority order, when resolving a recipe's photo.
 TRAINING_EXTENSIONS = [".jpg", ".jpeg", ".png"]
@@ -27,6 +27,9 @@ IMAGE_NAME_PATTERN = r"(?i)\.(jpg|jpeg|png)$"
 TENSOR_SIDE = 224
 TENSOR_VALUES = TENSOR_SIDE * TENSOR_SIDE * 3
 
+# byte / 127.5 - 1 for every byte value, rounded once to float32.
+_SCALED_BYTES = (np.arange(256, dtype=np.float64) / 127.5 - 1.0).astype(np.float32)
+
 
 def scan_images(files: DataFrame) -> DataFrame:
     """Image files by extension (any case), with stem and lower-case extension."""
@@ -134,7 +137,7 @@ def pixels_to_tensor(data, height, width, channels) -> tuple[np.ndarray, str | N
     elif channels == 4:
         img = img[:, :, :3]
     sampled = img[_nearest_index(height)][:, _nearest_index(width)]
-    return (sampled.astype(np.float64) / 127.5 - 1.0).astype(np.float32).reshape(-1), None
+    return _SCALED_BYTES[sampled].reshape(-1), None
 
 
 def _tensor_batches(batches, rows_per_output: int = 16):
@@ -168,7 +171,7 @@ def preprocess_images(pixels: DataFrame) -> DataFrame:
     Bad images become 150,528 zeros with a non-null ``error``.
     """
     ship_package(pixels.sparkSession)
-    return pixels.select("image_id", "height", "width", "channels", "data").mapInArrow(
+    return spread_for_python(pixels.select("image_id", "height", "width", "channels", "data")).mapInArrow(
         _tensor_batches, TENSOR_SCHEMA)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from larder.operators.images import pixels_to_tensor
-from larder.session import ship_package
+from larder.session import ship_package, spread_for_python
 
 # Decoding settings passed to a generator, by preset name.
 DECODING_PRESETS = {
@@ -65,7 +65,7 @@ def generate_texts(images: DataFrame, make_generator, preset: str = "beam10-pros
                                 "preset": preset, "text": texts, "error": errors})
 
     ship_package(images.sparkSession)
-    return images.select("image_id", "path", "height", "width", "channels", "data").mapInPandas(
+    return spread_for_python(images.select("image_id", "path", "height", "width", "channels", "data")).mapInPandas(
         run, GENERATION_SCHEMA)
 
 

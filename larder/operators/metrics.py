@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import porter
 from larder.functions import text as tx
-from larder.session import ship_package
+from larder.session import ship_package, spread_for_python
 
 _WORD_TOKENS = re.compile(r"\w+|[^\w\s]")
 _ROUGE_TOKENS = re.compile(r"[a-z0-9]+")
@@ -147,7 +147,7 @@ def graded_pairs(generations: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def pair_scores(pairs: DataFrame) -> DataFrame:
     ship_package(pairs.sparkSession)
-    return pairs.select(
+    return spread_for_python(pairs).select(
         "generation_id", "run_id",
         bleu4_udf("graded", "truth").alias("bleu4"),
         rouge_l_udf("graded", "truth").alias("rouge_l"),

@@ -11,11 +11,16 @@ sort is narrow.
 Positions per group (:func:`with_group_position`) subtract each group's first
 global position; the group table has one row per group and is joined back
 with a hash or broadcast join chosen by adaptive execution.
+
+When only "is the position below k" matters and the order is a uniform hash
+(samples and splits), :func:`with_cutoff_flags` avoids the sort altogether: a
+histogram of the hash's top bits locates each cut, and only the rows of the
+boundary bucket are ranked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.session import checkpoint_root
@@ -60,3 +65,46 @@ def with_group_position(df: DataFrame, group_cols: list[str], order_by: list,
     return (positioned.join(starts, group_cols)
             .withColumn(pos_col, F.col("_gpos") - F.col("_start"))
             .drop("_gpos", "_start"))
+
+
+def with_cutoff_flags(df: DataFrame, hash_col: str, key: str, cuts_for_size, bits: int = 16):
+    """Flags ``_below_<i>``: whether a row's position in hash order is below each cut.
+
+    The order is the unsigned value of ``hash_col`` (a uniform 64-bit hash),
+    ties broken by ``key`` (which must be unique). Instead of sorting every row,
+    one aggregate counts rows per bucket of the hash's top ``bits`` bits (at
+    most ``2**bits`` small rows reach the driver); rows of buckets below a
+    cut's bucket are in, rows above are out, and only the few rows of each
+    boundary bucket are ranked. ``cuts_for_size(n)`` turns the row count into
+    the list of cuts. Returns ``(flagged, n)``.
+    """
+    bucket = F.shiftrightunsigned(F.col(hash_col), 64 - bits)
+    tagged = df.withColumn("_bucket", bucket)
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_bucket").count().collect())
+    n = sum(c for _, c in counts)
+    cuts = list(cuts_for_size(n))
+    boundaries = []
+    for k in cuts:
+        running, cut_bucket, need = 0, None, 0
+        for b, c in counts:
+            if running + c > k:
+                cut_bucket, need = b, k - running
+                break
+            running += c
+        boundaries.append((cut_bucket, need))
+    edge_buckets = sorted({b for b, _ in boundaries if b is not None})
+    flagged = tagged
+    if edge_buckets:
+        w = Window.partitionBy("_bucket").orderBy(F.col(hash_col), F.col(key))
+        ranked = (tagged.where(F.col("_bucket").isin(edge_buckets))
+                  .select(key, "_bucket", F.row_number().over(w).alias("_rank_in_bucket")))
+        flagged = tagged.join(ranked.drop("_bucket"), key, "left")
+    for i, (cut_bucket, need) in enumerate(boundaries):
+        if cut_bucket is None:
+            flag = F.lit(True)
+        else:
+            flag = (F.col("_bucket") < F.lit(cut_bucket)) | (
+                (F.col("_bucket") == F.lit(cut_bucket)) & (F.col("_rank_in_bucket") <= F.lit(need)))
+        flagged = flagged.withColumn(f"_below_{i}", flag)
+    drop = ["_bucket"] + (["_rank_in_bucket"] if edge_buckets else [])
+    return flagged.drop(*drop), n

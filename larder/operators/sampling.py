@@ -2,7 +2,8 @@
 
 Sizes are exact (``floor(fraction x n)`` and friends), so they need exact
 positions in a seeded pseudo-random order; those come from
-:mod:`larder.operators.ranking`, which never gathers the table into one task.
+:mod:`larder.operators.ranking`, which never gathers the table into one task
+and, for plain samples and splits, never sorts the whole table either.
 The order is a hash of a seed label and the recipe id, so it does not depend
 on partitioning and a different seed label gives an independent draw.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.hashing import seeded_hash
-from larder.operators.ranking import with_global_position, with_group_position
+from larder.operators.ranking import with_cutoff_flags, with_global_position, with_group_position
 
 
 def _hash_order(df: DataFrame, seed: str, *key_cols: str) -> DataFrame:
@@ -24,10 +25,14 @@ def _hash_order(df: DataFrame, seed: str, *key_cols: str) -> DataFrame:
 
 def sample_exact(df: DataFrame, fraction: float, seed: str = "sample", key: str = "recipe_id",
                  rounding: str = "floor") -> DataFrame:
-    """Exactly ``floor(fraction x n)`` rows (or ``round``, halves to even)."""
-    positioned, n = with_global_position(_hash_order(df, seed, key), ["_h", key], "_pos")
-    size = math.floor(n * fraction) if rounding == "floor" else round(n * fraction)
-    return positioned.where(F.col("_pos") < size).drop("_h", "_pos")
+    """Exactly ``floor(fraction x n)`` rows (or ``round``, halves to even), seeded.
+
+    ``key`` must be unique.
+    """
+    def size(n):
+        return [math.floor(n * fraction) if rounding == "floor" else round(n * fraction)]
+    flagged, _ = with_cutoff_flags(_hash_order(df, seed, key), "_h", key, size)
+    return flagged.where(F.col("_below_0")).drop("_h", "_below_0")
 
 
 def split_by_position(df: DataFrame, order_by: list, train_fraction: float,
@@ -42,7 +47,10 @@ def split_by_position(df: DataFrame, order_by: list, train_fraction: float,
 def split_random(df: DataFrame, train_fraction: float = 0.9, seed: str = "split",
                  key: str = "recipe_id") -> DataFrame:
     """Seeded random split with exactly ``floor(train_fraction x n)`` training rows."""
-    return split_by_position(_hash_order(df, seed, key), ["_h", key], train_fraction).drop("_h")
+    flagged, _ = with_cutoff_flags(_hash_order(df, seed, key), "_h", key,
+                                   lambda n: [math.floor(n * train_fraction)])
+    return flagged.withColumn("split", F.when(F.col("_below_0"), "train").otherwise("val")).drop(
+        "_h", "_below_0")
 
 
 def split_ordered(df: DataFrame, train_fraction: float = 0.8, order_col: str = "recipe_id") -> DataFrame:
@@ -89,17 +97,24 @@ def _top_up(eligible: DataFrame, picked: DataFrame, exclude_col: str, need: int,
     """``need`` seeded draws whose ``exclude_col`` value is not yet picked.
 
     Draws sharing one value count once (the earliest draw), as each addition
-    excludes its value from the later ones.
+    excludes its value from the later ones. Only a bounded top-k of the
+    draws is ever sorted: the first ``k`` draws are taken per task and merged,
+    and ``k`` grows only when repeated values leave too few distinct ones.
     """
     if need <= 0:
         return eligible.limit(0).select(*columns, F.lit(0).cast("long").alias("_order"))
-    rest = eligible.join(picked.select(exclude_col).distinct(), exclude_col, "left_anti")
+    taken = [r[0] for r in picked.select(exclude_col).collect()]
+    rest = eligible.where(~F.col(exclude_col).isin(taken)) if taken else eligible
     drawn = rest.withColumn("_h", seeded_hash(seed, key))
-    first = drawn.groupBy(exclude_col).agg(F.min_by(F.struct(*columns), F.struct("_h", key)).alias("r"),
-                                           F.min(F.struct("_h", key)).alias("o"))
-    return (first.orderBy("o").limit(need)
-            .select(*[F.col(f"r.{c}").alias(c) for c in columns],
-                    F.col("o._h").alias("_order")))
+    first_per_value = Window.partitionBy(exclude_col).orderBy("_h", key)
+    k = need
+    while True:
+        head = drawn.orderBy("_h", key).limit(k)
+        distinct = head.withColumn("_r", F.row_number().over(first_per_value)).where("_r = 1")
+        if distinct.count() >= need or head.count() < k:
+            return (distinct.orderBy("_h", key).limit(need)
+                    .select(*columns, F.col("_h").alias("_order")))
+        k *= 4
 
 
 def pick_by_keyword(eligible: DataFrame, n: int = 10, keywords: list[str] = PICK_KEYWORDS,

@@ -17,7 +17,7 @@ from larder.operators import catalog as cat
 from larder.operators import images as img
 from larder.operators import models
 from larder.operators import sampling
-from larder.operators.ranking import with_global_position
+from larder.operators.ranking import with_cutoff_flags
 from larder.plans.catalog import CATALOG_CTE, read_catalog
 from larder.session import checkpoint_root
 from larder.sources import store
@@ -110,21 +110,26 @@ def small_caption_set(catalog: DataFrame, files: DataFrame, sample_fraction: flo
     rows = (cleaned.join(photos, "recipe_id").join(complete.select("recipe_id", "Title"), "recipe_id")
             .withColumn("full_text", F.concat(F.lit("TITLE: "), "Title", F.lit(" INGREDIENTS: "),
                                               "Cleaned_Ingredients", F.lit(" INSTRUCTIONS: "), "Instructions")))
-    positioned, n = with_global_position(rows.withColumn("_h", F.xxhash64(F.lit(seed), "recipe_id")),
-                                         ["_h", "recipe_id"], "_pos")
-    m = round(n * sample_fraction)
-    n_train = math.floor(m * train_fraction)
-    return positioned.where(F.col("_pos") < m).select(
+    def cuts(n):
+        m = round(n * sample_fraction)
+        return [m, math.floor(m * train_fraction)]
+    flagged, _ = with_cutoff_flags(rows.withColumn("_h", F.xxhash64(F.lit(seed), "recipe_id")), "_h",
+                                   "recipe_id", cuts)
+    return flagged.where(F.col("_below_0")).select(
         "recipe_id", "image_path", "Cleaned_Ingredients", "full_text",
-        F.when(F.col("_pos") < n_train, "train").otherwise("val").alias("split"))
+        F.when(F.col("_below_1"), "train").otherwise("val").alias("split"))
 
 
 def prepare_small_caption_set_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return small_caption_set(read_catalog(spark, tables_dir), _files(spark, tables_dir))
 
 
+# Part of the stored set's location: bump it when the set's rows change.
+PREPARED_SET_LAYOUT = "small-caption-v2:seed=small-caption"
+
+
 def prepared_set_location(spark: SparkSession, tables_dir: str) -> str:
-    digest = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(f"{PREPARED_SET_LAYOUT}|{tables_dir}".encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/larder-prepared-sets/small-caption-{digest}"
 
 

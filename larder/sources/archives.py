@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.session import ship_package
+from larder.session import ship_package, spread_for_python
 
 _IMAGE = re.compile(r"\.(jpg|jpeg|png)$", re.IGNORECASE)
 
@@ -101,4 +101,4 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     Unreadable archives give one row with a null member and an ``error``.
     """
     ship_package(archives.sparkSession)
-    return archives.select("path", "content").mapInArrow(_expand, MEMBER_SCHEMA)
+    return spread_for_python(archives.select("path", "content")).mapInArrow(_expand, MEMBER_SCHEMA)
