@@ -1,10 +1,11 @@
 """Meal plans: macro totals, weighted gap scores and a seeded random search.
 
 The search draws every attempt's recipes as column arithmetic: Floyd's
-algorithm picks k distinct row positions from k seeded hashes, so there is no
+algorithm picks k distinct row numbers from k seeded hashes, so there is no
 self-join of the catalog and no Python loop. Attempts are joined to the
-catalog on the drawn position, summed per attempt and the winner is chosen
-per request with a ranked window (partial top-1 before the exchange).
+numbered catalog (broadcast when its exact row count is small), summed per
+attempt, and the winner is chosen per request with a ranked window (partial
+top-1 before the exchange).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.hashing import seeded_int
-from larder.operators.ranking import with_global_position
+from larder.operators.ranking import with_global_position, with_hash_position
 
 MACROS = ["calories", "protein", "carbs", "fat"]
 CATALOG_MACROS = {"calories": "Calories", "protein": "Protein", "carbs": "Carbs", "fat": "Fat"}
@@ -72,30 +73,44 @@ def score_meal_plans(catalog: DataFrame, requests: DataFrame, plan_size: int = 4
 
 def draw_plans(requests: DataFrame, n_rows: int, attempts: int, seed: str,
                min_size: int = 3, max_size: int = 5) -> DataFrame:
-    """``(request_id, attempt, idx)``: distinct row positions drawn per attempt."""
+    """``(request_id, attempt, idx)``: distinct row numbers drawn per attempt.
+
+    Each attempt draws its size k in ``min_size .. max_size`` (at most
+    ``n_rows``), then k distinct numbers below ``n_rows`` with Floyd's
+    algorithm: for j = n-k .. n-1 take t = h(j) mod (j + 1), or j itself when t
+    is already chosen. The at most ``max_size`` steps are unrolled into scalar
+    columns compared by equality, so the draw compiles to compact generated
+    code; steps beyond k are cut off by the final slice.
+    """
+    n = F.lit(n_rows).cast("long")
     k = F.least(F.lit(min_size) + seeded_int(seed + ":size", max_size - min_size + 1,
-                                             "request_id", "attempt"), F.lit(n_rows))
-    start = F.lit(n_rows) - k
-    stop = F.lit(n_rows) - 1
-
-    def floyd(acc, j):
+                                             "request_id", "attempt"), n)
+    tries = (requests.select("request_id", F.explode(F.sequence(F.lit(1), F.lit(attempts))).alias("attempt"))
+             .withColumn("_k", k))
+    picks = []
+    for step in range(max_size):
+        j = n - F.col("_k") + F.lit(step)
         t = seeded_int(seed + ":pick", j + 1, "request_id", "attempt", j)
-        return F.when(F.array_contains(acc, t), F.concat(acc, F.array(j))).otherwise(
-            F.concat(acc, F.array(t)))
+        taken = F.lit(False)
+        for earlier in picks:
+            taken = taken | (F.col(earlier) == t)
+        name = f"_p{step}"
+        tries = tries.withColumn(name, F.when(taken, j).otherwise(t))
+        picks.append(name)
+    chosen = F.slice(F.array(*[F.col(p) for p in picks]), 1, F.col("_k").cast("int"))
+    return tries.select("request_id", "attempt", F.explode(chosen).alias("idx"))
+
 
-    picks = F.aggregate(F.sequence(start.cast("long"), stop.cast("long")),
-                        F.array().cast("array<long>"), floyd)
-    tries = requests.select("request_id", F.explode(F.sequence(F.lit(1), F.lit(attempts))).alias("attempt"))
-    return tries.select("request_id", "attempt", F.explode(picks).alias("idx"))
+# Catalogs up to this many nutrition rows are broadcast to the drawn plans.
+BROADCAST_MAX_CATALOG_ROWS = 2_000_000
 
 
 def search_meal_plans(catalog: DataFrame, requests: DataFrame, attempts: int = 5000,
                       seed: str = "meal-plan", good_enough: float = 10.0) -> DataFrame:
     """Winning plan per request: the earliest attempt scoring under
     ``good_enough``, else the earliest lowest score."""
-    rows = nutrition_rows(catalog)
-    positioned, n = with_global_position(
-        rows.withColumn("_h", F.xxhash64(F.lit(seed), "recipe_id")), ["_h", "recipe_id"], "idx")
+    rows = nutrition_rows(catalog).withColumn("_h", F.xxhash64(F.lit(seed), "recipe_id"))
+    numbered, n = with_hash_position(rows, "_h", "recipe_id", "idx")
     targets = request_targets(requests)
     if n == 0:
         return targets.limit(0).select(
@@ -103,13 +118,13 @@ def search_meal_plans(catalog: DataFrame, requests: DataFrame, attempts: int = 5
             *[F.lit(0.0).alias(m) for m in MACROS], F.lit(0.0).alias("score"),
             *[F.col("t_" + m) for m in MACROS])
     drawn = draw_plans(targets.select("request_id"), n, attempts, seed)
-    totals = (drawn.join(positioned.select("idx", "recipe_id", *MACROS), "idx")
+    lookup = numbered.select("idx", "recipe_id", *MACROS)
+    lookup = F.broadcast(lookup) if n <= BROADCAST_MAX_CATALOG_ROWS else lookup.hint("shuffle_hash")
+    totals = (drawn.join(lookup, "idx")
               .groupBy("request_id", "attempt").agg(
                   F.array_sort(F.collect_list("recipe_id")).alias("recipe_ids"),
                   *[F.sum(m).alias(m) for m in MACROS]))
-    scored = totals.join(F.broadcast(targets) if requests.limit(MAX_INLINE_REQUESTS + 1).count()
-                         <= MAX_INLINE_REQUESTS else targets, "request_id").withColumn(
-        "score", plan_score())
+    scored = totals.join(targets, "request_id").withColumn("score", plan_score())
     order = Window.partitionBy("request_id").orderBy(
         (F.col("score") >= good_enough),
         F.when(F.col("score") < good_enough, F.lit(0.0)).otherwise(F.col("score")),

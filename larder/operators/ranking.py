@@ -108,3 +108,28 @@ def with_cutoff_flags(df: DataFrame, hash_col: str, key: str, cuts_for_size, bit
         flagged = flagged.withColumn(f"_below_{i}", flag)
     drop = ["_bucket"] + (["_rank_in_bucket"] if edge_buckets else [])
     return flagged.drop(*drop), n
+
+
+def with_hash_position(df: DataFrame, hash_col: str, key: str, pos_col: str = "pos", bits: int = 16):
+    """Return ``(df_with_pos, n)``: exact 0-based positions in unsigned hash order.
+
+    The order is a uniform 64-bit hash (ties by the unique ``key``), so the
+    hash's top ``bits`` bits split the rows into balanced buckets. One small
+    aggregate counts each bucket (at most ``2**bits`` rows); the running
+    offsets go back to the rows through a broadcast join of that bounded
+    table, and rows are ranked only inside their bucket. Positions do not
+    depend on partitioning, and no range sort of the whole table is needed.
+    """
+    spark = df.sparkSession
+    tagged = df.withColumn("_bucket", F.shiftrightunsigned(F.col(hash_col), 64 - bits))
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_bucket").count().collect())
+    offsets, running = [], 0
+    for b, c in counts:
+        offsets.append((b, running))
+        running += c
+    offset_table = spark.createDataFrame(offsets or [(0, 0)], "_bucket long, _offset long")
+    w = Window.partitionBy("_bucket").orderBy(F.col(hash_col), F.col(key))
+    positioned = (tagged.join(F.broadcast(offset_table), "_bucket")
+                  .withColumn(pos_col, F.col("_offset") + F.row_number().over(w) - 1)
+                  .drop("_bucket", "_offset"))
+    return positioned, running
