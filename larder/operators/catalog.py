@@ -87,27 +87,27 @@ PROFILED_COLUMNS = ["Title", "Ingredients", "Instructions", "Image_Name", "Calor
                     "Protein", "Carbs", "Fat", "Difficulty"]
 
 
-def profile_counts(recipes: DataFrame, catalog: DataFrame, with_image: DataFrame,
-                   complete: DataFrame, long_enough: DataFrame) -> DataFrame:
+def profile_counts(recipes: DataFrame, catalog: DataFrame, with_image: DataFrame) -> DataFrame:
     """Row counts per preparation stage, null counts and distinct titles.
 
-    Each count is a single aggregate over its input; the results are stacked
-    into ``(metric, value)`` rows.
+    The catalog-level counts (nulls, distinct titles, complete and long-enough
+    rows) come from one aggregate over the catalog; the raw row count and the
+    rows with a photo are counted separately. The results are stacked into
+    ``(metric, value)`` rows.
     """
+    complete = F.col("Title").isNotNull() & F.col("Ingredients").isNotNull() & \
+        F.col("Instructions").isNotNull() & F.col("Image_Name").isNotNull()
+    long_enough = (F.length(tx.clean_ingredients("Ingredients")) > 10) & \
+        (F.length(tx.collapse_whitespace("Instructions")) > 20)
     catalog_stats = catalog.agg(
         F.count(F.lit(1)).alias("catalog_rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in PROFILED_COLUMNS],
-        F.count_distinct("Title").alias("distinct_titles"))
-    parts = [
-        recipes.agg(F.count(F.lit(1)).alias("value")).select(F.lit("raw_rows").alias("metric"), "value"),
-        catalog_stats.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("metric"), F.col(c).cast("long").alias("value"))
-            for c in catalog_stats.columns])).alias("m")).select("m.*"),
-        with_image.agg(F.count(F.lit(1)).alias("value")).select(F.lit("with_image").alias("metric"), "value"),
-        complete.agg(F.count(F.lit(1)).alias("value")).select(F.lit("complete").alias("metric"), "value"),
-        long_enough.agg(F.count(F.lit(1)).alias("value")).select(F.lit("long_enough").alias("metric"), "value"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("metric", F.col("value").cast("long"))
+        F.count_distinct("Title").alias("distinct_titles"),
+        F.count_if(complete).alias("complete"),
+        F.count_if(F.coalesce(long_enough, F.lit(False))).alias("long_enough"))
+    raw = recipes.agg(F.count(F.lit(1)).alias("value")).select(F.lit("raw_rows").alias("metric"), "value")
+    stacked = catalog_stats.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("metric"), F.col(c).cast("long").alias("value"))
+        for c in catalog_stats.columns])).alias("m")).select("m.*")
+    photos = with_image.agg(F.count(F.lit(1)).alias("value")).select(F.lit("with_image").alias("metric"), "value")
+    return raw.unionByName(stacked).unionByName(photos).select("metric", F.col("value").cast("long"))

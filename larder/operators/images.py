@@ -57,8 +57,8 @@ def resolve_images(catalog: DataFrame, files: DataFrame,
     """
     names = files.select("file_name", "path")
     matched = _candidates(catalog, extensions).join(names, "file_name")
-    per_prio = matched.groupBy("recipe_id", "prio").agg(F.min("path").alias("path"))
-    return per_prio.groupBy("recipe_id").agg(F.min_by("path", "prio").alias("image_path"))
+    best = matched.groupBy("recipe_id").agg(F.min(F.struct("prio", "path")).alias("_best"))
+    return best.select("recipe_id", F.col("_best.path").alias("image_path"))
 
 
 def attach_images(catalog: DataFrame, files: DataFrame,

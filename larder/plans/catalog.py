@@ -16,9 +16,26 @@ from larder.operators import ingredients as ing
 from larder.sources.tables import load
 
 
-def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every recipe in the raw export."""
-    return cat.current_catalog(cat.conform_schema(load(spark, tables_dir, "recipes")))
+TEXT_COLUMNS = ["Title", "Ingredients", "Instructions"]
+MACRO_COLUMNS = ["source_file", "Calories", "Protein", "Carbs", "Fat"]
+
+
+def read_catalog(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current version of every recipe in the raw export.
+
+    ``columns`` limits the result to ``recipe_id`` plus those columns. They are
+    selected before the per-recipe aggregate, so the shuffle carries only what
+    the job needs (copies are identical and ``updated_at`` picks the version,
+    so the values are those of the full rows). An empty list gives the ids.
+    """
+    recipes = cat.conform_schema(load(spark, tables_dir, "recipes"))
+    if columns is None:
+        return cat.current_catalog(recipes)
+    if not columns:
+        return recipes.select("recipe_id").distinct()
+    wanted = [c for c in columns if c not in ("recipe_id", "updated_at")]
+    newest = cat.current_catalog(recipes.select("recipe_id", *wanted, "updated_at"))
+    return newest if "updated_at" in columns else newest.drop("updated_at")
 
 
 def catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,15 +43,15 @@ def catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_ingredients_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.parsed_ingredients(read_catalog(spark, tables_dir))
+    return ing.parsed_ingredients(read_catalog(spark, tables_dir, ["Ingredients"]))
 
 
 def top_ingredients_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.top_ingredients(ing.parsed_ingredients(read_catalog(spark, tables_dir)))
+    return ing.top_ingredients(ing.parsed_ingredients(read_catalog(spark, tables_dir, ["Ingredients"])))
 
 
 def approx_top_ingredients_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.approx_top_ingredients(ing.parsed_ingredients(read_catalog(spark, tables_dir)))
+    return ing.approx_top_ingredients(ing.parsed_ingredients(read_catalog(spark, tables_dir, ["Ingredients"])))
 
 
 def approx_title_count(catalog: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -44,15 +61,15 @@ def approx_title_count(catalog: DataFrame, relative_error: float = 0.01) -> Data
 
 
 def approx_title_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_title_count(read_catalog(spark, tables_dir))
+    return approx_title_count(read_catalog(spark, tables_dir, ["Title"]))
 
 
 def clean_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.clean_text(read_catalog(spark, tables_dir))
+    return cat.clean_text(read_catalog(spark, tables_dir, ["Ingredients", "Instructions"]))
 
 
 def filter_min_length_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.filter_min_length(cat.clean_text(read_catalog(spark, tables_dir)))
+    return cat.filter_min_length(cat.clean_text(read_catalog(spark, tables_dir, ["Ingredients", "Instructions"])))
 
 
 def drop_incomplete_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +89,7 @@ def compose_texts(catalog: DataFrame) -> DataFrame:
 
 
 def compose_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compose_texts(read_catalog(spark, tables_dir))
+    return compose_texts(read_catalog(spark, tables_dir, TEXT_COLUMNS))
 
 
 def decode_ingredient_lists(catalog: DataFrame) -> DataFrame:
@@ -83,7 +100,7 @@ def decode_ingredient_lists(catalog: DataFrame) -> DataFrame:
 
 
 def decode_ingredient_lists_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_ingredient_lists(read_catalog(spark, tables_dir))
+    return decode_ingredient_lists(read_catalog(spark, tables_dir, ["Ingredients"]))
 
 
 def estimate_times(catalog: DataFrame) -> DataFrame:
@@ -97,7 +114,7 @@ def estimate_times(catalog: DataFrame) -> DataFrame:
 
 
 def cooking_time_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return estimate_times(read_catalog(spark, tables_dir))
+    return estimate_times(read_catalog(spark, tables_dir, ["Title", "Instructions", "Difficulty"]))
 
 
 def write_text_report(lines: DataFrame, path: str, order_by: list | None = None) -> None:
@@ -139,8 +156,12 @@ def ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_stats(export: DataFrame) -> DataFrame:
-    """Input rows, exact copies and superseded versions of a raw export."""
-    per_version = export.groupBy("recipe_id", "updated_at").agg(F.count(F.lit(1)).alias("n"))
+    """Input rows, exact copies and superseded versions of a raw export.
+
+    Both levels of counting run inside one hash partitioning by recipe_id.
+    """
+    per_version = (export.select("recipe_id", "updated_at").repartition("recipe_id")
+                   .groupBy("recipe_id", "updated_at").agg(F.count(F.lit(1)).alias("n")))
     per_recipe = per_version.groupBy("recipe_id").agg(F.sum("n").alias("rows"),
                                                       F.count(F.lit(1)).alias("versions"))
     return per_recipe.agg(
@@ -166,30 +187,33 @@ def run_ingest(spark: SparkSession, export_path: str, catalog_path: str, fmt: st
     return stats
 
 
-def recipe_cards(catalog: DataFrame, files: DataFrame) -> DataFrame:
-    """A display card per recipe with its resolved photo path."""
-    from larder.operators import images as img
+def card_text():
+    """The display card of a row with Title, Ingredients and Instructions."""
     decoded = tx.decode_list_literal("Ingredients")
     bullets = F.array_join(F.transform(decoded.items, lambda x: F.concat(F.lit("• "), x)), "\n")
     ingredients = F.when(decoded.decoded, bullets).otherwise(
         F.coalesce("Ingredients", F.lit(cat.PLACEHOLDERS["Ingredients"])))
     steps = F.coalesce("Instructions", F.lit(cat.PLACEHOLDERS["Instructions"]))
     steps = F.when(F.length(steps) > 1000, F.concat(F.substring(steps, 1, 1000), F.lit("..."))).otherwise(steps)
-    card = F.concat(F.lit("Recipe: "), F.coalesce("Title", F.lit(cat.PLACEHOLDERS["Title"])),
+    return F.concat(F.lit("Recipe: "), F.coalesce("Title", F.lit(cat.PLACEHOLDERS["Title"])),
                     F.lit("\n\nINGREDIENTS:\n"), ingredients, F.lit("\n\nINSTRUCTIONS:\n"), steps)
+
+
+def recipe_cards(catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """A display card per recipe with its resolved photo path."""
+    from larder.operators import images as img
     resolved = img.resolve_images(catalog, files)
-    return catalog.select("recipe_id", card.alias("card")).join(resolved, "recipe_id", "left").select(
-        "recipe_id", "image_path", "card")
+    return catalog.join(resolved, "recipe_id", "left").select("recipe_id", "image_path", card_text().alias("card"))
 
 
 def recipe_cards_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recipe_cards(read_catalog(spark, tables_dir),
+    return recipe_cards(read_catalog(spark, tables_dir, TEXT_COLUMNS + ["Image_Name"]),
                         load(spark, tables_dir, "image_files").select("path", "file_name"))
 
 
 def encode_labels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from larder.operators import models
-    return models.encode_labels(read_catalog(spark, tables_dir))
+    return models.encode_labels(read_catalog(spark, tables_dir, ["Title"]))
 
 
 def profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,9 +222,7 @@ def profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     recipes = load(spark, tables_dir, "recipes")
     catalog = cat.current_catalog(cat.conform_schema(recipes))
     files = load(spark, tables_dir, "image_files").select("path", "file_name")
-    return cat.profile_counts(
-        recipes, catalog, img.resolve_images(catalog, files), cat.drop_incomplete(catalog),
-        cat.filter_min_length(cat.clean_text(catalog)))
+    return cat.profile_counts(recipes, catalog, img.resolve_images(catalog, files))
 
 
 # ---------------------------------------------------------------------------

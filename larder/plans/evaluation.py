@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators import generations as gen
 from larder.operators import metrics
 from larder.operators import models
-from larder.plans.catalog import read_catalog
+from larder.plans.catalog import TEXT_COLUMNS, read_catalog
 from larder.sources.tables import load
 
 
@@ -44,7 +44,7 @@ def run_inference_postprocess(spark: SparkSession, generations_path: str, templa
 
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.graded_pairs(_generations(spark, tables_dir), read_catalog(spark, tables_dir))
+    return metrics.graded_pairs(_generations(spark, tables_dir), read_catalog(spark, tables_dir, TEXT_COLUMNS))
 
 
 def bleu4_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def unigram_logprobs(token_ids: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def perplexity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: mean perplexity of the ground-truth recipes under a unigram
     model fitted on the catalog's encoded texts (first 400 tokens)."""
-    catalog = read_catalog(spark, tables_dir)
+    catalog = read_catalog(spark, tables_dir, TEXT_COLUMNS)
     vocabulary = load(spark, tables_dir, "vocabulary")
     encoded = models.tokenize_texts(catalog, vocabulary, max_len=400).select(
         "recipe_id", F.slice("input_ids", 1, F.aggregate("attention_mask", F.lit(0), lambda a, x: a + x))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import nutrition
-from larder.plans.catalog import CATALOG_CTE, read_catalog, write_text_report
+from larder.plans.catalog import CATALOG_CTE, MACRO_COLUMNS, read_catalog, write_text_report
 from larder.sources.tables import load
 
 
 def score_meal_plans_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nutrition.score_meal_plans(read_catalog(spark, tables_dir), load(spark, tables_dir, "macro_requests"))
+    return nutrition.score_meal_plans(read_catalog(spark, tables_dir, MACRO_COLUMNS), load(spark, tables_dir, "macro_requests"))
 
 
 def meal_plan_report(catalog: DataFrame, requests: DataFrame, attempts: int = 5000) -> DataFrame:
@@ -19,7 +19,7 @@ def meal_plan_report(catalog: DataFrame, requests: DataFrame, attempts: int = 50
 
 
 def meal_plan_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meal_plan_report(read_catalog(spark, tables_dir), load(spark, tables_dir, "macro_requests"))
+    return meal_plan_report(read_catalog(spark, tables_dir, MACRO_COLUMNS), load(spark, tables_dir, "macro_requests"))
 
 
 def write_meal_plan_report(spark: SparkSession, tables_dir: str, out_path: str) -> None:

@@ -18,7 +18,7 @@ from larder.operators import images as img
 from larder.operators import models
 from larder.operators import sampling
 from larder.operators.ranking import with_cutoff_flags
-from larder.plans.catalog import CATALOG_CTE, read_catalog
+from larder.plans.catalog import CATALOG_CTE, TEXT_COLUMNS, read_catalog
 from larder.session import checkpoint_root
 from larder.sources import store
 from larder.sources.tables import load
@@ -29,24 +29,24 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_exact_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.sample_exact(read_catalog(spark, tables_dir).select("recipe_id"), 0.6)
+    return sampling.sample_exact(read_catalog(spark, tables_dir, []), 0.6)
 
 
 def split_random_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.split_random(read_catalog(spark, tables_dir).select("recipe_id"), 0.9)
+    return sampling.split_random(read_catalog(spark, tables_dir, []), 0.9)
 
 
 def split_ordered_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.split_ordered(read_catalog(spark, tables_dir).select("recipe_id"), 0.8)
+    return sampling.split_ordered(read_catalog(spark, tables_dir, []), 0.8)
 
 
 def split_stratified_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    titled = read_catalog(spark, tables_dir).where(F.col("Title").isNotNull()).select("recipe_id", "Title")
+    titled = read_catalog(spark, tables_dir, ["Title"]).where(F.col("Title").isNotNull()).select("recipe_id", "Title")
     return sampling.split_stratified(titled, "Title").select("recipe_id", "Title", "split")
 
 
 def _with_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return img.with_images(read_catalog(spark, tables_dir), _files(spark, tables_dir))
+    return img.with_images(read_catalog(spark, tables_dir, ["Title", "Image_Name"]), _files(spark, tables_dir))
 
 
 def assign_batches_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def caption_training_set(catalog: DataFrame, files: DataFrame, sample_fraction:
 
 
 def prepare_caption_training_set_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return caption_training_set(read_catalog(spark, tables_dir), _files(spark, tables_dir))
+    return caption_training_set(read_catalog(spark, tables_dir, TEXT_COLUMNS + ["Image_Name"]), _files(spark, tables_dir))
 
 
 def write_caption_training_set(spark: SparkSession, catalog_path: str, photo_store_path: str,
@@ -121,7 +121,7 @@ def small_caption_set(catalog: DataFrame, files: DataFrame, sample_fraction: flo
 
 
 def prepare_small_caption_set_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return small_caption_set(read_catalog(spark, tables_dir), _files(spark, tables_dir))
+    return small_caption_set(read_catalog(spark, tables_dir, TEXT_COLUMNS + ["Image_Name"]), _files(spark, tables_dir))
 
 
 # Part of the stored set's location: bump it when the set's rows change.
@@ -182,7 +182,7 @@ def write_classifier_set(spark: SparkSession, export_path: str, photo_store_path
 # Token encodings
 
 def tokenize_training_set_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.tokenize_texts(read_catalog(spark, tables_dir), load(spark, tables_dir, "vocabulary"))
+    return models.tokenize_texts(read_catalog(spark, tables_dir, TEXT_COLUMNS), load(spark, tables_dir, "vocabulary"))
 
 
 def write_tokenized_set(spark: SparkSession, tables_dir: str, out_path: str) -> None:
