@@ -39,7 +39,7 @@ def _jobs():
         "meal-plans": (meals.write_meal_plan_report, "tables_dir out_path"),
         "caption-set": (training_sets.write_caption_training_set, "catalog_path photo_store_path out_path"),
         "classifier-set": (training_sets.write_classifier_set, "export_path photo_store_path out_path"),
-        "small-caption-set": (training_sets.resume_prepared_set, "tables_dir target_path"),
+        "small-caption-set": (training_sets.write_small_caption_set, "catalog_path photo_store_path out_path"),
         "tokenize": (training_sets.write_tokenized_set, "tables_dir out_path"),
         "epoch-metrics": (training_log.write_epoch_metrics, "log_path out_path"),
         "stream-training": (stream_training, "source_path table_path checkpoint_path"),

@@ -89,10 +89,9 @@ def write_caption_training_set(spark: SparkSession, catalog_path: str, photo_sto
     """
     catalog = store.read_keyed_table(spark, catalog_path)
     files = spark.read.parquet(photo_store_path).select("path", "file_name")
+    from larder.sources.csv import write_csv
     built = caption_training_set(catalog, files).checkpoint(eager=True)
-    (built.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(f"{out_path}/sample_csv"))
+    write_csv(built, f"{out_path}/sample_csv")
     built.write.mode("overwrite").partitionBy("split").parquet(f"{out_path}/sets")
 
 
@@ -143,6 +142,17 @@ def resume_prepared_set(spark: SparkSession, tables_dir: str, target_path: str)
                              lambda: prepare_small_caption_set_query(spark, tables_dir))
 
 
+def write_small_caption_set(spark: SparkSession, catalog_path: str, photo_store_path: str,
+                            out_path: str) -> DataFrame:
+    """Job: materialise the compact captioning set from a catalog table and a
+    photo-store listing at ``out_path`` (reused when complete)."""
+    def build():
+        catalog = store.read_keyed_table(spark, catalog_path)
+        files = spark.read.parquet(photo_store_path).select("path", "file_name")
+        return small_caption_set(catalog, files)
+    return store.materialize(spark, out_path, build)
+
+
 def resume_prepared_set_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_prepared_set(spark, tables_dir, prepared_set_location(spark, tables_dir))
 
