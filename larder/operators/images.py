@@ -120,8 +120,20 @@ def _nearest_index(size: int, out: int = TENSOR_SIDE) -> np.ndarray:
     return ((2 * np.arange(out, dtype=np.int64) + 1) * size) // (2 * out)
 
 
-def pixels_to_tensor(data, height, width, channels) -> tuple[np.ndarray, str | None]:
-    """One photo as 224x224x3 floats scaled to [-1, 1], or zeros and an error."""
+# ImageNet channel statistics used by the caption-model presets.
+IMAGENET_MEAN = (0.485, 0.456, 0.406)
+IMAGENET_STD = (0.229, 0.224, 0.225)
+
+# Geometry, scaling and layout of each preprocessing preset.
+PRESETS = {
+    "classifier": {"geometry": "stretch", "scaling": "symmetric", "layout": "hwc"},
+    "cached": {"geometry": "stretch", "scaling": "imagenet", "layout": "chw"},
+    "evaluation": {"geometry": "short-side-256-centre-224", "scaling": "imagenet", "layout": "chw"},
+}
+
+
+def decode_rgb(data, height, width, channels):
+    """``(uint8 array H x W x 3, None)`` or ``(None, error)`` for one photo."""
     if data is None:
         return None, "no pixel data"
     if channels not in (1, 3, 4):
@@ -136,43 +148,93 @@ def pixels_to_tensor(data, height, width, channels) -> tuple[np.ndarray, str | N
         img = np.repeat(img, 3, axis=2)
     elif channels == 4:
         img = img[:, :, :3]
-    sampled = img[_nearest_index(height)][:, _nearest_index(width)]
-    return _SCALED_BYTES[sampled].reshape(-1), None
-
-
-def _tensor_batches(batches, rows_per_output: int = 16):
+    return img, None
+
+
+def resize_nearest(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
+    """Nearest-neighbour resize: row floor((r + 0.5) h / out_h), likewise columns."""
+    return img[_nearest_index(img.shape[0], out_h)][:, _nearest_index(img.shape[1], out_w)]
+
+
+def _geometry(img: np.ndarray, geometry: str) -> np.ndarray:
+    if geometry == "stretch":
+        return resize_nearest(img, TENSOR_SIDE, TENSOR_SIDE)
+    h, w = img.shape[:2]
+    scale = 256 / min(h, w)
+    rh, rw = max(TENSOR_SIDE, round(h * scale)), max(TENSOR_SIDE, round(w * scale))
+    resized = resize_nearest(img, rh, rw)
+    top, left = (rh - TENSOR_SIDE) // 2, (rw - TENSOR_SIDE) // 2
+    return resized[top:top + TENSOR_SIDE, left:left + TENSOR_SIDE]
+
+
+def _scale(img: np.ndarray, scaling: str, layout: str) -> np.ndarray:
+    if scaling == "symmetric":
+        out = _SCALED_BYTES[img]
+    else:
+        out = ((img.astype(np.float32) / 255.0 - np.array(IMAGENET_MEAN, np.float32))
+               / np.array(IMAGENET_STD, np.float32)).astype(np.float32)
+    if layout == "chw":
+        out = np.ascontiguousarray(out.transpose(2, 0, 1))
+    return out.reshape(-1)
+
+
+def pixels_to_tensor(data, height, width, channels, preset: str = "classifier"):
+    """One photo as 224x224x3 floats in the preset's geometry, scaling and
+    layout, or ``(None, error)``. The classifier preset stretches by nearest
+    neighbour and scales to [-1, 1], channels last."""
+    img, err = decode_rgb(data, height, width, channels)
+    if err:
+        return None, err
+    spec = PRESETS[preset]
+    return _scale(_geometry(img, spec["geometry"]), spec["scaling"], spec["layout"]), None
+
+
+def _tensor_arrow(ids, values, errors):
+    flat = np.concatenate(values) if values else np.zeros(0, dtype=np.float32)
+    offsets = np.arange(0, len(values) + 1, dtype=np.int32) * TENSOR_VALUES
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids, pa.int64()),
+         pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.float32())),
+         pa.array(errors, pa.string())],
+        names=["image_id", "data", "error"])
+
+
+def _tensor_batches(preset: str, on_error: str, rows_per_output: int = 16):
     zeros = np.zeros(TENSOR_VALUES, dtype=np.float32)
-    for batch in batches:
-        cols = batch.to_pydict()
-        n = batch.num_rows
-        for start in range(0, n, rows_per_output):
-            stop = min(n, start + rows_per_output)
+
+    def run(batches):
+        for batch in batches:
+            cols = batch.to_pydict()
             ids, values, errors = [], [], []
-            for i in range(start, stop):
-                tensor, err = pixels_to_tensor(cols["data"][i], cols["height"][i],
-                                               cols["width"][i], cols["channels"][i])
+            for i in range(batch.num_rows):
+                tensor, err = pixels_to_tensor(cols["data"][i], cols["height"][i], cols["width"][i],
+                                               cols["channels"][i], preset)
+                if tensor is None and on_error == "drop":
+                    continue
                 ids.append(cols["image_id"][i])
                 values.append(zeros if tensor is None else tensor)
                 errors.append(err)
-            flat = np.concatenate(values) if values else np.zeros(0, dtype=np.float32)
-            offsets = np.arange(0, len(values) + 1, dtype=np.int32) * TENSOR_VALUES
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.float32())),
-                 pa.array(errors, pa.string())],
-                names=["image_id", "data", "error"])
+                if len(ids) == rows_per_output:
+                    yield _tensor_arrow(ids, values, errors)
+                    ids, values, errors = [], [], []
+            if ids:
+                yield _tensor_arrow(ids, values, errors)
+    return run
 
 
-def preprocess_images(pixels: DataFrame) -> DataFrame:
-    """Nearest-neighbour 224x224 RGB tensors in the classifier's [-1, 1] scaling.
+def preprocess_images(pixels: DataFrame, preset: str = "classifier", on_error: str = "zeros") -> DataFrame:
+    """224x224 RGB float tensors of every photo, in a named preset.
 
     Runs in Arrow batches inside the tasks that read the pixels; outputs are
     emitted 16 images at a time so a task never holds a large tensor batch.
-    Bad images become 150,528 zeros with a non-null ``error``.
+    Bad images become 150,528 zeros with a non-null ``error``
+    (``on_error='zeros'``) or are left out (``on_error='drop'``).
     """
+    if preset not in PRESETS or on_error not in ("zeros", "drop"):
+        raise ValueError(f"unknown preset {preset!r} or error policy {on_error!r}")
     ship_package(pixels.sparkSession)
     return spread_for_python(pixels.select("image_id", "height", "width", "channels", "data")).mapInArrow(
-        _tensor_batches, TENSOR_SCHEMA)
+        _tensor_batches(preset, on_error), TENSOR_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -239,6 +301,53 @@ def augment_params(pixels: DataFrame, epochs: int = 10, seed: str = "augment",
         F.col("crop_w").cast("int"), flip.alias("flip"))
 
 
+def _augmented_batches(rows_per_output: int = 16):
+    def run(batches):
+        for batch in batches:
+            cols = batch.to_pydict()
+            ids, epochs, values = [], [], []
+            for i in range(batch.num_rows):
+                img, err = decode_rgb(cols["data"][i], cols["height"][i], cols["width"][i], cols["channels"][i])
+                if err:
+                    continue
+                top, left = cols["top"][i], cols["left"][i]
+                crop = img[top:top + cols["crop_h"][i], left:left + cols["crop_w"][i]]
+                if cols["flip"][i]:
+                    crop = crop[:, ::-1]
+                values.append(_scale(resize_nearest(crop, TENSOR_SIDE, TENSOR_SIDE), "imagenet", "chw"))
+                ids.append(cols["image_id"][i])
+                epochs.append(cols["epoch"][i])
+                if len(ids) == rows_per_output:
+                    yield _augmented_arrow(ids, epochs, values)
+                    ids, epochs, values = [], [], []
+            if ids:
+                yield _augmented_arrow(ids, epochs, values)
+    return run
+
+
+def _augmented_arrow(ids, epochs, values):
+    flat = np.concatenate(values)
+    offsets = np.arange(0, len(values) + 1, dtype=np.int32) * TENSOR_VALUES
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids, pa.int64()), pa.array(epochs, pa.int32()),
+         pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.float32()))],
+        names=["image_id", "epoch", "data"])
+
+
+def apply_augmentation(pixels: DataFrame, params: DataFrame) -> DataFrame:
+    """Training tensors: each photo cropped, flipped and resized per epoch.
+
+    ``params`` is :func:`augment_params` output; the crop is taken in the
+    task, resized to 224x224 and normalised with ImageNet statistics,
+    channels first. Joined on ``image_id`` before any bytes are decoded.
+    """
+    ship_package(pixels.sparkSession)
+    rows = params.join(pixels.select("image_id", "height", "width", "channels", "data"), "image_id")
+    schema = T.StructType([T.StructField("image_id", T.LongType()), T.StructField("epoch", T.IntegerType()),
+                           T.StructField("data", T.ArrayType(T.FloatType()))])
+    return spread_for_python(rows).mapInArrow(_augmented_batches(), schema)
+
+
 # ---------------------------------------------------------------------------
 # Encoders run over tensors with ``predict_batch_udf``
 

@@ -9,6 +9,9 @@ column work; the small model table is attached to rows as a scalar subquery.
 
 from __future__ import annotations
 
+from typing import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -233,3 +236,59 @@ def lookup_recipes(predictions: DataFrame, labels: DataFrame, catalog: DataFrame
     ).withColumn("Ingredients", F.when(F.col("recipe_id").isNull(), F.lit(NOT_FOUND)).otherwise(
         F.col("Ingredients"))).withColumn(
         "Instructions", F.when(F.col("recipe_id").isNull(), F.lit(NOT_FOUND)).otherwise(F.col("Instructions")))
+
+
+def build_word_tokenizer(vocabulary: DataFrame, path: str, unknown: str = "<unk>") -> str:
+    """Save a ``tokenizers`` word-level tokenizer for the vocabulary table at ``path``.
+
+    The vocabulary is a bounded lookup table (size-checked) gathered once on
+    the driver to build the file; splitting is on white space.
+    """
+    from tokenizers import Tokenizer
+    from tokenizers.models import WordLevel
+    from tokenizers.pre_tokenizers import WhitespaceSplit
+    if vocabulary.limit(MAX_BROADCAST_VOCABULARY + 1).count() > MAX_BROADCAST_VOCABULARY:
+        raise ValueError("vocabulary too large for a word-level tokenizer file")
+    vocab = {r.token: int(r.token_id) for r in vocabulary.select("token", "token_id").collect()}
+    tokenizer = Tokenizer(WordLevel(vocab, unk_token=unknown))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    tokenizer.save(path)
+    return path
+
+
+def tokenize_with_file(df: DataFrame, key: str, text, tokenizer_file: str, max_len: int = 512,
+                       pad_id: int = PAD_TOKEN_ID, mask_padding: bool = True) -> DataFrame:
+    """Fixed-length encodings from a supplied ``tokenizers`` JSON file.
+
+    The file is shipped to every executor with ``addFile`` and loaded once per
+    Python worker inside an iterator pandas UDF; texts are encoded in Arrow
+    batches with truncation and padding to ``max_len``.
+    """
+    import os
+
+    from pyspark import SparkFiles
+    from larder.session import ship_package
+
+    spark = df.sparkSession
+    ship_package(spark)
+    spark.sparkContext.addFile(tokenizer_file)
+    name = os.path.basename(tokenizer_file)
+    schema = "input_ids array<int>, attention_mask array<int>, labels array<int>"
+
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        from tokenizers import Tokenizer
+        tok = Tokenizer.from_file(SparkFiles.get(name))
+        tok.enable_truncation(max_len)
+        tok.enable_padding(length=max_len, pad_id=pad_id)
+        for texts in batches:
+            encs = tok.encode_batch(texts.fillna("").tolist())
+            ids = [e.ids for e in encs]
+            masks = [e.attention_mask for e in encs]
+            if mask_padding:
+                labels = [[i if m else IGNORED_LABEL for i, m in zip(e.ids, e.attention_mask)] for e in encs]
+            else:
+                labels = ids
+            yield pd.DataFrame({"input_ids": ids, "attention_mask": masks, "labels": labels})
+
+    udf = F.pandas_udf(encode, schema)
+    return df.select(key, udf(tx.col_of(text)).alias("e")).select(key, "e.*")

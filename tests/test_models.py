@@ -84,3 +84,16 @@ def test_cards(spark, sf0001):
     catalog = pc.read_catalog(spark, sf0001).count()
     assert len(cards) == catalog
     assert pcl.top_k_predictions_query(spark, sf0001).count() % 3 == 0
+
+
+def test_tokenizer_file_matches_word_encoding(spark, sf001, tmp_path):
+    catalog = pc.read_catalog(spark, sf001, ["Title", "Ingredients", "Instructions"])
+    vocab = load(spark, sf001, "vocabulary")
+    path = models.build_word_tokenizer(vocab, str(tmp_path / "words.json"))
+    text = pc.tx.compose_text("Title", "Ingredients", "Instructions", "\n")
+    by_file = {r.recipe_id: r for r in models.tokenize_with_file(catalog, "recipe_id", text, path).collect()}
+    by_join = {r.recipe_id: r for r in models.tokenize_texts(catalog, vocab).collect()}
+    assert by_file.keys() == by_join.keys()
+    same = sum(by_file[k].input_ids == by_join[k].input_ids and by_file[k].labels == by_join[k].labels
+               for k in by_join)
+    assert same == len(by_join)
