@@ -292,3 +292,26 @@ def tokenize_with_file(df: DataFrame, key: str, text, tokenizer_file: str, max_l
 
     udf = F.pandas_udf(encode, schema)
     return df.select(key, udf(tx.col_of(text)).alias("e")).select(key, "e.*")
+
+
+def lm_labels(input_ids, attention_mask, mask_padding: bool = True, image_slot: bool = False) -> Column:
+    """Language-model labels: the ids, padding set to -100 when masking.
+
+    With ``image_slot`` a leading -100 stands for the image embedding that the
+    caption model puts before the text tokens.
+    """
+    ids, mask = tx.col_of(input_ids), tx.col_of(attention_mask)
+    labels = F.zip_with(ids, mask, lambda i, m: F.when(m == 1, i).otherwise(F.lit(IGNORED_LABEL))) \
+        if mask_padding else ids
+    if image_slot:
+        labels = F.concat(F.array(F.lit(IGNORED_LABEL)), labels)
+    return labels.cast("array<int>")
+
+
+def one_hot_labels(df: DataFrame, label_col: str = "label", out_col: str = "target"):
+    """Dense one-hot targets for every class up to the highest label (MLlib encoder)."""
+    from pyspark.ml.feature import OneHotEncoder
+    from pyspark.ml.functions import vector_to_array
+    encoder = OneHotEncoder(inputCols=[label_col], outputCols=["_onehot"], dropLast=False)
+    model = encoder.fit(df)
+    return model.transform(df).withColumn(out_col, vector_to_array("_onehot")).drop("_onehot")

@@ -97,3 +97,13 @@ def test_tokenizer_file_matches_word_encoding(spark, sf001, tmp_path):
     same = sum(by_file[k].input_ids == by_join[k].input_ids and by_file[k].labels == by_join[k].labels
                for k in by_join)
     assert same == len(by_join)
+
+
+def test_lm_labels_and_one_hot(spark):
+    df = spark.createDataFrame([([5, 7, 0, 0], [1, 1, 0, 0], 2)], "ids array<int>, mask array<int>, label int")
+    row = df.select(models.lm_labels("ids", "mask").alias("a"),
+                    models.lm_labels("ids", "mask", mask_padding=False).alias("b"),
+                    models.lm_labels("ids", "mask", image_slot=True).alias("c")).first()
+    assert row.a == [5, 7, -100, -100] and row.b == [5, 7, 0, 0] and row.c == [-100, 5, 7, -100, -100]
+    hot = models.one_hot_labels(spark.createDataFrame([(0,), (2,)], "label int")).orderBy("label").collect()
+    assert [list(r.target) for r in hot] == [[1.0, 0.0, 0.0], [0.0, 0.0, 1.0]]
