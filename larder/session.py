@@ -109,6 +109,22 @@ def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
     out.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """Text of a small control file (markers, layouts), or None when absent."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        fs, hpath = _hadoop_path(spark, path)
+        stream = fs.open(hpath)
+        try:
+            return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+    except Exception:
+        with open(path, encoding="utf-8") as fh:
+            return fh.read()
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex
 

@@ -52,11 +52,7 @@ def write_keyed_table(rows: DataFrame, path: str, key: list[str], version: list[
     """Create or replace a keyed table from ``rows`` (newest version per key)."""
     newest_versions(rows, key, version).transform(
         lambda d: with_bucket(d, key, n_buckets)).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
-
-
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COL)
+    _layout(spark=rows.sparkSession, path=path, key=key, version=version, n_buckets=n_buckets)
 
 
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: list[str],
@@ -76,9 +72,10 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: list[str
     if not touched:
         remove_path(spark, staging)
         return []
-    if not path_exists(spark, path):
+    if not has_base(spark, path):
         _dynamic_overwrite(staged, path)
         remove_path(spark, staging)
+        _layout(spark, path, key, version, bucket_key, n_buckets)
         return touched
     current = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched))
     merged_path = scratch_path(spark, "merge-result")
@@ -87,6 +84,7 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: list[str
     _dynamic_overwrite(spark.read.parquet(merged_path), path)
     remove_path(spark, staging)
     remove_path(spark, merged_path)
+    _layout(spark, path, key, version, bucket_key, n_buckets)
     return touched
 
 
@@ -115,3 +113,108 @@ def materialize(spark: SparkSession, path: str, build, fmt: str = "parquet") ->
     build().write.mode("overwrite").format(fmt).save(path)
     write_marker(spark, marker)
     return spark.read.format(fmt).load(path)
+
+
+# ---------------------------------------------------------------------------
+# Merge-on-read deltas for streaming writers
+#
+# A streaming micro-batch usually touches every bucket, so merging it by
+# rewriting buckets would rewrite the whole table per batch. Instead each
+# micro-batch writes only its own newest versions to ``_deltas/batch=<id>``
+# (overwritten on replay, so idempotent); readers fold pending deltas into the
+# base with one newest-version aggregate; ``compact`` merges pending deltas
+# into the base buckets and records how far it got. Nothing is deleted: a
+# compacted delta is simply no longer read.
+
+LAYOUT_FILE = "_keyed_table.json"
+COMPACTED_FILE = "_compacted.json"
+DELTA_DIR = "_deltas"
+
+
+def _read_json(spark: SparkSession, path: str):
+    import json
+    from larder.session import read_small_file
+    text = read_small_file(spark, path)
+    return None if text is None else json.loads(text)
+
+
+def _write_json(spark: SparkSession, path: str, value) -> None:
+    import json
+    write_marker(spark, path, json.dumps(value))
+
+
+def _layout(spark: SparkSession, path: str, key=None, version=None, bucket_key=None, n_buckets=None):
+    layout = _read_json(spark, f"{path}/{LAYOUT_FILE}")
+    if layout is None and key is not None:
+        layout = {"key": key, "version": version, "bucket_key": bucket_key or key,
+                  "n_buckets": n_buckets or DEFAULT_BUCKETS}
+        _write_json(spark, f"{path}/{LAYOUT_FILE}", layout)
+    return layout
+
+
+def _pending_batches(spark: SparkSession, path: str) -> list[int]:
+    deltas = f"{path}/{DELTA_DIR}"
+    if not path_exists(spark, deltas):
+        return []
+    from larder.session import _hadoop_path
+    fs, hpath = _hadoop_path(spark, deltas)
+    done = (_read_json(spark, f"{path}/{COMPACTED_FILE}") or {}).get("upto", -1)
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and path_exists(spark, f"{deltas}/{name}/_SUCCESS"):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(i for i in ids if i > done)
+
+
+def append_delta(spark: SparkSession, path: str, updates: DataFrame, key: list[str], version: list[str],
+                 batch_id: int, n_buckets: int = DEFAULT_BUCKETS,
+                 bucket_key: list[str] | None = None) -> list[int]:
+    """Write one micro-batch's newest versions as a delta; returns touched buckets."""
+    layout = _layout(spark, path, key, version, bucket_key, n_buckets)
+    incoming = with_bucket(newest_versions(updates, key, version), layout["bucket_key"], layout["n_buckets"])
+    target = f"{path}/{DELTA_DIR}/batch={int(batch_id)}"
+    incoming.write.mode("overwrite").parquet(target)
+    return sorted(r[0] for r in spark.read.parquet(target).select(BUCKET_COL).distinct().collect())
+
+
+def has_base(spark: SparkSession, path: str) -> bool:
+    """True when the table has base bucket folders (not only deltas)."""
+    if not path_exists(spark, path):
+        return False
+    from larder.session import _hadoop_path
+    fs, hpath = _hadoop_path(spark, path)
+    return any(st.getPath().getName().startswith(f"{BUCKET_COL}=") for st in fs.listStatus(hpath))
+
+
+def read_keyed_table(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+    """The table's current rows (base plus pending deltas), without the bucket column."""
+    pending = _pending_batches(spark, path)
+    parts = [spark.read.parquet(path)] if has_base(spark, path) else []
+    parts += [spark.read.parquet(f"{path}/{DELTA_DIR}/batch={b}") for b in pending]
+    if not parts:
+        raise FileNotFoundError(f"no keyed table at {path}")
+    if buckets is not None:
+        parts = [p.where(F.col(BUCKET_COL).isin(buckets)) for p in parts]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    if pending:
+        layout = _layout(spark, path)
+        rows = newest_versions(rows, layout["key"], layout["version"])
+    return rows.drop(BUCKET_COL)
+
+
+def compact(spark: SparkSession, path: str) -> int:
+    """Merge pending deltas into the base buckets; returns the deltas folded in."""
+    pending = _pending_batches(spark, path)
+    if not pending:
+        return 0
+    layout = _layout(spark, path)
+    deltas = None
+    for b in pending:
+        d = spark.read.parquet(f"{path}/{DELTA_DIR}/batch={b}").drop(BUCKET_COL)
+        deltas = d if deltas is None else deltas.unionByName(d)
+    merge_into(spark, path, deltas, layout["key"], layout["version"], layout["n_buckets"], layout["bucket_key"])
+    _write_json(spark, f"{path}/{COMPACTED_FILE}", {"upto": pending[-1]})
+    return len(pending)

@@ -1,10 +1,13 @@
 """Structured Streaming versions of the catalog and monitoring jobs.
 
-Each job reads its table as a file stream, processes micro-batches with
-``foreachBatch`` and merges them into a keyed table (see
-:mod:`larder.sources.store`). Progress lives in the stream's checkpoint; the
-merges keep the newest version per key, so a micro-batch replayed after a
-restart changes nothing, and no row is dropped for arriving late.
+Each job reads its table as a file stream and processes micro-batches with
+``foreachBatch`` into a keyed table (see :mod:`larder.sources.store`).
+Large tables take each micro-batch as a merge-on-read delta (written by
+batch id, so a replay after a restart overwrites the same delta) and are
+compacted every few batches; small result tables are merged in place.
+Progress lives in the stream's checkpoint; every merge keeps the newest
+version per key, so replays change nothing, and no row is dropped for
+arriving late.
 
 * Catalog upsert: newest version of every recipe, whatever the arrival order.
 * Training monitor: batch rows merge into a batch table bucketed by
@@ -58,11 +61,19 @@ def _start(stream: DataFrame, handler, checkpoint_path: str, once: bool, output_
     return writer.start()
 
 
+# Micro-batches between compactions of a streamed keyed table.
+COMPACT_EVERY = 16
+
+
 def start_catalog_upsert(spark: SparkSession, source_path: str, catalog_path: str, checkpoint_path: str,
-                         max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, once: bool = True,
+                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Stream recipe versions from ``source_path`` into the catalog table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_into(batch.sparkSession, catalog_path, batch, ["recipe_id"], ["updated_at"])
+        session = batch.sparkSession
+        store.append_delta(session, catalog_path, batch, ["recipe_id"], ["updated_at"], batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            store.compact(session, catalog_path)
     stream = _source(spark, source_path, RECIPE_SCHEMA, max_files_per_trigger)
     return _start(stream, merge, checkpoint_path, once)
 
@@ -75,12 +86,14 @@ def start_training_monitor(spark: SparkSession, source_path: str, table_path: st
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        touched = store.merge_into(session, batches_path, batch, training.BATCH_KEY, ["logged_at", "loss",
-                                   "accuracy"], bucket_key=training.EPOCH_KEY)
+        touched = store.append_delta(session, batches_path, batch, training.BATCH_KEY,
+                                     ["logged_at", "loss", "accuracy"], batch_id, bucket_key=training.EPOCH_KEY)
         if not touched:
             return
-        current = session.read.parquet(batches_path).where(F.col(store.BUCKET_COL).isin(touched))
-        metrics = training.epoch_metrics(current.drop(store.BUCKET_COL))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            store.compact(session, batches_path)
+        current = store.read_keyed_table(session, batches_path, touched)
+        metrics = training.epoch_metrics(current)
         store.replace_buckets(session, epochs_path,
                               store.with_bucket(metrics, training.EPOCH_KEY, store.DEFAULT_BUCKETS))
 

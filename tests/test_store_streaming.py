@@ -108,3 +108,20 @@ def test_generation_monitor_counts(spark, tmp_path, sf001):
     assert _same(got, jobs.hourly_generation_counts(gens))
     per_run = {r.run_id: r.n for r in got.groupBy("run_id").agg(F.sum("n").alias("n")).collect()}
     assert per_run == {r.run_id: r["count"] for r in gens.groupBy("run_id").count().collect()}
+
+
+def test_deltas_and_compaction(spark, tmp_path, sf001):
+    recipes = load(spark, sf001, "recipes")
+    path = str(tmp_path / "deltas")
+    parts = recipes.randomSplit([0.3, 0.3, 0.4], seed=1)
+    for i, part in enumerate(parts):
+        store.append_delta(spark, path, part, ["recipe_id"], ["updated_at"], i, n_buckets=8)
+    store.append_delta(spark, path, parts[1], ["recipe_id"], ["updated_at"], 1, n_buckets=8)
+    expected = cat.current_catalog(recipes)
+    assert _same(store.read_keyed_table(spark, path), expected)
+    assert store.compact(spark, path) == 3
+    assert _same(store.read_keyed_table(spark, path), expected)
+    store.append_delta(spark, path, parts[0], ["recipe_id"], ["updated_at"], 3, n_buckets=8)
+    assert _same(store.read_keyed_table(spark, path), expected)
+    assert store.compact(spark, path) == 1 and store.compact(spark, path) == 0
+    assert _same(store.read_keyed_table(spark, path), expected)
