@@ -3,7 +3,7 @@
 Per-pair scores (BLEU-4, ROUGE-L, METEOR) run in Arrow-batched pandas UDFs
 inside the tasks that hold the pairs: each needs counting or a dynamic program
 over one pair's tokens, which has no shuffle-free expression in Spark. The
-helpers are small; bit-parallel LCS keeps ROUGE-L fast on long references.
+helpers are small; bit-parallel LCS keeps ROUGE-L fast on long ground-truth texts.
 Run-level summaries are ordinary aggregates.
 """
 

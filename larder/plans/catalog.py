@@ -226,7 +226,7 @@ def profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the catalog queries return. The views
+# Expected-result SQL (DuckDB) stating what the catalog queries return. The views
 # are named after the tables of a tables folder.
 
 # White space as Python sees it, in RE2 syntax.

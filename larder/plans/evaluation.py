@@ -107,7 +107,7 @@ def perplexity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.perplexity(_pairs(spark, tables_dir), encoded, logprobs, max_tokens=400)
 
 
-# Reference SQL (DuckDB) for the marker and line checks.
+# Expected-result SQL (DuckDB) for the marker and line checks.
 MARKER_ERROR_RATE_SQL = """SELECT run_id, count(*) AS n,
   sum(CASE WHEN contains(coalesce(text, ''), 'TITLE:') AND contains(coalesce(text, ''), 'INGREDIENTS:')
            AND contains(coalesce(text, ''), 'INSTRUCTIONS:') THEN 0 ELSE 1 END) AS n_errors,

@@ -32,7 +32,7 @@ def write_meal_plan_report(spark: SparkSession, tables_dir: str, out_path: str)
     write_text_report(lines, out_path, ["request_id", "macro"])
 
 
-# Reference SQL (DuckDB): consecutive plans of four nutrition rows against every request.
+# Expected-result SQL (DuckDB): consecutive plans of four nutrition rows against every request.
 
 
 def _macro_sql(col: str, name: str) -> str:

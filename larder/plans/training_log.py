@@ -22,7 +22,7 @@ def write_epoch_metrics(spark: SparkSession, log_path: str, out_path: str) -> No
         .partitionBy("run_id").parquet(out_path)
 
 
-# Reference SQL (DuckDB) for the rollup and the epoch selection.
+# Expected-result SQL (DuckDB) for the rollup and the epoch selection.
 EPOCH_METRICS_CTE = """latest AS (SELECT * FROM (SELECT *, row_number() OVER (
     PARTITION BY run_id, epoch, split, batch ORDER BY logged_at DESC, loss DESC, accuracy DESC) AS rn
   FROM batch_losses) WHERE rn = 1),

@@ -200,7 +200,7 @@ def write_tokenized_set(spark: SparkSession, tables_dir: str, out_path: str) ->
     tokenize_training_set_query(spark, tables_dir).write.mode("overwrite").parquet(out_path)
 
 
-# Reference SQL (DuckDB) for the ordered split.
+# Expected-result SQL (DuckDB) for the ordered split.
 
 ORDERED_SPLIT_SQL = f"""WITH {CATALOG_CTE}
 SELECT recipe_id, CASE WHEN row_number() OVER (ORDER BY recipe_id) - 1 < floor(0.8 * count(*) OVER ())
