@@ -179,9 +179,11 @@ def run_ingest(spark: SparkSession, export_path: str, catalog_path: str, fmt: st
     the ingest statistics (input rows, exact copies, superseded versions).
     """
     from larder.sources import store
-    from larder.sources.csv import read_recipes
-    export = read_recipes(spark, export_path) if fmt == "csv" else spark.read.format(fmt).load(export_path)
-    export = cat.conform_schema(export)
+    from larder.sources.csv import apply_types, read_export_csv
+    if fmt == "csv":
+        export = apply_types(cat.conform_schema(read_export_csv(spark, export_path)))
+    else:
+        export = cat.conform_schema(spark.read.format(fmt).load(export_path))
     stats = ingest_stats(export).first().asDict()
     store.write_keyed_table(export, catalog_path, ["recipe_id"], ["updated_at"], n_buckets)
     return stats

@@ -77,3 +77,21 @@ def test_prepared_sets(spark, tmp_path, sf001):
     labels = spark.read.parquet(f"{classifier}/labels")
     rows = spark.read.parquet(f"{classifier}/sets")
     assert rows.select("label").distinct().count() == labels.count()
+
+
+def test_csv_export_ingest_checks_headers(spark, tmp_path, sf0001):
+    from larder.sources.csv import write_csv
+    recipes = load(spark, sf0001, "recipes")
+    good = str(tmp_path / "good_csv")
+    write_csv(recipes.withColumnRenamed("Title", " Title ").withColumnRenamed("Image_Name", "IMAGE file"), good)
+    out = str(tmp_path / "from_csv")
+    pc.run_ingest(spark, good, out, fmt="csv", n_buckets=4)
+    table = store.read_keyed_table(spark, out)
+    expected = pc.cat.current_catalog(recipes)
+    cols = expected.columns
+    assert table.select(cols).exceptAll(expected).count() == 0 and expected.exceptAll(table.select(cols)).count() == 0
+    bad = str(tmp_path / "bad_csv")
+    write_csv(recipes.drop("Ingredients"), bad)
+    with pytest.raises(ValueError):
+        pc.run_ingest(spark, bad, str(tmp_path / "never_csv"), fmt="csv")
+    assert not os.path.exists(str(tmp_path / "never_csv"))
