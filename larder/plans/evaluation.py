@@ -126,3 +126,25 @@ SELECT generation_id, list_filter(l, lambda x, i:
              OR contains(name, 'shrimp')))
     AND list_position(l, x) = i) AS lines
 FROM g"""
+
+_TITLED_CTE = f"""g AS (SELECT generation_id, run_id, recipe_id, text, error,
+    regexp_extract(coalesce(image_path, ''), '([^/]*)$', 1) AS fname FROM generations),
+s AS (SELECT *, replace(regexp_replace(fname, '^(\\.*[^.].*)\\.[^.]*$', '\\1'), '_', ' ') AS stem FROM g),
+c AS (SELECT *, string_split(stem, '') AS ch FROM s),
+t AS (SELECT *, array_to_string(list_transform(ch, lambda x, i: CASE WHEN regexp_matches(x, '^\\p{{L}}$')
+        THEN CASE WHEN i = 1 OR NOT regexp_matches(ch[i - 1], '^\\p{{L}}$') THEN upper(x) ELSE lower(x) END
+        ELSE x END), '') AS title FROM c),
+titled AS (SELECT generation_id, run_id, recipe_id, error, text AS raw, CASE WHEN error IS NOT NULL THEN text
+    WHEN starts_with(regexp_replace(coalesce(text, ''), '^{_WS}+', ''), 'TITLE:') THEN coalesce(text, '')
+    ELSE 'TITLE: ' || title || chr(10) || coalesce(text, '') END AS text FROM t)"""
+
+ENFORCED_TITLES_SQL = f"WITH {_TITLED_CTE} SELECT generation_id, text FROM titled"
+
+TITLE_PRESENCE_SQL = f"""WITH {_TITLED_CTE},
+catalog_ids AS (SELECT DISTINCT recipe_id FROM recipes),
+graded AS (SELECT t.run_id, CASE WHEN t.error IS NOT NULL OR t.raw IS NULL THEN '' ELSE t.text END AS g
+           FROM titled t JOIN catalog_ids c USING (recipe_id)),
+flags AS (SELECT run_id, CASE WHEN starts_with(regexp_replace(g, '^{_WS}+', ''), 'TITLE:') THEN 1 ELSE 0 END AS t
+          FROM graded)
+SELECT run_id, count(*) AS n, sum(t)::BIGINT AS n_title, 2.0 * sum(t) / (count(*) + sum(t)) AS title_f1
+FROM flags GROUP BY run_id"""
