@@ -12,10 +12,14 @@ Positions per group (:func:`with_group_position`) subtract each group's first
 global position; the group table has one row per group and is joined back
 with a hash or broadcast join chosen by adaptive execution.
 
-When only "is the position below k" matters and the order is a uniform hash
-(samples and splits), :func:`with_cutoff_flags` avoids the sort altogether: a
-histogram of the hash's top bits locates each cut, and only the rows of the
-boundary bucket are ranked.
+When the order is a uniform hash (seeded draws), no range sort is needed:
+
+* :func:`with_cutoff_flags` answers "is the position below k" for samples and
+  splits from a histogram of the hash's top bits, ranking only the boundary
+  bucket;
+* :func:`with_hash_position` and :func:`with_group_hash_position` give exact
+  positions from per-bucket offsets plus a rank inside each bucket, which
+  also spreads a hot group over many tasks.
 """
 
 from __future__ import annotations
@@ -133,3 +137,26 @@ def with_hash_position(df: DataFrame, hash_col: str, key: str, pos_col: str = "p
                   .withColumn(pos_col, F.col("_offset") + F.row_number().over(w) - 1)
                   .drop("_bucket", "_offset"))
     return positioned, running
+
+
+def with_group_hash_position(df: DataFrame, group_cols: list[str], hash_col: str, key: str,
+                             pos_col: str = "pos", size_col: str = "group_size", bits: int = 16) -> DataFrame:
+    """Exact 0-based positions inside each group, in unsigned hash order, plus group sizes.
+
+    Rows are counted per group and bucket of the hash's top ``bits`` bits;
+    running offsets come from a window over that count table (at most
+    ``2**bits`` rows for the largest group), are joined back on (group,
+    bucket), and rows are ranked only inside their bucket. A group holding a
+    large share of the rows is therefore spread over many tasks, and no
+    global sort or checkpoint is needed. Group keys must not be null.
+    """
+    tagged = df.withColumn("_bucket", F.shiftrightunsigned(F.col(hash_col), 64 - bits))
+    counts = tagged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group_cols, "_bucket",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                            F.sum("_n").over(Window.partitionBy(*group_cols)).alias(size_col))
+    within = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(hash_col), F.col(key))
+    return (tagged.join(offsets, [*group_cols, "_bucket"])
+            .withColumn(pos_col, F.col("_offset") + F.row_number().over(within) - 1)
+            .drop("_bucket", "_offset"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.hashing import seeded_hash
-from larder.operators.ranking import with_cutoff_flags, with_global_position, with_group_position
+from larder.operators.ranking import with_cutoff_flags, with_global_position, with_group_hash_position
 
 
 def _hash_order(df: DataFrame, seed: str, *key_cols: str) -> DataFrame:
@@ -63,10 +63,9 @@ def split_stratified(df: DataFrame, label_col: str, val_fraction: float = 0.2,
     """Per label with ``c`` rows, exactly ``floor(val_fraction x c + 0.5)`` are 'val'.
 
     Labels must not be null. A hot label is spread over many tasks by the
-    range-partitioned sort behind the positions.
+    hash buckets behind the positions.
     """
-    positioned = with_group_position(_hash_order(df, seed, key), [label_col], ["_h", key],
-                                     "_pos", "_size")
+    positioned = with_group_hash_position(_hash_order(df, seed, key), [label_col], "_h", key, "_pos", "_size")
     n_val = F.floor(F.lit(val_fraction) * F.col("_size") + F.lit(0.5))
     return positioned.withColumn(
         "split", F.when(F.col("_pos") < n_val, "val").otherwise("train")).drop("_h", "_pos", "_size")
@@ -79,8 +78,8 @@ def assign_batches(df: DataFrame, epochs: int = 20, batch_size: int = 16,
     Returns ``(epoch, key, batch, slot)``; the last batch of an epoch may be short.
     """
     per_epoch = df.select(key, F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
-    positioned = with_group_position(_hash_order(per_epoch, seed, "epoch", key), ["epoch"],
-                                     ["_h", key], "_pos", "_size")
+    positioned = with_group_hash_position(_hash_order(per_epoch, seed, "epoch", key), ["epoch"], "_h", key,
+                                          "_pos", "_size")
     return positioned.select(
         F.col("epoch").cast("int"), key,
         F.floor(F.col("_pos") / batch_size).cast("int").alias("batch"),
