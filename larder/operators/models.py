@@ -24,7 +24,10 @@ NOT_FOUND = "Recipe details not found"
 UNKNOWN_TOKEN_ID = 2
 PAD_TOKEN_ID = 0
 IGNORED_LABEL = -100
-MAX_BROADCAST_VOCABULARY = 2_000_000
+# Largest vocabulary broadcast to every task (larger ones are shuffle-joined).
+MAX_BROADCAST_VOCABULARY = 500_000
+# Largest vocabulary built into a word-level tokenizer file.
+MAX_TOKENIZER_VOCABULARY = 5_000_000
 
 
 def encode_labels(catalog: DataFrame) -> DataFrame:
@@ -247,7 +250,7 @@ def build_word_tokenizer(vocabulary: DataFrame, path: str, unknown: str = "<unk>
     from tokenizers import Tokenizer
     from tokenizers.models import WordLevel
     from tokenizers.pre_tokenizers import WhitespaceSplit
-    if vocabulary.limit(MAX_BROADCAST_VOCABULARY + 1).count() > MAX_BROADCAST_VOCABULARY:
+    if vocabulary.limit(MAX_TOKENIZER_VOCABULARY + 1).count() > MAX_TOKENIZER_VOCABULARY:
         raise ValueError("vocabulary too large for a word-level tokenizer file")
     vocab = {r.token: int(r.token_id) for r in vocabulary.select("token", "token_id").collect()}
     tokenizer = Tokenizer(WordLevel(vocab, unk_token=unknown))

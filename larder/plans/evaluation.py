@@ -108,12 +108,12 @@ def perplexity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB) for the marker and line checks.
-MARKER_ERROR_RATE_SQL = """SELECT run_id, count(*) AS n,
-  sum(CASE WHEN contains(coalesce(text, ''), 'TITLE:') AND contains(coalesce(text, ''), 'INGREDIENTS:')
-           AND contains(coalesce(text, ''), 'INSTRUCTIONS:') THEN 0 ELSE 1 END) AS n_errors,
-  100.0 * sum(CASE WHEN contains(coalesce(text, ''), 'TITLE:') AND contains(coalesce(text, ''), 'INGREDIENTS:')
-           AND contains(coalesce(text, ''), 'INSTRUCTIONS:') THEN 0 ELSE 1 END) / count(*) AS error_rate
-FROM generations GROUP BY run_id"""
+MARKER_ERROR_RATE_SQL = """WITH e AS (SELECT run_id,
+    CASE WHEN contains(coalesce(text, ''), 'TITLE:') AND contains(coalesce(text, ''), 'INGREDIENTS:')
+         AND contains(coalesce(text, ''), 'INSTRUCTIONS:') THEN 0 ELSE 1 END AS bad FROM generations)
+SELECT run_id, count(*) AS n, CAST(sum(bad) AS BIGINT) AS n_errors,
+  100.0::DOUBLE * CAST(sum(bad) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS error_rate
+FROM e GROUP BY run_id"""
 
 _WS = r"[\t\n\x0B\f\r \p{Z}\x{1C}-\x{1F}\x{85}]"
 
@@ -146,5 +146,6 @@ graded AS (SELECT t.run_id, CASE WHEN t.error IS NOT NULL OR t.raw IS NULL THEN
            FROM titled t JOIN catalog_ids c USING (recipe_id)),
 flags AS (SELECT run_id, CASE WHEN starts_with(regexp_replace(g, '^{_WS}+', ''), 'TITLE:') THEN 1 ELSE 0 END AS t
           FROM graded)
-SELECT run_id, count(*) AS n, sum(t)::BIGINT AS n_title, 2.0 * sum(t) / (count(*) + sum(t)) AS title_f1
+SELECT run_id, count(*) AS n, sum(t)::BIGINT AS n_title,
+  2.0::DOUBLE * CAST(sum(t) AS DOUBLE) / CAST(count(*) + sum(t) AS DOUBLE) AS title_f1
 FROM flags GROUP BY run_id"""
