@@ -67,3 +67,17 @@ def select_epochs(rollup: DataFrame, patience: int = 5, val_split: str = "val")
         "run_id", F.col("_bl.epoch").cast("int").alias("best_loss_epoch"),
         F.col("_bl.loss").alias("best_loss"), F.col("_ba.e").cast("int").alias("best_acc_epoch"),
         F.col("latest_epoch").cast("int"), F.col("stop_epoch").cast("int"))
+
+
+def training_curves(rollup: DataFrame, splits=("train", "val")) -> DataFrame:
+    """Per run and epoch: loss and accuracy of each split side by side.
+
+    A pivot with the split values listed up front, so Spark needs no extra
+    job to discover them; missing splits give nulls.
+    """
+    pivoted = rollup.groupBy("run_id", "epoch").pivot("split", list(splits)).agg(
+        F.first("loss").alias("loss"), F.first("accuracy").alias("accuracy"))
+    cols = []
+    for s in splits:
+        cols += [F.col(f"{s}_loss").alias(f"{s}_loss"), F.col(f"{s}_accuracy").alias(f"{s}_accuracy")]
+    return pivoted.select("run_id", F.col("epoch").cast("int"), *cols)

@@ -16,6 +16,10 @@ def select_epochs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.select_epochs(training_log_rollup_query(spark, tables_dir))
 
 
+def training_curves_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.training_curves(training_log_rollup_query(spark, tables_dir))
+
+
 def write_epoch_metrics(spark: SparkSession, log_path: str, out_path: str) -> None:
     """Job: roll a batch log up and write the epoch metrics table, by run."""
     training.training_log_rollup(spark.read.parquet(log_path)).write.mode("overwrite") \
@@ -48,3 +52,9 @@ SELECT l.run_id, CAST(b.best_loss_epoch AS INTEGER) AS best_loss_epoch, b.best_l
   CAST(b.best_acc_epoch AS INTEGER) AS best_acc_epoch, CAST(l.latest_epoch AS INTEGER) AS latest_epoch,
   CAST(b.stop_epoch AS INTEGER) AS stop_epoch
 FROM latest_epoch l LEFT JOIN best b USING (run_id)"""
+
+TRAINING_CURVES_SQL = f"""WITH {EPOCH_METRICS_CTE}
+SELECT run_id, CAST(epoch AS INTEGER) AS epoch,
+  first(loss) FILTER (WHERE split = 'train') AS train_loss, first(accuracy) FILTER (WHERE split = 'train') AS train_accuracy,
+  first(loss) FILTER (WHERE split = 'val') AS val_loss, first(accuracy) FILTER (WHERE split = 'val') AS val_accuracy
+FROM rollup GROUP BY run_id, epoch"""
