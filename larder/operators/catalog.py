@@ -2,8 +2,9 @@
 
 The raw export repeats recipes: exact copies, and revisions with a newer
 ``updated_at``. The catalog keeps, per ``recipe_id``, the row with the greatest
-``updated_at``. It is computed with one hash-partitioned aggregate whose
-partial (map-side) step already collapses copies inside each input split.
+``updated_at``. It is one aggregate, shuffled by ``recipe_id``, whose partial
+(map-side) step already collapses copies inside each input split; callers
+select only the columns they need first, so the shuffle carries nothing more.
 """
 
 from __future__ import annotations

@@ -8,10 +8,6 @@ folder so their partitioning is fixed, counts the rows of each partition
 to ``monotonically_increasing_id``'s in-partition index. Everything after the
 sort is narrow.
 
-Positions per group (:func:`with_group_position`) subtract each group's first
-global position; the group table has one row per group and is joined back
-with a hash or broadcast join chosen by adaptive execution.
-
 When the order is a uniform hash (seeded draws), no range sort is needed:
 
 * :func:`with_cutoff_flags` answers "is the position below k" for samples and
@@ -57,20 +53,6 @@ def with_global_position(df: DataFrame, order_by: list, pos_col: str = "pos"):
     return positioned, running
 
 
-def with_group_position(df: DataFrame, group_cols: list[str], order_by: list,
-                        pos_col: str = "pos", size_col: str = "group_size") -> DataFrame:
-    """0-based position inside each group, plus the group's row count.
-
-    Group keys must not be null.
-    """
-    positioned, _ = with_global_position(df, [*group_cols, *order_by], "_gpos")
-    starts = positioned.groupBy(*group_cols).agg(
-        F.min("_gpos").alias("_start"), F.count(F.lit(1)).alias(size_col))
-    return (positioned.join(starts, group_cols)
-            .withColumn(pos_col, F.col("_gpos") - F.col("_start"))
-            .drop("_gpos", "_start"))
-
-
 def with_cutoff_flags(df: DataFrame, hash_col: str, key: str, cuts_for_size, bits: int = 16):
     """Flags ``_below_<i>``: whether a row's position in hash order is below each cut.
 

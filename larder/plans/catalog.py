@@ -38,10 +38,6 @@ def read_catalog(spark: SparkSession, tables_dir: str, columns: list[str] | None
     return newest if "updated_at" in columns else newest.drop("updated_at")
 
 
-def catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_catalog(spark, tables_dir)
-
-
 def parse_ingredients_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.parsed_ingredients(read_catalog(spark, tables_dir, ["Ingredients"]))
 

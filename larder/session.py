@@ -126,9 +126,6 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
             return fh.read()
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex
-
 
 _SHIPPED_APPS: set[str] = set()
 

@@ -49,3 +49,12 @@ def test_embeddings_have_one_row_per_intact_photo(spark, sf001):
     tensors = img.preprocess_images(pi.load(spark, sf001, "pixels"))
     assert emb.count() == tensors.where(F.col("error").isNull()).count()
     assert all(len(r.embedding) == 32 for r in emb.limit(5).collect())
+
+
+def test_apply_augmentation(spark, sf0001):
+    px = pi.load(spark, sf0001, "pixels")
+    params = img.augment_params(px, epochs=2)
+    out = img.apply_augmentation(px, params).collect()
+    assert len(out) == params.count()
+    assert all(len(r.data) == img.TENSOR_VALUES for r in out)
+    assert {r.epoch for r in out} == {1, 2}
