@@ -115,3 +115,11 @@ def test_jaccard_symmetric(spark):
                                "a array<string>, b array<string>")
     rows = df.select(ing.jaccard("a", "b").alias("ab"), ing.jaccard("b", "a").alias("ba")).collect()
     assert [(r.ab, r.ba) for r in rows] == [(0.25, 0.25), (0.0, 0.0), (1.0, 1.0)]
+
+
+def test_title_search_index_path_matches_broadcast(spark, sf001):
+    catalog = pc.read_catalog(spark, sf001, ["Title"])
+    titles = pc.load(spark, sf001, "title_requests")
+    broadcast = {tuple(r) for r in pm.search.title_matches(catalog, titles).collect()}
+    indexed = {tuple(r) for r in pm.search.title_matches(catalog, titles, max_broadcast=3).collect()}
+    assert indexed == broadcast and len(broadcast) > 0
