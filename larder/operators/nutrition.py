@@ -51,11 +51,25 @@ def request_targets(requests: DataFrame) -> DataFrame:
                                            for m in MACROS])
 
 
-def _inline(requests: DataFrame) -> F.Column:
-    n = requests.limit(MAX_INLINE_REQUESTS + 1).count()
-    if n > MAX_INLINE_REQUESTS:
-        raise ValueError(f"more than {MAX_INLINE_REQUESTS} target requests; split the request table")
-    return requests.agg(F.collect_list(F.struct(*requests.columns))).scalar()
+def pair_with_requests(plans: DataFrame, targets: DataFrame, max_inline: int = MAX_INLINE_REQUESTS) -> DataFrame:
+    """Every plan with every request target (the result is that product).
+
+    Up to ``max_inline`` requests are attached to each plan row as one small
+    array (a scalar subquery) and exploded. More requests are spread over
+    ``ceil(n / max_inline)`` hash buckets; each plan is repeated once per bucket
+    and equi-joined on it, so every pair is made exactly once and the work is
+    partitioned instead of broadcast.
+    """
+    n = targets.limit(max_inline + 1).count()
+    if n <= max_inline:
+        inline = targets.agg(F.collect_list(F.struct(*targets.columns))).scalar()
+        return plans.withColumn("_r", inline).select("*", F.explode("_r").alias("r")).select(
+            *plans.columns, "r.*")
+    n = targets.count()
+    buckets = -(-n // max_inline)
+    keyed = targets.withColumn("_b", F.pmod(F.xxhash64("request_id"), F.lit(buckets)))
+    spread = plans.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
+    return spread.join(keyed, "_b").drop("_b")
 
 
 def score_meal_plans(catalog: DataFrame, requests: DataFrame, plan_size: int = 4) -> DataFrame:
@@ -65,10 +79,8 @@ def score_meal_plans(catalog: DataFrame, requests: DataFrame, plan_size: int = 4
     positioned, _ = with_global_position(rows, ["recipe_id"])
     plans = positioned.groupBy((F.floor(F.col("pos") / plan_size) + 1).cast("int").alias("plan")).agg(
         F.count(F.lit(1)).cast("int").alias("n_recipes"), *[F.sum(m).alias(m) for m in MACROS])
-    targets = _inline(request_targets(requests))
-    paired = plans.select("*", F.explode(targets).alias("r")).select("plan", "n_recipes", *MACROS, "r.*")
-    return paired.select("request_id", "plan", "n_recipes", *MACROS,
-                         plan_score().alias("score"))
+    paired = pair_with_requests(plans, request_targets(requests))
+    return paired.select("request_id", "plan", "n_recipes", *MACROS, plan_score().alias("score"))
 
 
 def draw_plans(requests: DataFrame, n_rows: int, attempts: int, seed: str,

@@ -60,3 +60,14 @@ def test_search_plans_are_consistent(spark, sf001):
     again = {r.request_id: list(r.recipe_ids) for r in
              nutrition.search_meal_plans(catalog.repartition(3), reqs, attempts=300).collect()}
     assert again == {p.request_id: list(p.recipe_ids) for p in plans}
+
+
+def test_pairing_without_inlining(spark, sf001):
+    catalog = pc.read_catalog(spark, sf001, ["source_file", "Calories", "Protein", "Carbs", "Fat"])
+    reqs = pc.load(spark, sf001, "macro_requests")
+    plans = spark.range(7).select(F.col("id").cast("int").alias("plan"))
+    targets = nutrition.request_targets(reqs)
+    inline = {(r.plan, r.request_id) for r in nutrition.pair_with_requests(plans, targets).collect()}
+    spread = {(r.plan, r.request_id) for r in nutrition.pair_with_requests(plans, targets, max_inline=6).collect()}
+    assert inline == spread and len(spread) == 7 * reqs.count()
+    assert nutrition.score_meal_plans(catalog, reqs).count() > 0
