@@ -89,7 +89,7 @@ def _structure(text, path, templates):
             f"INSTRUCTIONS: {' '.join(x for x in ins if x) if ins else 'None'}")
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def tables(request, data_root):
     return os.path.join(data_root, request.param)
 

@@ -1,3 +1,6 @@
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import ingredients as ing
@@ -59,7 +62,9 @@ def _brute_force(catalog_rows, targets, exclude_same_title):
     return out
 
 
-def test_similarity_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_similarity_matches_brute_force(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
     catalog = pc.read_catalog(spark, sf001)
     parsed = catalog.select("recipe_id", "Title", F.array_distinct(
         pc.tx.parse_ingredients("Ingredients")).alias("items")).collect()
