@@ -11,7 +11,7 @@ import json
 from larder.session import build_session
 
 
-def _jobs():
+def _jobs(continuous: bool = False):
     from larder.plans import catalog, evaluation, matching, meals, training_log, training_sets
     from larder.sources import store
     from larder.streaming import jobs as streams
@@ -19,14 +19,16 @@ def _jobs():
     def merge(spark, updates_path, catalog_path):
         store.merge_into(spark, catalog_path, spark.read.parquet(updates_path), ["recipe_id"], ["updated_at"])
 
+    once = not continuous
+
     def stream_catalog(spark, source, catalog_path, checkpoint):
-        streams.start_catalog_upsert(spark, source, catalog_path, checkpoint).awaitTermination()
+        streams.start_catalog_upsert(spark, source, catalog_path, checkpoint, once=once).awaitTermination()
 
     def stream_training(spark, source, table, checkpoint):
-        streams.start_training_monitor(spark, source, table, checkpoint).awaitTermination()
+        streams.start_training_monitor(spark, source, table, checkpoint, once=once).awaitTermination()
 
     def stream_generations(spark, source, table, checkpoint):
-        streams.start_generation_monitor(spark, source, table, checkpoint).awaitTermination()
+        streams.start_generation_monitor(spark, source, table, checkpoint, once=once).awaitTermination()
 
     return {
         "ingest": (catalog.run_ingest, "export_path catalog_path"),
@@ -52,10 +54,13 @@ def _jobs():
 def main(argv=None) -> None:
     jobs = _jobs()
     parser = argparse.ArgumentParser(prog="larder", description="Run a larder job.")
+    parser.add_argument("--continuous", action="store_true",
+                        help="keep streaming jobs running (default: process what is available, then stop)")
     parser.add_argument("job", choices=sorted(jobs), help="; ".join(f"{k}: {v[1]}" for k, v in sorted(jobs.items())))
     parser.add_argument("args", nargs="*")
     parser.add_argument("--master", default=None)
     ns = parser.parse_args(argv)
+    jobs = _jobs(ns.continuous)
     fn, signature = jobs[ns.job]
     expected = signature.split()
     if len(ns.args) != len(expected):
