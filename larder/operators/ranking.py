@@ -16,6 +16,10 @@ When the order is a uniform hash (seeded draws), no range sort is needed:
 * :func:`with_hash_position` and :func:`with_group_hash_position` give exact
   positions from per-bucket offsets plus a rank inside each bucket, which
   also spreads a hot group over many tasks.
+
+A numeric order (ids growing in export order) uses the same idea with
+equal-width value buckets (:func:`with_value_position`). Only orders with no
+usable numeric range, such as title order, take the sort.
 """
 
 from __future__ import annotations
@@ -142,3 +146,36 @@ def with_group_hash_position(df: DataFrame, group_cols: list[str], hash_col: str
     return (tagged.join(offsets, [*group_cols, "_bucket"])
             .withColumn(pos_col, F.col("_offset") + F.row_number().over(within) - 1)
             .drop("_bucket", "_offset"))
+
+
+def with_value_position(df: DataFrame, order_col: str, key: str | None = None, pos_col: str = "pos",
+                        buckets: int = 4096):
+    """Return ``(df_with_pos, n)``: exact 0-based positions in ascending ``order_col``.
+
+    For a numeric column (such as an id that grows in export order): one
+    aggregate finds its range, rows fall into ``buckets`` equal-width value
+    buckets, one small aggregate counts each bucket, and rows are ranked only
+    inside their bucket after a broadcast join of the (bounded) offsets. No
+    range sort and no checkpoint. Null values are left out.
+    """
+    spark = df.sparkSession
+    rows = df.where(F.col(order_col).isNotNull())
+    lo, hi = rows.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return rows.withColumn(pos_col, F.lit(None).cast("long")), 0
+    span = float(hi) - float(lo) + 1.0
+    bucket = F.least(F.floor((F.col(order_col).cast("double") - F.lit(float(lo))) / F.lit(span)
+                             * F.lit(float(buckets))), F.lit(buckets - 1)).cast("long")
+    tagged = rows.withColumn("_vbucket", bucket)
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_vbucket").count().collect())
+    offsets, running = [], 0
+    for b, c in counts:
+        offsets.append((b, running))
+        running += c
+    offset_table = spark.createDataFrame(offsets, "_vbucket long, _offset long")
+    order = [F.col(order_col)] + ([F.col(key)] if key else [])
+    w = Window.partitionBy("_vbucket").orderBy(*order)
+    positioned = (tagged.join(F.broadcast(offset_table), "_vbucket")
+                  .withColumn(pos_col, F.col("_offset") + F.row_number().over(w) - 1)
+                  .drop("_vbucket", "_offset"))
+    return positioned, running

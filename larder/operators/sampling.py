@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.hashing import seeded_hash
-from larder.operators.ranking import with_cutoff_flags, with_global_position, with_group_hash_position
+from larder.operators.ranking import with_cutoff_flags, with_group_hash_position, with_value_position
 
 
 def _hash_order(df: DataFrame, seed: str, *key_cols: str) -> DataFrame:
@@ -35,15 +35,6 @@ def sample_exact(df: DataFrame, fraction: float, seed: str = "sample", key: str
     return flagged.where(F.col("_below_0")).drop("_h", "_below_0")
 
 
-def split_by_position(df: DataFrame, order_by: list, train_fraction: float,
-                      split_col: str = "split") -> DataFrame:
-    """First ``floor(train_fraction x n)`` rows in ``order_by`` order train, the rest validate."""
-    positioned, n = with_global_position(df, order_by, "_pos")
-    cut = math.floor(n * train_fraction)
-    return positioned.withColumn(
-        split_col, F.when(F.col("_pos") < cut, "train").otherwise("val")).drop("_pos")
-
-
 def split_random(df: DataFrame, train_fraction: float = 0.9, seed: str = "split",
                  key: str = "recipe_id") -> DataFrame:
     """Seeded random split with exactly ``floor(train_fraction x n)`` training rows."""
@@ -54,8 +45,10 @@ def split_random(df: DataFrame, train_fraction: float = 0.9, seed: str = "split"
 
 
 def split_ordered(df: DataFrame, train_fraction: float = 0.8, order_col: str = "recipe_id") -> DataFrame:
-    """The first ``floor(train_fraction x n)`` rows by ``order_col`` train."""
-    return split_by_position(df, [order_col], train_fraction)
+    """The first ``floor(train_fraction x n)`` rows by ``order_col`` (numeric, unique) train."""
+    positioned, n = with_value_position(df, order_col, pos_col="_pos")
+    cut = math.floor(n * train_fraction)
+    return positioned.withColumn("split", F.when(F.col("_pos") < cut, "train").otherwise("val")).drop("_pos")
 
 
 def split_stratified(df: DataFrame, label_col: str, val_fraction: float = 0.2,
