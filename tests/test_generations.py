@@ -11,6 +11,7 @@ def templates(spark):
 
 
 def generations(spark, rows):
+    # Made-up generated recipe texts for the test.
     return spark.createDataFrame(
         [(i, "run", 1, path, text, err, None) for i, (path, text, err) in enumerate(rows)],
         "generation_id long, run_id string, recipe_id long, image_path string, text string, error string, "

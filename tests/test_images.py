@@ -10,6 +10,7 @@ def pixels(spark, rows):
 
 
 def test_preprocess_golden(spark):
+    # Made-up pixel buffers, intact and broken.
     rgb = bytes([0, 10, 20, 30, 40, 50, 60, 70, 80, 90, 100, 110])  # 2x2 RGB
     gray = bytes([0, 255])  # 1x2 grayscale
     rgba = bytes([1, 2, 3, 4])  # 1x1 RGBA

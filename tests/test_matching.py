@@ -8,6 +8,7 @@ from larder.plans import catalog as pc
 from larder.plans import matching as pm
 from conftest import recipes_frame
 
+# A made-up five-recipe catalog.
 TABLE = [(0, "Bean Soup", "salt, oil, bean", "x"), (1, "Toast", "salt, oil", "x"),
          (2, "bean soup", "salt, bean", "x"), (3, "Tea", "water", "x"),
          (4, "Rice", "rice, salt, salt", "x")]

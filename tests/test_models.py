@@ -68,6 +68,7 @@ def test_classifier_beats_nearest_mean(spark, sf001):
 
 
 def test_lookup_not_found(spark):
+    # Made-up catalog, labels and predictions.
     catalog = spark.createDataFrame([(5, "A", "i", "s"), (3, "A", "j", "t"), (4, "B", "k", "u")],
                                     "recipe_id long, Title string, Ingredients string, Instructions string")
     labels = spark.createDataFrame([(0, "A"), (1, "B"), (2, "C")], "label int, Title string")

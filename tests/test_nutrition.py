@@ -10,6 +10,7 @@ STAMP = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def nutrition_catalog(spark, macros):
+    # Made-up nutrition rows, one per macro tuple.
     rows = [(i, f"r{i}", "x", "y", f"i{i}", c, p, cb, f, "Easy", "recipes_nutrition.csv", STAMP)
             for i, (c, p, cb, f) in enumerate(macros)]
     return spark.createDataFrame(rows, RECIPE_SCHEMA)

@@ -25,6 +25,7 @@ def test_parse_ingredients_golden(spark):
 
 
 def test_cooking_times_golden(spark):
+    # Made-up instructions and difficulties.
     df = recipes_frame(spark, [
         (1, "a", "x", "Mix well. Bake 20 minutes. Rest 1 hour.", "i", "Medium"),
         (2, "b", "x", "Simmer 1.5 hours.", "i", "easy"),
