@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import text as tx
-from larder.operators.ranking import with_global_position
+from larder.operators.ranking import with_prefix_position
 from larder.operators.sampling import split_stratified
 
 EMBEDDING_SIZE = 32
@@ -33,7 +33,7 @@ MAX_TOKENIZER_VOCABULARY = 5_000_000
 def encode_labels(catalog: DataFrame) -> DataFrame:
     """Distinct non-null titles numbered from 0 in code-point order."""
     titles = catalog.where(F.col("Title").isNotNull()).select("Title").distinct()
-    positioned, _ = with_global_position(titles, ["Title"], "label")
+    positioned, _ = with_prefix_position(titles, "Title", "label")
     return positioned.select(F.col("label").cast("int"), "Title")
 
 

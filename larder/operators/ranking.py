@@ -1,14 +1,11 @@
-"""Exact positions in a total order, computed without a single-task window.
+"""Exact positions in a total order, without a single-task window or a global sort.
 
-``Window.orderBy`` with no partition puts every row into one task. Instead,
-:func:`with_global_position` sorts once (range-partitioned, so a hot key is
-split across tasks), checkpoints the sorted rows to the shared checkpoint
-folder so their partitioning is fixed, counts the rows of each partition
-(one small aggregate, one row per partition) and adds each partition's offset
-to ``monotonically_increasing_id``'s in-partition index. Everything after the
-sort is narrow.
+``Window.orderBy`` with no partition puts every row into one task. Every
+helper here instead splits the rows into ordered buckets, counts each bucket
+with one small aggregate, and ranks rows only inside their bucket, adding the
+bucket's offset.
 
-When the order is a uniform hash (seeded draws), no range sort is needed:
+When the order is a uniform hash (seeded draws):
 
 * :func:`with_cutoff_flags` answers "is the position below k" for samples and
   splits from a histogram of the hash's top bits, ranking only the boundary
@@ -17,44 +14,16 @@ When the order is a uniform hash (seeded draws), no range sort is needed:
   positions from per-bucket offsets plus a rank inside each bucket, which
   also spreads a hot group over many tasks.
 
-A numeric order (ids growing in export order) uses the same idea with
-equal-width value buckets (:func:`with_value_position`). Only orders with no
-usable numeric range, such as title order, take the sort.
+A numeric order (ids growing in export order) uses equal-width value buckets
+(:func:`with_value_position`); string order uses the first two UTF-8 bytes
+(:func:`with_prefix_position`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.session import checkpoint_root
-
-
-def _order_col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def with_global_position(df: DataFrame, order_by: list, pos_col: str = "pos"):
-    """Return ``(df_with_pos, n)``: 0-based exact position in ``order_by`` order.
-
-    ``order_by`` must be a total order (end it with a unique key) for the
-    positions to be repeatable.
-    """
-    checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*[_order_col(c) for c in order_by]).checkpoint(eager=True)
-    tagged = (ordered.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    counts = dict(tagged.groupBy("_pid").count().collect())
-    n_parts = ordered.rdd.getNumPartitions()
-    offsets, running = [], 0
-    for pid in range(n_parts):
-        offsets.append(running)
-        running += counts.get(pid, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
-                          F.col("_pid") + 1)
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    positioned = tagged.withColumn(pos_col, offset + local).drop("_pid", "_mid")
-    return positioned, running
 
 
 def with_cutoff_flags(df: DataFrame, hash_col: str, key: str, cuts_for_size, bits: int = 16):
@@ -179,3 +148,28 @@ def with_value_position(df: DataFrame, order_col: str, key: str | None = None, p
                   .withColumn(pos_col, F.col("_offset") + F.row_number().over(w) - 1)
                   .drop("_vbucket", "_offset"))
     return positioned, running
+
+
+def with_prefix_position(df: DataFrame, string_col: str, pos_col: str = "pos"):
+    """Return ``(df_with_pos, n)``: exact 0-based positions in ``string_col`` order.
+
+    Spark orders strings by their UTF-8 bytes, so the first two bytes (padded
+    with zero bytes for shorter strings) put rows into at most 65,536 buckets
+    in the same order. One small aggregate counts each bucket, the offsets go
+    back through a broadcast join, and rows are ranked only inside their
+    bucket: no range sort and no checkpoint. Values should be distinct and not null.
+    """
+    spark = df.sparkSession
+    prefix = F.conv(F.rpad(F.hex(F.substring(F.encode(F.col(string_col), "UTF-8"), 1, 2)), 4, "0"), 16, 10)
+    tagged = df.withColumn("_pbucket", prefix.cast("long"))
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pbucket").count().collect())
+    offsets, running = [], 0
+    for b, c in counts:
+        offsets.append((b, running))
+        running += c
+    offset_table = spark.createDataFrame(offsets or [(0, 0)], "_pbucket long, _offset long")
+    w = Window.partitionBy("_pbucket").orderBy(F.col(string_col))
+    positioned = (tagged.join(F.broadcast(offset_table), "_pbucket")
+                  .withColumn(pos_col, F.col("_offset") + F.row_number().over(w) - 1)
+                  .drop("_pbucket", "_offset"))
+    return positioned, running

@@ -64,3 +64,13 @@ def test_picks(spark):
         [r for r in picks if r.keyword is None])
     few = sampling.pick_by_keyword(eligible.limit(4), 10).collect()
     assert len(few) == 4 and all(r.keyword is None for r in few)
+
+
+def test_prefix_positions_follow_byte_order(spark):
+    from larder.operators.ranking import with_prefix_position
+    # Made-up titles covering empty, one-character, accented, emoji and case variants.
+    titles = ["", "a", "ab", "b", "B", "é", "é", "zz", "Z", "ä", "🍰 cake", "abc", "a b"]
+    df = spark.createDataFrame([(t,) for t in titles], "Title string")
+    got = {r.Title: r.pos for r in with_prefix_position(df, "Title")[0].collect()}
+    expected = sorted(titles, key=lambda t: t.encode("utf-8"))
+    assert [t for t, _ in sorted(got.items(), key=lambda kv: kv[1])] == expected
