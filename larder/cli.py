@@ -30,8 +30,12 @@ def _jobs(continuous: bool = False):
     def stream_generations(spark, source, table, checkpoint):
         streams.start_generation_monitor(spark, source, table, checkpoint, once=once).awaitTermination()
 
+    def ingest_csv(spark, export_path, catalog_path):
+        return catalog.run_ingest(spark, export_path, catalog_path, fmt="csv")
+
     return {
         "ingest": (catalog.run_ingest, "export_path catalog_path"),
+        "ingest-csv": (ingest_csv, "export_path catalog_path"),
         "merge": (merge, "updates_path catalog_path"),
         "stream-catalog": (stream_catalog, "source_path catalog_path checkpoint_path"),
         "top-ingredients": (catalog.write_top_ingredients_report, "tables_dir out_path"),

@@ -95,3 +95,12 @@ def test_csv_export_ingest_checks_headers(spark, tmp_path, sf0001):
     with pytest.raises(ValueError):
         pc.run_ingest(spark, bad, str(tmp_path / "never_csv"), fmt="csv")
     assert not os.path.exists(str(tmp_path / "never_csv"))
+
+
+def test_cli_ingest_csv(spark, tmp_path, sf0001):
+    from larder.sources.csv import write_csv
+    export = str(tmp_path / "export")
+    write_csv(load(spark, sf0001, "recipes"), export)
+    out = str(tmp_path / "catalog")
+    cli.main(["ingest-csv", export, out])
+    assert store.read_keyed_table(spark, out).count() == pc.read_catalog(spark, sf0001, []).count()
