@@ -17,8 +17,13 @@ from pyspark.sql.types import StructType
 
 from larder.llm.tables import maybe_broadcast, written
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keep state on disk, save only what each batch changes, and reserve no space ahead: stores may be many and small.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def text_digest(text: Column) -> Column:
@@ -50,13 +55,15 @@ def register_files(spark: SparkSession, path: str, schema: StructType, registry:
     def save(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{registry}/entries/batch={number}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (entries.writeStream.outputMode("update").foreachBatch(save).trigger(availableNow=True)
                  .option("checkpointLocation", f"{registry}/state").start())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
     saved = spark.read.schema(entries.schema).option("basePath", f"{registry}/entries").parquet(f"{registry}/entries/*")
     return saved.groupBy("digest").agg(F.max_by("place", "group_size").alias("place"),
