@@ -11,6 +11,7 @@ log-likelihood of the whole text.
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.hashing import seeded_uniform
 from larder.llm.blocks import Words, list_array, text_blocks
-from larder.llm.tables import written
-from larder.session import ship_package
+from larder.llm.tables import prepare_python, written
 
 HIDDEN, CLASS_WORDS, WORD_CLASSES, ENDINGS = 16, 64, 32, 64
 #: Words whose counts every task has at hand; the counts of all others are joined.
@@ -31,7 +31,10 @@ TRAIN_WORDS, TRAIN_SHARE = 2_000_000, 0.01
 #: Training tasks get about this many words each; no more than MAX_COPIES copies are averaged.
 TASK_WORDS, MAX_COPIES, ROUNDS = 250_000, 32, 3
 STREAMS, WINDOW, RATE = 32, 16, 0.01
-SCORED_TOGETHER = 4096
+#: Networks are averaged in this many parts.
+WEIGHT_PARTS = 16
+#: Texts that are scored side by side, and tokens that a task gathers before it scores them.
+SCORED_TOGETHER, GATHERED_TOKENS = 1024, 6_000_000
 SMOOTHING = 0.1
 END = 0  # the token after a text's last word
 
@@ -45,7 +48,7 @@ def endings(words: Words) -> np.ndarray:
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """``token, ending, count`` of all words of the one text column, and of the end of each text."""
-    ship_package(texts.sparkSession)
+    prepare_python(texts.sparkSession)
 
     def count(batches):
         parts: list[tuple] = []
@@ -146,6 +149,18 @@ class GatedNetwork:
         }
         self.weights = {k: w.astype(np.float32) for k, w in self.weights.items()}
 
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def with_weights(self, flat: np.ndarray) -> "GatedNetwork":
+        """A network of the same shape with other weights, given in the order of ``flat``."""
+        other, at = copy(self), 0
+        other.weights = {}
+        for name, w in self.weights.items():
+            other.weights[name] = flat[at: at + w.size].reshape(w.shape)
+            at += w.size
+        return other
+
     def steps(self, symbols: np.ndarray, state: np.ndarray, fresh: np.ndarray | None = None):
         """Run a window (time, text); ``fresh`` marks where the state starts anew. Returns the states and what gradients need."""
         inputs, recurrent = self.weights["inputs"][symbols], self.weights["state"]
@@ -298,16 +313,22 @@ def fit_network(texts: DataFrame, lexicon: Lexicon) -> GatedNetwork:
                     used += len(symbols)
                     if used > 4 * TASK_WORDS:  # bounds what a task holds, not what it learns from
                         network.train(texts, rate)
-                        texts, used = [], 0
+                        texts, used = [], 1
             if texts:
                 network.train(texts, rate)
-                yield pa.RecordBatch.from_pylist([{"name": k, "weights": w.ravel()} for k, w in network.weights.items()])
-
-        trained = (sample.repartition(copies, "draw").sortWithinPartitions("draw").select("text")
-                   .mapInArrow(train, "name string, weights array<float>").toPandas())
-        for name, rows in trained.groupby("name"):
-            network.weights[name] = np.mean(np.stack(rows.weights.to_list()), axis=0).reshape(
-                network.weights[name].shape).astype(np.float32)
+            if texts or used:
+                parts = np.array_split(network.flat(), WEIGHT_PARTS)
+                yield pa.RecordBatch.from_arrays([pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array(parts)], ["part", "weights"])
+
+        def average(copies: pa.Table) -> pa.Table:
+            mean = np.mean([w.values.to_numpy() for w in copies.column("weights")], axis=0, dtype=np.float64)
+            return pa.table({"part": copies.column("part")[:1], "weights": pa.array([mean.astype(np.float32)])})
+
+        schema = "part int, weights array<float>"
+        trained = (sample.repartition(copies, "draw").sortWithinPartitions("draw").select("text").mapInArrow(train, schema)
+                   .groupBy("part").applyInArrow(average, schema).orderBy("part").collect())
+        if trained:
+            network = network.with_weights(np.concatenate([r["weights"] for r in trained]).astype(np.float32))
     return network
 
 
@@ -333,28 +354,37 @@ def score_documents(docs: DataFrame, learn: Column, id_column: str = "doc_id", t
     model = spark.sparkContext.broadcast((lexicon, network))
     kind = docs.schema[id_column].dataType.simpleString()
 
+    def score_texts(parts: list[tuple]) -> pa.RecordBatch:
+        ids, learned, texts, n_known, base, rest, rare, rare_counts = zip(*parts)
+        texts, rest = [t for part in texts for t in part], np.concatenate(rest)
+        return pa.RecordBatch.from_arrays(
+            [pa.concat_arrays(ids), pa.concat_arrays(learned), pa.array([len(t) for t in texts], pa.int64()),
+             pa.array(np.concatenate(n_known)), pa.array(np.concatenate(base)),
+             pa.array(rest + model.value[1].score(texts) / np.log(10)),
+             list_array(pa.array(np.concatenate(rare).view(np.int64)), np.concatenate(rare_counts))],
+            ["id", "learned", "n_tokens", "n_known", "base", "total", "rare"])
+
     def score(batches):
-        lexicon, network = model.value
+        lexicon = model.value[0]
         class_log = lexicon.ending_log()
+        parts, gathered = [], 0
         for batch in batches:
-            texts, n_known, base, rest, rare, rare_counts = [], [], [], [], [], []
+            row = 0
             for tokens, counts, symbols, bounds in _symbols(batch.column(2), lexicon):
                 begins = bounds[:-1]
-                texts += np.split(symbols.astype(np.int32), bounds[1:-1])
                 logs = np.where(counts >= 0, np.log10(np.maximum(counts, 0) + SMOOTHING), 0)
                 tail = symbols - CLASS_WORDS * WORD_CLASSES
-                base.append(np.add.reduceat(logs, begins))
-                rest.append(np.add.reduceat(np.where(tail >= 0, logs - class_log[np.maximum(tail, 0)], 0), begins))
-                n_known.append(np.add.reduceat((counts > 0).astype(np.int64), begins))
-                rare.append(tokens[counts < 0])
-                rare_counts.append(np.add.reduceat((counts < 0).astype(np.int64), begins))
-            if texts:
-                total = np.concatenate(rest) + network.score(texts) / np.log(10)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array([len(t) for t in texts], pa.int64()),
-                     pa.array(np.concatenate(n_known)), pa.array(np.concatenate(base)), pa.array(total),
-                     list_array(pa.array(np.concatenate(rare).view(np.int64)), np.concatenate(rare_counts))],
-                    ["id", "learned", "n_tokens", "n_known", "base", "total", "rare"])
+                sums = [np.add.reduceat(x, begins) for x in (
+                    (counts > 0).astype(np.int64), logs, np.where(tail >= 0, logs - class_log[np.maximum(tail, 0)], 0))]
+                parts.append((batch.column(0).slice(row, len(begins)), batch.column(1).slice(row, len(begins)),
+                              np.split(symbols.astype(np.int32), bounds[1:-1]), *sums, tokens[counts < 0],
+                              np.add.reduceat((counts < 0).astype(np.int64), begins)))
+                gathered, row = gathered + len(tokens), row + len(begins)
+                if gathered > GATHERED_TOKENS:
+                    yield score_texts(parts)
+                    parts, gathered = [], 0
+        if parts:
+            yield score_texts(parts)
 
     scored = written(docs.select(F.col(id_column).alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"), text)
                      .mapInArrow(score, f"id {kind}, learned boolean, n_tokens long, n_known long, base double, "

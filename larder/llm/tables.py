@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.session import scratch_path
+from larder.session import scratch_path, ship_package
+
+#: Texts differ much in length, so the batches sent to Python are bounded by bytes as well as rows.
+BATCH_BYTES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20)}
 
 #: A table is broadcast only if it has at most this many (narrow) rows.
 BROADCAST_ROWS = 200_000
 
 
+def prepare_python(spark: SparkSession) -> None:
+    """Let tasks import this package, and bound the session's Arrow batches."""
+    ship_package(spark)
+    for key, value in BATCH_BYTES.items():
+        spark.conf.set(key, value)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
