@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from larder.llm.blocks import LOWER, WORD_CHARACTER, Block, text_blocks
-from larder.session import ship_package
+from larder.llm.tables import prepare_python
 
 Q = 12
 #: Edits allowed, as a share of a passage's characters.
@@ -148,7 +148,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     ``MIN_CHARACTERS`` aren't searched. Other columns are never read.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     docs = docs.select(id_column, text_column)
     kinds = docs.schema[id_column].dataType.simpleString(), benchmark.schema[passage_id].dataType.simpleString()
     schema = f"`{id_column}` {kinds[0]}, `{passage_id}` {kinds[1]}, edits int, passage_characters int"
@@ -177,7 +177,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str =
                       passage_text: str = "text") -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     at = docs.columns.index(text_column)
     for index in _groups(benchmark, passage_id, passage_text):
         shared = spark.sparkContext.broadcast(index)

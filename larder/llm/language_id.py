@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.hashing import seeded_uniform
 from larder.llm.blocks import LOWER, Block, text_blocks
-from larder.session import ship_package
+from larder.llm.tables import prepare_python
 
 ORDER, SYMBOL_BITS = 4, 6
 UNKNOWN = "und"
@@ -148,7 +148,7 @@ def fit_models(labelled: DataFrame, text_column: str = "text", lang_column: str
     bounded by the number of languages times the number of possible n-grams.
     """
     spark = labelled.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
     sizes = dict(rows.groupBy("lang").count().collect())
     if not sizes:
@@ -165,7 +165,7 @@ def fit_models(labelled: DataFrame, text_column: str = "text", lang_column: str
     shared = spark.sparkContext.broadcast(models)
 
     def excess(batches):
-        for batch in batches:
+        for batch in _forgetting(batches, shared.value):
             for block, bits, symbols in _scored(batch.column(0), shared.value):
                 known = np.flatnonzero(symbols)
                 lang = batch.column(1).take(pa.array(block.first + known))
@@ -183,6 +183,12 @@ def _scored(texts: pa.Array, models: LanguageModels) -> Iterator[tuple[Block, np
         yield block, *models.entropies(block)
 
 
+def _forgetting(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
+    """Pass batches on, then free what the models keep: idle Python workers outlive their tasks."""
+    yield from batches
+    models.known = None
+
+
 def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
@@ -195,13 +201,13 @@ def identify(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id",
     text looks like that language at all. A null text, or one without a letter,
     is ``und`` with score 0 and not accepted. No other column is an input.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)
     docs = docs.select(F.col(id_column).alias("id"), F.when(has_letter(F.col(text_column)), F.col(text_column)).alias("text"))
 
     def predict(batches):
         models = shared.value
-        for batch in batches:
+        for batch in _forgetting(batches, models):
             for block, bits, symbols in _scored(batch.column(1), models):
                 n = len(block)
                 names, score, least, accepted = np.full(n, UNKNOWN, object), np.zeros(n), np.full(n, np.nan), np.zeros(n, bool)
@@ -223,12 +229,12 @@ def identify(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id",
 
 def keep_known_languages(docs: DataFrame, models: LanguageModels, text_column: str = "text") -> DataFrame:
     """The documents that look like one of the models' languages, with all their columns."""
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)
     docs, at = docs.where(has_letter(F.col(text_column))), docs.columns.index(text_column)
 
     def accept(batches):
-        for batch in batches:
+        for batch in _forgetting(batches, shared.value):
             keep = [np.zeros(0, bool)]
             for _, bits, symbols in _scored(batch.column(at), shared.value):
                 best = bits.argmin(axis=1) if bits.shape[1] else np.zeros(0, int)

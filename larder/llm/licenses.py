@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.blocks import WORD_CHARACTER, SequenceHash, Words, text_blocks
-from larder.session import ship_package
+from larder.llm.tables import prepare_python
 
 #: Phrases that name a licence wherever they stand.
 PHRASES = {
@@ -178,7 +178,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     A null text has no words. Repeated rows each get a row; other columns are never read.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     shared = spark.sparkContext.broadcast(LicenseAutomaton(phrases, templates))
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()

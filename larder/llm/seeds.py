@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.blocks import Block, SequenceHash, Words, sliding_minimum, text_blocks
-from larder.llm.tables import written
-from larder.session import ship_package
+from larder.llm.tables import prepare_python, written
 
 _GRAMS = SequenceHash(23)
 #: The filter has about this many bits for each repeated k-gram, and never more than 2 ** MAX_FILTER_BITS.
@@ -64,7 +63,7 @@ class SeedFilter:
 def repeated_seeds(docs: DataFrame, gram: int, length: int) -> SeedFilter:
     """The selected k-grams that at least two ids of ``docs`` (columns ``id, text``) have."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
 
     def select(batches):
         for batch in batches:

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.blocks import mix
 from larder.llm.components import connected_components
-from larder.llm.tables import maybe_broadcast, written
-from larder.session import ship_package
+from larder.llm.tables import maybe_broadcast, prepare_python, written
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -53,7 +52,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``id, fingerprint`` (a signed 64-bit integer) for every row; a null text counts as empty."""
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).cast("binary").alias("text"))
 
     def compute(batches):
@@ -137,7 +136,7 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     ``prints`` is a written table with a column ``fingerprint`` of distinct values.
     """
-    ship_package(prints.sparkSession)
+    prepare_python(prints.sparkSession)
     parts = segments(max_bits)
     levels = max(0, int(np.ceil(np.log2(max(1, prints.count()) / SHARD_SIZE))))
 

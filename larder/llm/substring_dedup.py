@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.blocks import SequenceHash, list_array, text_blocks
 from larder.llm.seeds import repeated_seeds, word_runs
-from larder.llm.tables import maybe_broadcast, written
-from larder.session import ship_package
+from larder.llm.tables import maybe_broadcast, prepare_python, written
 
 MIN_WORDS = 50
 _RUNS, _CHECK = SequenceHash(31), SequenceHash(37)
@@ -30,7 +29,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ends (exclusive), in turn. Runs are compared by 96-bit hashes of their words.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     gram = (min_words + 1) // 2
     known = spark.sparkContext.broadcast(repeated_seeds(docs, gram, min_words))
     kind = docs.schema["id"].dataType.simpleString()

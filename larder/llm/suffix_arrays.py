@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.blocks import sliding_minimum, text_blocks
 from larder.llm.seeds import repeated_seeds, word_runs
-from larder.llm.tables import written
-from larder.session import ship_package
+from larder.llm.tables import prepare_python, written
 
 MIN_WORDS, SEED_WORDS = 50, 10
 #: Suffixes on either side that each one is compared with.
@@ -125,7 +124,7 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     white space separates words. Rows without an id are passed over, and rows that
     repeat an id count as one document. Other columns are never read.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     docs = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     order = ["after", "before", "id", "at"]
     kind = docs.schema["id"].dataType.simpleString()
