@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
 from larder.llm.blocks import LOWER, WORD_CHARACTER, Block, text_blocks
 from larder.llm.tables import prepare_python
@@ -152,7 +153,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     docs = docs.select(id_column, text_column)
     kinds = docs.schema[id_column].dataType.simpleString(), benchmark.schema[passage_id].dataType.simpleString()
     schema = f"`{id_column}` {kinds[0]}, `{passage_id}` {kinds[1]}, edits int, passage_characters int"
-    found = spark.createDataFrame([], schema)
+    found, id_type = spark.createDataFrame([], schema), to_arrow_type(benchmark.schema[passage_id].dataType)
     for index in _groups(benchmark, passage_id, passage_text):
         shared = spark.sparkContext.broadcast(index)
 
@@ -164,7 +165,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
                     if rows:
                         yield pa.RecordBatch.from_arrays(
                             [batch.column(0).take(pa.array([block.first + d for d, _, _ in rows])),
-                             pa.array([index.ids[p] for _, p, _ in rows]),
+                             pa.array([index.ids[p] for _, p, _ in rows], id_type),
                              pa.array([edits for _, _, edits in rows], pa.int32()),
                              pa.array([int(index.lengths[p]) for _, p, _ in rows], pa.int32())],
                             [id_column, passage_id, "edits", "passage_characters"])

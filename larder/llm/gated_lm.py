@@ -101,7 +101,16 @@ class Lexicon:
 
 def build_lexicon(counted: DataFrame) -> Lexicon:
     """The lexicon of a written table of token counts; at most ``COMMON_WORDS`` rows reach the driver."""
-    common = counted.orderBy(F.desc("count"), "token").limit(COMMON_WORDS).toPandas()
+    # counts on a logarithmic scale have few levels: take the most frequent ones that fit
+    level = F.floor(F.log("count") * 200)
+    lowest, taken = None, 0
+    for lower, tokens in sorted(counted.groupBy(level.alias("level")).count().collect(), reverse=True):
+        taken += tokens
+        if taken > COMMON_WORDS:
+            break
+        lowest = lower
+    common = counted.where(level >= lowest if lowest is not None else F.lit(False)).toPandas()
+    common = common.sort_values(["count", "token"], ascending=[False, True], ignore_index=True)
     end = common.token == END
     words = min(CLASS_WORDS * WORD_CLASSES - 1, int((~end).sum()))
     rank = np.where(end, 0, np.cumsum(~end))

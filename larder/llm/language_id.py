@@ -113,9 +113,11 @@ class LanguageModels:
     def entropies(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Bits a symbol for each document (row) and language (column), and the documents' symbols."""
         codes, begins = ngram_codes(block)
-        rows, sizes = self._rows(codes), np.diff(begins)
+        sizes = np.diff(begins)
         result = np.full((len(block), len(self.languages)), np.inf)
-        full = np.flatnonzero(sizes)
+        if not self.languages:
+            return result, sizes
+        rows, full = self._rows(codes), np.flatnonzero(sizes)
         for i, bits in enumerate(self.bits if len(full) else []):
             result[full, i] = np.add.reduceat(bits[rows], begins[full], dtype=np.float64) / sizes[full]
         return result, sizes

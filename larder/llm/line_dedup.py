@@ -54,7 +54,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_column: s
     pieces = F.split(text_column, "\n")
     lines = (docs.select(identity.alias("row"), F.col(id_column).alias("id"),
                          F.xxhash64(F.coalesce(F.col(site_column), F.lit(""))).alias("site"),
-                         F.posexplode(F.transform(pieces, F.trim)).alias("at", "words"))
+                         F.posexplode(F.transform(pieces, lambda line: F.trim(line))).alias("at", "words"))
              .where("words != ''").select("row", "id", "site", "at", _fingerprint(F.col("words")).alias("line")))
     common = maybe_broadcast(written(boilerplate_lines(lines.select("line", "site", "id"), min_sites), "boilerplate"))
     cuts = (lines.join(common, "line").where("id > keeper or (id is null and keeper is not null)")

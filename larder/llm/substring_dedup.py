@@ -63,7 +63,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     places = written(docs.mapInArrow(extend, f"run long, check int, id {kind}, at int"), "runs")
     first = places.groupBy("run", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = places.join(first.drop("last"), ["run", "check"]).where("first < id")
+    # written, so that the join shuffles both sides itself and Spark can split a run that very many documents have
+    later = places.join(written(first.drop("last"), "first-holders"), ["run", "check"]).where("first < id")
     return later.groupBy("id").agg(F.collect_list("at").alias("at")).mapInArrow(join_runs, f"id {kind}, cuts array<int>")
 
 
