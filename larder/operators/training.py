@@ -1,9 +1,8 @@
 """Training-log rollups and epoch selection.
 
-The batch log is the largest table. The rollup hash-partitions it once by
-``(run_id, epoch, split)``: de-duplicating a batch and averaging an epoch then
-both run inside that partitioning, so there is a single shuffle, and a run
-that holds a large share of the rows is still spread over its epochs.
+The batch log is the largest table. Its rows are shuffled by batch, so that a
+run or an epoch with a large share of them is spread over all tasks. Epochs are
+then summed up within each task before a second, small shuffle.
 """
 
 from __future__ import annotations
@@ -28,19 +27,19 @@ def latest_batches(log: DataFrame) -> DataFrame:
                          F.col("_v.accuracy").alias("accuracy"), F.col("_v.logged_at").alias("logged_at"))
 
 
-def epoch_metrics(batches: DataFrame) -> DataFrame:
-    """Per run, epoch and split: mean loss and accuracy of non-failed batches."""
+def epoch_metrics(batches: DataFrame, *more: F.Column) -> DataFrame:
+    """Per run, epoch and split: mean loss and accuracy of non-failed batches, and any other aggregates."""
     ok = ~failed("loss")
     return batches.groupBy(*EPOCH_KEY).agg(
         F.avg(F.when(ok, F.col("loss"))).alias("loss"),
         F.avg(F.when(ok, F.col("accuracy"))).alias("accuracy"),
         F.count_if(ok).alias("n_batches"),
-        F.count_if(~ok).alias("n_failed"))
+        F.count_if(~ok).alias("n_failed"), *more)
 
 
 def training_log_rollup(log: DataFrame) -> DataFrame:
     """Epoch metrics from a batch log with repeated and failed batches."""
-    return epoch_metrics(latest_batches(log.repartition(*EPOCH_KEY)))
+    return epoch_metrics(latest_batches(log))
 
 
 def select_epochs(rollup: DataFrame, patience: int = 5, val_split: str = "val") -> DataFrame:

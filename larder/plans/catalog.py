@@ -167,8 +167,7 @@ def ingest_stats(export: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("catalog_rows"))
 
 
-def run_ingest(spark: SparkSession, export_path: str, catalog_path: str, fmt: str = "parquet",
-               n_buckets: int = 64) -> dict:
+def run_ingest(spark: SparkSession, export_path: str, catalog_path: str, fmt: str = "parquet") -> dict:
     """Job: check the export's columns, then write its current catalog.
 
     Fails before writing anything when a required column is missing. Returns
@@ -181,7 +180,7 @@ def run_ingest(spark: SparkSession, export_path: str, catalog_path: str, fmt: st
     else:
         export = cat.conform_schema(spark.read.format(fmt).load(export_path))
     stats = ingest_stats(export).first().asDict()
-    store.write_keyed_table(export, catalog_path, ["recipe_id"], ["updated_at"], n_buckets)
+    store.write_keyed_table(export, catalog_path, ["recipe_id"], ["updated_at"])
     return stats
 
 

@@ -92,6 +92,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return os.path.exists(path)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it is absent."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def rename_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a file to a name that must be free; False if it isn't."""
+    fs, hpath = _hadoop_path(spark, source)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    return not fs.exists(target) and bool(fs.rename(hpath, target))
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a path this library created itself in the same run."""
     try:

@@ -1,29 +1,31 @@
-"""Keyed Parquet tables that are updated in place by merging newer versions.
-
-A keyed table is a Parquet folder partitioned into ``bucket=<n>`` folders by a
-hash of its key. A merge (batch or streaming micro-batch):
-
-1. keeps the newest version per key inside the incoming rows,
-2. reads only the buckets the batch touches (partition pruning),
-3. writes the merged buckets to a staging folder under the shared checkpoint
-   folder, and
-4. replaces exactly those buckets with a dynamic partition overwrite.
-
-Keeping the newest version is idempotent, so merging a batch twice, or
-re-running a merge that stopped at any step, gives the same table. Readers of
-a bucket see either its old or its new files, both of which are valid states.
+"""Keyed Parquet tables that take newer versions of their rows.
+
+Every write adds a folder of files that never change again. The table's rows
+are the newest version of each key over all of them, so a write that is
+repeated, or that stopped midway and runs again, changes nothing.
+
+``<table>/parts/<writer>-<number>`` holds what one merge or one micro-batch
+brought. From time to time the parts are folded into a base, one row per key.
+A small file ``<table>/bases/<number>.json`` names the base and the parts it
+contains, as the last number of each writer. It is renamed into place when the
+base is complete; the highest number counts. Until then readers use the base
+before it, and a part that arrives meanwhile stays a part.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.session import path_exists, remove_path, scratch_path, write_marker
+from larder.session import list_names, path_exists, read_small_file, rename_path, write_marker
 
-BUCKET_COL = "bucket"
-DEFAULT_BUCKETS = 64
 COMPLETE_MARKER = "_COMPLETE"
+#: Parts that readers merge themselves before a writer folds them into a new base.
+MAX_PARTS = 16
 
 
 def newest_versions(df: DataFrame, key: list[str], version: list[str]) -> DataFrame:
@@ -33,71 +35,78 @@ def newest_versions(df: DataFrame, key: list[str], version: list[str]) -> DataFr
     return best.select(*[F.col(c) if c in key else F.col(f"_v.{c}").alias(c) for c in df.columns])
 
 
-def with_bucket(df: DataFrame, key: list[str], n_buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int"))
+def _base(spark: SparkSession, path: str) -> dict:
+    """The newest base: its ``number``, ``rows`` (a folder or None), the parts it ``holds``, ``key`` and ``version``."""
+    numbers = [int(n.removesuffix(".json")) for n in list_names(spark, f"{path}/bases") if n.endswith(".json")]
+    if not numbers:
+        return {"number": -1, "rows": None, "holds": {}}
+    return json.loads(read_small_file(spark, f"{path}/bases/{max(numbers)}.json")) | {"number": max(numbers)}
 
 
-def _dynamic_overwrite(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def _set_base(spark: SparkSession, path: str, base: dict) -> None:
+    """Make ``base`` the next one. If another writer was first, its base stands."""
+    draft = f"{path}/bases/{uuid.uuid4().hex}.draft"
+    write_marker(spark, draft, json.dumps(base))
+    rename_path(spark, draft, f"{path}/bases/{base['number'] + 1}.json")
 
 
-def write_keyed_table(rows: DataFrame, path: str, key: list[str], version: list[str],
-                      n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create or replace a keyed table from ``rows`` (newest version per key)."""
-    newest_versions(rows, key, version).transform(
-        lambda d: with_bucket(d, key, n_buckets)).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
-    _layout(spark=rows.sparkSession, path=path, key=key, version=version, n_buckets=n_buckets)
+def _parts(spark: SparkSession, path: str, base: dict) -> list[tuple[str, int]]:
+    """Writer and number of each complete part that the base doesn't hold."""
+    names = [n.rpartition("-") for n in list_names(spark, f"{path}/parts")]
+    found = [(writer, int(number)) for writer, _, number in names if int(number) > base["holds"].get(writer, -1)]
+    return sorted(p for p in found if path_exists(spark, f"{path}/parts/{p[0]}-{p[1]}/_SUCCESS"))
 
 
-def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: list[str],
-               version: list[str], n_buckets: int = DEFAULT_BUCKETS,
-               bucket_key: list[str] | None = None) -> list[int]:
-    """Merge ``updates`` into the keyed table at ``path``, newest version winning.
+def _rows(spark: SparkSession, path: str, base: dict, parts: list[tuple[str, int]]) -> DataFrame:
+    folders = [f"{path}/bases/{base['rows']}"] if base["rows"] else []
+    folders += [f"{path}/parts/{writer}-{number}" for writer, number in parts]
+    if not folders:
+        raise FileNotFoundError(f"no keyed table at {path}")
+    rows = reduce(DataFrame.unionByName, [spark.read.parquet(f) for f in folders])
+    return newest_versions(rows, base["key"], base["version"]) if parts else rows
 
-    Rows are bucketed by ``bucket_key`` (default: the key); it must be a
-    subset of the key. Returns the buckets that were rewritten.
-    """
-    bucket_key = bucket_key or key
-    incoming = with_bucket(newest_versions(updates, key, version), bucket_key, n_buckets)
-    staging = scratch_path(spark, "merge-staging")
-    incoming.write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    touched = sorted(r[0] for r in staged.select(BUCKET_COL).distinct().collect())
-    if not touched:
-        remove_path(spark, staging)
-        return []
-    if not has_base(spark, path):
-        _dynamic_overwrite(staged, path)
-        remove_path(spark, staging)
-        _layout(spark, path, key, version, bucket_key, n_buckets)
-        return touched
-    current = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched))
-    merged_path = scratch_path(spark, "merge-result")
-    merged = newest_versions(current.unionByName(staged), key, version)
-    merged.repartition(BUCKET_COL).write.parquet(merged_path)
-    _dynamic_overwrite(spark.read.parquet(merged_path), path)
-    remove_path(spark, staging)
-    remove_path(spark, merged_path)
-    _layout(spark, path, key, version, bucket_key, n_buckets)
-    return touched
-
-
-def replace_buckets(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Overwrite the buckets present in ``rows`` (which carry ``bucket``) at ``path``.
-
-    Buckets absent from ``rows`` keep their files; a table derived from the
-    touched buckets of another always has rows for each of them.
+
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table's current rows, one for each key."""
+    base = _base(spark, path)
+    return _rows(spark, path, base, _parts(spark, path, base))
+
+
+def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: list[str], version: list[str],
+               writer: str | None = None, number: int = 0) -> None:
+    """Merge ``updates`` into the table at ``path``, which is created if absent; newest versions win.
+
+    A stream passes its own name as ``writer`` (without blanks or slashes) and
+    counts its batches with ``number``; a batch that comes again is written again.
     """
-    staged_path = scratch_path(spark, "replace-staging")
-    rows.repartition(BUCKET_COL).write.parquet(staged_path)
-    _dynamic_overwrite(spark.read.parquet(staged_path), path)
-    remove_path(spark, staged_path)
+    base = _base(spark, path)
+    if base["number"] < 0:
+        _set_base(spark, path, base | {"key": key, "version": version})
+    part = f"{writer or uuid.uuid4().hex}-{number}"
+    if number > base["holds"].get(writer, -1):
+        newest_versions(updates, key, version).write.mode("overwrite").parquet(f"{path}/parts/{part}")
+    if len(_parts(spark, path, _base(spark, path))) > MAX_PARTS:
+        compact(spark, path)
+
+
+def compact(spark: SparkSession, path: str) -> int:
+    """Fold all parts into a new base; returns how many there were. Nothing is deleted."""
+    base = _base(spark, path)
+    parts = _parts(spark, path, base)
+    if parts:
+        rows = f"rows-{uuid.uuid4().hex}"
+        _rows(spark, path, base, parts).write.parquet(f"{path}/bases/{rows}")
+        _set_base(spark, path, base | {"rows": rows, "holds": base["holds"] | dict(parts)})
+    return len(parts)
+
+
+def write_keyed_table(rows: DataFrame, path: str, key: list[str], version: list[str]) -> None:
+    """Create the table at ``path`` from ``rows``, or replace what it holds."""
+    spark, base, folder = rows.sparkSession, _base(rows.sparkSession, path), f"rows-{uuid.uuid4().hex}"
+    parts = _parts(spark, path, base)
+    newest_versions(rows, key, version).write.parquet(f"{path}/bases/{folder}")
+    _set_base(spark, path, {"number": base["number"], "rows": folder, "holds": base["holds"] | dict(parts),
+                            "key": key, "version": version})
 
 
 def materialize(spark: SparkSession, path: str, build, fmt: str = "parquet") -> DataFrame:
@@ -113,108 +122,3 @@ def materialize(spark: SparkSession, path: str, build, fmt: str = "parquet") ->
     build().write.mode("overwrite").format(fmt).save(path)
     write_marker(spark, marker)
     return spark.read.format(fmt).load(path)
-
-
-# ---------------------------------------------------------------------------
-# Merge-on-read deltas for streaming writers
-#
-# A streaming micro-batch usually touches every bucket, so merging it by
-# rewriting buckets would rewrite the whole table per batch. Instead each
-# micro-batch writes only its own newest versions to ``_deltas/batch=<id>``
-# (overwritten on replay, so idempotent); readers fold pending deltas into the
-# base with one newest-version aggregate; ``compact`` merges pending deltas
-# into the base buckets and records how far it got. Nothing is deleted: a
-# compacted delta is simply no longer read.
-
-LAYOUT_FILE = "_keyed_table.json"
-COMPACTED_FILE = "_compacted.json"
-DELTA_DIR = "_deltas"
-
-
-def _read_json(spark: SparkSession, path: str):
-    import json
-    from larder.session import read_small_file
-    text = read_small_file(spark, path)
-    return None if text is None else json.loads(text)
-
-
-def _write_json(spark: SparkSession, path: str, value) -> None:
-    import json
-    write_marker(spark, path, json.dumps(value))
-
-
-def _layout(spark: SparkSession, path: str, key=None, version=None, bucket_key=None, n_buckets=None):
-    layout = _read_json(spark, f"{path}/{LAYOUT_FILE}")
-    if layout is None and key is not None:
-        layout = {"key": key, "version": version, "bucket_key": bucket_key or key,
-                  "n_buckets": n_buckets or DEFAULT_BUCKETS}
-        _write_json(spark, f"{path}/{LAYOUT_FILE}", layout)
-    return layout
-
-
-def _pending_batches(spark: SparkSession, path: str) -> list[int]:
-    deltas = f"{path}/{DELTA_DIR}"
-    if not path_exists(spark, deltas):
-        return []
-    from larder.session import _hadoop_path
-    fs, hpath = _hadoop_path(spark, deltas)
-    done = (_read_json(spark, f"{path}/{COMPACTED_FILE}") or {}).get("upto", -1)
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and path_exists(spark, f"{deltas}/{name}/_SUCCESS"):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(i for i in ids if i > done)
-
-
-def append_delta(spark: SparkSession, path: str, updates: DataFrame, key: list[str], version: list[str],
-                 batch_id: int, n_buckets: int = DEFAULT_BUCKETS,
-                 bucket_key: list[str] | None = None) -> list[int]:
-    """Write one micro-batch's newest versions as a delta; returns touched buckets."""
-    layout = _layout(spark, path, key, version, bucket_key, n_buckets)
-    incoming = with_bucket(newest_versions(updates, key, version), layout["bucket_key"], layout["n_buckets"])
-    target = f"{path}/{DELTA_DIR}/batch={int(batch_id)}"
-    incoming.write.mode("overwrite").parquet(target)
-    return sorted(r[0] for r in spark.read.parquet(target).select(BUCKET_COL).distinct().collect())
-
-
-def has_base(spark: SparkSession, path: str) -> bool:
-    """True when the table has base bucket folders (not only deltas)."""
-    if not path_exists(spark, path):
-        return False
-    from larder.session import _hadoop_path
-    fs, hpath = _hadoop_path(spark, path)
-    return any(st.getPath().getName().startswith(f"{BUCKET_COL}=") for st in fs.listStatus(hpath))
-
-
-def read_keyed_table(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
-    """The table's current rows (base plus pending deltas), without the bucket column."""
-    pending = _pending_batches(spark, path)
-    parts = [spark.read.parquet(path)] if has_base(spark, path) else []
-    parts += [spark.read.parquet(f"{path}/{DELTA_DIR}/batch={b}") for b in pending]
-    if not parts:
-        raise FileNotFoundError(f"no keyed table at {path}")
-    if buckets is not None:
-        parts = [p.where(F.col(BUCKET_COL).isin(buckets)) for p in parts]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    if pending:
-        layout = _layout(spark, path)
-        rows = newest_versions(rows, layout["key"], layout["version"])
-    return rows.drop(BUCKET_COL)
-
-
-def compact(spark: SparkSession, path: str) -> int:
-    """Merge pending deltas into the base buckets; returns the deltas folded in."""
-    pending = _pending_batches(spark, path)
-    if not pending:
-        return 0
-    layout = _layout(spark, path)
-    deltas = None
-    for b in pending:
-        d = spark.read.parquet(f"{path}/{DELTA_DIR}/batch={b}").drop(BUCKET_COL)
-        deltas = d if deltas is None else deltas.unionByName(d)
-    merge_into(spark, path, deltas, layout["key"], layout["version"], layout["n_buckets"], layout["bucket_key"])
-    _write_json(spark, f"{path}/{COMPACTED_FILE}", {"upto": pending[-1]})
-    return len(pending)

@@ -1,31 +1,28 @@
 """Structured Streaming versions of the catalog and monitoring jobs.
 
-Each job reads its table as a file stream and processes micro-batches with
-``foreachBatch`` into a keyed table (see :mod:`larder.sources.store`).
-Large tables take each micro-batch as a merge-on-read delta (written by
-batch id, so a replay after a restart overwrites the same delta) and are
-compacted every few batches; small result tables are merged in place.
-Progress lives in the stream's checkpoint; every merge keeps the newest
-version per key, so replays change nothing, and no row is dropped for
+Each job reads its table as a file stream. Every micro-batch becomes a part of a
+keyed table (see :mod:`larder.sources.store`), named by the stream and the
+batch's number, so a batch that is repeated after a restart replaces itself and
+streams with checkpoints of their own don't meet. No row is dropped for
 arriving late.
 
 * Catalog upsert: newest version of every recipe, whatever the arrival order.
-* Training monitor: batch rows merge into a batch table bucketed by
-  ``(run_id, epoch, split)``; the touched buckets' epoch metrics are then
-  recomputed from it, so repeated and late batches are counted once.
-* Generation monitor: a stateful hourly aggregation per run (no watermark:
-  every row counts however late) whose updated windows are merged by
-  micro-batch id.
+* Training monitor: the latest row of every batch, and from them the metrics of
+  the epochs that a micro-batch touches.
+* Generation monitor: what the hourly counts need of every generation, once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions import text as tx
 from larder.operators import training
+from larder.session import read_small_file, write_marker
 from larder.sources import store
 from larder.sources.tables import BATCH_LOSS_SCHEMA, GENERATION_SCHEMA, RECIPE_SCHEMA
 
@@ -54,75 +51,91 @@ def _source(spark: SparkSession, path: str, schema, max_files_per_trigger: int |
     return reader.parquet(as_stream_path(path))
 
 
-def _start(stream: DataFrame, handler, checkpoint_path: str, once: bool, output_mode: str = "append"):
-    writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint_path))
+def _start(stream: DataFrame, handler, checkpoint_path: str, once: bool):
+    writer = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-# Micro-batches between compactions of a streamed keyed table.
-COMPACT_EVERY = 16
+def _writer(spark: SparkSession, checkpoint_path: str) -> str:
+    """A name for the stream that lasts as long as its checkpoint."""
+    marker = f"{checkpoint_path.rstrip('/')}/_writer"
+    name = read_small_file(spark, marker)
+    if not name:
+        name = uuid.uuid4().hex
+        write_marker(spark, marker, name)
+    return name
 
 
 def start_catalog_upsert(spark: SparkSession, source_path: str, catalog_path: str, checkpoint_path: str,
-                         max_files_per_trigger: int | None = None, once: bool = True,
-                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
     """Stream recipe versions from ``source_path`` into the catalog table."""
+    writer = _writer(spark, checkpoint_path)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        store.append_delta(session, catalog_path, batch, ["recipe_id"], ["updated_at"], batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            store.compact(session, catalog_path)
+        store.merge_into(batch.sparkSession, catalog_path, batch, ["recipe_id"], ["updated_at"], writer, batch_id)
+
     stream = _source(spark, source_path, RECIPE_SCHEMA, max_files_per_trigger)
     return _start(stream, merge, checkpoint_path, once)
 
 
 def start_training_monitor(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
                            max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
-    """Stream the batch log; maintain ``<table>/batches`` and ``<table>/epochs``."""
-    batches_path = f"{table_path}/batches"
-    epochs_path = f"{table_path}/epochs"
+    """Stream the batch log; maintain ``<table>/batches`` and ``<table>/epochs``.
+
+    An epoch's metrics are versioned by the sum of its batches' log times. It
+    grows with every new or newer batch, so metrics from more data always win.
+    """
+    writer = _writer(spark, checkpoint_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        touched = store.append_delta(session, batches_path, batch, training.BATCH_KEY,
-                                     ["logged_at", "loss", "accuracy"], batch_id, bucket_key=training.EPOCH_KEY)
-        if not touched:
-            return
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            store.compact(session, batches_path)
-        current = store.read_keyed_table(session, batches_path, touched)
-        metrics = training.epoch_metrics(current)
-        store.replace_buckets(session, epochs_path,
-                              store.with_bucket(metrics, training.EPOCH_KEY, store.DEFAULT_BUCKETS))
+        store.merge_into(session, f"{table_path}/batches", batch, training.BATCH_KEY, ["logged_at", "loss", "accuracy"],
+                         writer, batch_id)
+        touched = batch.select(*training.EPOCH_KEY).distinct()
+        current = store.read_keyed_table(session, f"{table_path}/batches").join(touched, training.EPOCH_KEY, "left_semi")
+        seen = F.sum(F.unix_micros("logged_at").cast("decimal(38,0)")).alias("_seen")
+        metrics = training.epoch_metrics(current, seen)
+        store.merge_into(session, f"{table_path}/epochs", metrics, training.EPOCH_KEY, ["_seen"], writer, batch_id)
 
     stream = _source(spark, source_path, BATCH_LOSS_SCHEMA, max_files_per_trigger)
     return _start(stream, merge, checkpoint_path, once)
 
 
-def hourly_generation_counts(generations: DataFrame) -> DataFrame:
+def read_epoch_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The epoch metrics that a training monitor keeps."""
+    return store.read_keyed_table(spark, f"{table_path}/epochs").drop("_seen")
+
+
+def generation_flags(generations: DataFrame) -> DataFrame:
+    """What the hourly counts need of each generation."""
+    return generations.select("generation_id", "run_id", "created_at", F.col("error").isNotNull().alias("failed"),
+                              (F.col("text").isNull() | tx.lacks_marker("text")).alias("format_error"))
+
+
+def hourly_generation_counts(flags: DataFrame) -> DataFrame:
     """Per run and UTC hour of ``created_at``: rows, failures and format errors."""
-    return generations.groupBy("run_id", F.window("created_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("error").isNotNull()).alias("n_failed"),
-        F.count_if(F.col("text").isNull() | tx.lacks_marker("text")).alias("n_format_errors"),
+    return flags.groupBy("run_id", F.window("created_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("n_failed"),
+        F.count_if("format_error").alias("n_format_errors"),
     ).select("run_id", F.col("w.start").alias("window_start"), "n", "n_failed", "n_format_errors")
 
 
 def start_generation_monitor(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
                              max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
-    """Stream generations; keep hourly counts per run at ``table_path``."""
+    """Stream generations; keep one small row of each at ``table_path``, from which the hourly counts follow."""
+    writer = _writer(spark, checkpoint_path)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versioned = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        store.merge_into(batch.sparkSession, table_path, versioned, ["run_id", "window_start"], ["_batch"])
+        store.merge_into(batch.sparkSession, table_path, batch, ["generation_id"], ["created_at"], writer, batch_id)
 
-    counts = hourly_generation_counts(_source(spark, source_path, GENERATION_SCHEMA, max_files_per_trigger))
-    return _start(counts, merge, checkpoint_path, once, output_mode="update")
+    flags = generation_flags(_source(spark, source_path, GENERATION_SCHEMA, max_files_per_trigger))
+    return _start(flags, merge, checkpoint_path, once)
 
 
 def read_monitor_table(spark: SparkSession, path: str) -> DataFrame:
-    return store.read_keyed_table(spark, path).drop("_batch")
+    """Hourly counts over all generations that a monitor has seen."""
+    return hourly_generation_counts(store.read_keyed_table(spark, path))
 
 
 def _run_to_end(query: StreamingQuery) -> None:
@@ -148,7 +161,7 @@ def streaming_training_monitor_query(spark: SparkSession, tables_dir: str) -> Da
     root = scratch_path(spark, "training-stream")
     _run_to_end(start_training_monitor(spark, table_path(tables_dir, "batch_losses"), f"{root}/table",
                                        f"{root}/checkpoint"))
-    return store.read_keyed_table(spark, f"{root}/table/epochs")
+    return read_epoch_table(spark, f"{root}/table")
 
 
 def streaming_generation_monitor_query(spark: SparkSession, tables_dir: str) -> DataFrame:

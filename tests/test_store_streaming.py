@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import catalog as cat
@@ -37,11 +38,11 @@ def test_merge_is_idempotent(spark, tmp_path, sf001):
     recipes = load(spark, sf001, "recipes")
     cutoff = F.lit(dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc))
     path = str(tmp_path / "catalog")
-    store.write_keyed_table(recipes.where(F.col("updated_at") < cutoff), path, ["recipe_id"], ["updated_at"], 8)
+    store.write_keyed_table(recipes.where(F.col("updated_at") < cutoff), path, ["recipe_id"], ["updated_at"])
     batch = recipes.where(F.col("updated_at") >= cutoff)
-    store.merge_into(spark, path, batch, ["recipe_id"], ["updated_at"], 8)
+    store.merge_into(spark, path, batch, ["recipe_id"], ["updated_at"])
     once = store.read_keyed_table(spark, path).collect()
-    store.merge_into(spark, path, batch, ["recipe_id"], ["updated_at"], 8)
+    store.merge_into(spark, path, batch, ["recipe_id"], ["updated_at"])
     twice = store.read_keyed_table(spark, path)
     expected = cat.current_catalog(recipes)
     assert _same(twice, expected) and len(once) == expected.count()
@@ -94,7 +95,7 @@ def test_streaming_training_monitor(spark, tmp_path, sf001):
     _split_into_files(spark, log, source, 3)
     table, ckpt = str(tmp_path / "metrics"), str(tmp_path / "ckpt")
     jobs.start_training_monitor(spark, f"{source}/*", table, ckpt, max_files_per_trigger=1).awaitTermination()
-    got = store.read_keyed_table(spark, f"{table}/epochs")
+    got = jobs.read_epoch_table(spark, table)
     assert _same(got, training.training_log_rollup(log))
 
 
@@ -105,23 +106,57 @@ def test_generation_monitor_counts(spark, tmp_path, sf001):
     table, ckpt = str(tmp_path / "monitor"), str(tmp_path / "ckpt")
     jobs.start_generation_monitor(spark, f"{source}/*", table, ckpt, max_files_per_trigger=1).awaitTermination()
     got = jobs.read_monitor_table(spark, table)
-    assert _same(got, jobs.hourly_generation_counts(gens))
+    assert _same(got, jobs.hourly_generation_counts(jobs.generation_flags(gens)))
     per_run = {r.run_id: r.n for r in got.groupBy("run_id").agg(F.sum("n").alias("n")).collect()}
     assert per_run == {r.run_id: r["count"] for r in gens.groupBy("run_id").count().collect()}
 
 
-def test_deltas_and_compaction(spark, tmp_path, sf001):
+def test_merges_and_compaction(spark, tmp_path, sf001):
     recipes = load(spark, sf001, "recipes")
-    path = str(tmp_path / "deltas")
+    path, keys = str(tmp_path / "parts"), (["recipe_id"], ["updated_at"])
     parts = recipes.randomSplit([0.3, 0.3, 0.4], seed=1)
     for i, part in enumerate(parts):
-        store.append_delta(spark, path, part, ["recipe_id"], ["updated_at"], i, n_buckets=8)
-    store.append_delta(spark, path, parts[1], ["recipe_id"], ["updated_at"], 1, n_buckets=8)
+        store.merge_into(spark, path, part, *keys, "stream", i)
+    store.merge_into(spark, path, parts[1], *keys, "stream", 1)
     expected = cat.current_catalog(recipes)
     assert _same(store.read_keyed_table(spark, path), expected)
     assert store.compact(spark, path) == 3
     assert _same(store.read_keyed_table(spark, path), expected)
-    store.append_delta(spark, path, parts[0], ["recipe_id"], ["updated_at"], 3, n_buckets=8)
+    store.merge_into(spark, path, parts[0], *keys, "other", 0)
     assert _same(store.read_keyed_table(spark, path), expected)
     assert store.compact(spark, path) == 1 and store.compact(spark, path) == 0
     assert _same(store.read_keyed_table(spark, path), expected)
+
+
+def _stop_at(monkeypatch, name):
+    def stop(*args, **kwargs):
+        raise InterruptedError(name)
+    monkeypatch.setattr(store, name, stop)
+
+
+@pytest.mark.parametrize("step", ["newest_versions", "_set_base", "rename_path", "compact"])
+def test_a_merge_stopped_at_any_step_loses_nothing(spark, tmp_path, monkeypatch, step):
+    path, keys = str(tmp_path / "table"), (["id"], ["v"])
+    rows = [spark.range(10 * i, 10 * i + 15).select("id", F.lit(i).alias("v")) for i in range(4)]
+    store.write_keyed_table(rows[0], path, *keys)
+    monkeypatch.setattr(store, "MAX_PARTS", 1)
+    store.merge_into(spark, path, rows[1], *keys)
+    before = store.read_keyed_table(spark, path).count()
+    with monkeypatch.context() as stopped:
+        _stop_at(stopped, step)
+        with pytest.raises(InterruptedError):
+            store.merge_into(spark, path, rows[2], *keys, "again", 0)
+    assert store.read_keyed_table(spark, path).count() >= before == 25
+    store.merge_into(spark, path, rows[2], *keys, "again", 0)
+    store.merge_into(spark, path, rows[3], *keys)
+    found = {r.id: r.v for r in store.read_keyed_table(spark, path).collect()}
+    assert found == {i: min(i // 10, 3) for i in range(45)}
+
+
+def test_streams_with_their_own_checkpoints_share_a_table(spark, tmp_path, sf001):
+    recipes = load(spark, sf001, "recipes")
+    table = str(tmp_path / "catalog")
+    for i, half in enumerate(recipes.randomSplit([0.5, 0.5], seed=2)):
+        half.write.parquet(f"{tmp_path}/source{i}")
+        jobs.start_catalog_upsert(spark, f"{tmp_path}/source{i}", table, f"{tmp_path}/ckpt{i}").awaitTermination()
+    assert _same(store.read_keyed_table(spark, table), cat.current_catalog(recipes))
