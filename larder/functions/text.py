@@ -166,6 +166,8 @@ _LIT = f"(?:{_SQ}|{_DQ})"
 _SP = r"[ \t\f\r\n]*"
 LIST_LITERAL = rf"^\[{_SP}(?:{_LIT}(?:{_SP},{_SP}{_LIT})*+{_SP},?{_SP})?\]$"
 _EVEN_BACKSLASHES = r"(?<!\\)((?:\\\\)*)"
+# Octal, long Unicode and named escapes; a list that has one stays text.
+_UNSUPPORTED = r"\\(?:[1-7]|0[0-7]|[NU])"
 
 
 def decode_list_literal(ingredients) -> Column:
@@ -176,7 +178,7 @@ def decode_list_literal(ingredients) -> Column:
     ``items = null, decoded = false``.
     """
     raw = strip_ws(col_of(ingredients))
-    valid = F.coalesce(raw.rlike(LIST_LITERAL), F.lit(False))
+    valid = F.coalesce(raw.rlike(LIST_LITERAL) & ~raw.rlike(_EVEN_BACKSLASHES + _UNSUPPORTED), F.lit(False))
     js = F.regexp_replace(raw, rf",{_SP}\]$", "]")
     js = F.regexp_replace(js, _EVEN_BACKSLASHES + r"\\\n", "$1")
     js = F.regexp_replace(js, _EVEN_BACKSLASHES + r"\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
@@ -209,11 +211,14 @@ def cook_minutes(instructions) -> Column:
     text = F.lower(F.coalesce(col_of(instructions), F.lit("")))
     amounts = F.regexp_extract_all(text, F.lit(_TIME_PATTERN), 1)
     units = F.regexp_extract_all(text, F.lit(_TIME_PATTERN), 2)
-    minutes = F.zip_with(
-        amounts, units,
-        lambda n, u: F.coalesce(n.try_cast("long"), F.lit(0))
-        * F.when(u == "hour", F.lit(60)).otherwise(F.lit(1)))
-    return F.aggregate(minutes, F.lit(0).cast("long"), lambda acc, x: acc + x)
+    most = F.lit((1 << 63) - 1)  # what is too large for a long counts as the largest long
+
+    def minutes(amount, unit):
+        amount = F.coalesce(amount.try_cast("long"), most)
+        return F.when(unit == "hour", F.coalesce(F.try_multiply(amount, F.lit(60)), most)).otherwise(amount)
+
+    return F.aggregate(F.zip_with(amounts, units, minutes), F.lit(0).cast("long"),
+                       lambda acc, x: F.coalesce(F.try_add(acc, x), most))
 
 
 def base_minutes(difficulty) -> Column:

@@ -271,15 +271,17 @@ def augment_params(pixels: DataFrame, epochs: int = 10, seed: str = "augment",
                        * seeded_uniform(seed + ":ratio", "image_id", "epoch", a))
         w = F.round(F.sqrt(area * aspect)).cast("int")
         h = F.round(F.sqrt(area / aspect)).cast("int")
-        ok = (w > 0) & (h > 0) & (w <= F.col("W")) & (h <= F.col("H"))
+        share = w * h / (F.col("H") * F.col("W"))  # rounding may take a box out of its bounds
+        ok = ((w > 0) & (h > 0) & (w <= F.col("W")) & (h <= F.col("H"))
+              & (w / h).between(*ratio) & share.between(*scale))
         return F.struct(ok.alias("ok"), h.alias("h"), w.alias("w"), a.alias("a"))
 
     tries = F.transform(F.sequence(F.lit(0), F.lit(CROP_ATTEMPTS - 1)), draw)
     first = F.try_element_at(F.filter(tries, lambda t: t["ok"]), F.lit(1))
     in_ratio = F.col("W").cast("double") / F.col("H").cast("double")
     fb_w = F.when(in_ratio < ratio[0], F.col("W")).when(
-        in_ratio > ratio[1], F.round(F.col("H") * F.lit(ratio[1])).cast("int")).otherwise(F.col("W"))
-    fb_h = F.when(in_ratio < ratio[0], F.round(F.col("W") / F.lit(ratio[0])).cast("int")).when(
+        in_ratio > ratio[1], F.floor(F.col("H") * F.lit(ratio[1])).cast("int")).otherwise(F.col("W"))
+    fb_h = F.when(in_ratio < ratio[0], F.floor(F.col("W") / F.lit(ratio[0])).cast("int")).when(
         in_ratio > ratio[1], F.col("H")).otherwise(F.col("H"))
     fb_h = F.least(fb_h, F.col("H"))
     fb_w = F.least(fb_w, F.col("W"))

@@ -78,17 +78,20 @@ def rouge_l_score(gen: str, ref: str) -> float:
 
 
 def _align(gen_left: list, ref_left: list, key) -> list:
-    """Walk gen from last to first, matching the last unmatched equal ref token."""
-    matches = []
-    for i in range(len(gen_left) - 1, -1, -1):
-        gi, gt = gen_left[i]
-        for j in range(len(ref_left) - 1, -1, -1):
-            rj, rt = ref_left[j]
-            if key(gt) == key(rt):
-                matches.append((gi, rj))
-                gen_left.pop(i)
-                ref_left.pop(j)
-                break
+    """From the last generated token on, match the last unmatched reference token that is equal."""
+    places: dict = {}
+    for at, (_, token) in enumerate(ref_left):
+        places.setdefault(key(token), []).append(at)
+    matches, unmatched, taken = [], [], set()
+    for position, token in reversed(gen_left):
+        equal = places.get(key(token))
+        if equal:
+            taken.add(equal[-1])
+            matches.append((position, ref_left[equal.pop()][0]))
+        else:
+            unmatched.append((position, token))
+    gen_left[:] = reversed(unmatched)
+    ref_left[:] = [token for at, token in enumerate(ref_left) if at not in taken]
     return matches
 
 
@@ -148,7 +151,7 @@ def graded_pairs(generations: DataFrame, catalog: DataFrame) -> DataFrame:
 def pair_scores(pairs: DataFrame) -> DataFrame:
     ship_package(pairs.sparkSession)
     return spread_for_python(pairs).select(
-        "generation_id", "run_id",
+        "generation_id", "run_id", "recipe_id",
         bleu4_udf("graded", "truth").alias("bleu4"),
         rouge_l_udf("graded", "truth").alias("rouge_l"),
         meteor_udf("graded", "truth").alias("meteor"),
@@ -165,6 +168,19 @@ def score_summary(scores: DataFrame) -> DataFrame:
         (100.0 * F.avg("e")).alias("error_rate"))
 
 
+def compare_runs(scores: DataFrame) -> DataFrame:
+    """Mean scores of every two runs over the recipes that both were graded on.
+
+    A recipe counts once for a run, with the mean of its generations.
+    """
+    names = ("bleu4", "rouge_l", "meteor")
+    per_recipe = scores.groupBy("run_id", "recipe_id").agg(*[F.avg(m).alias(m) for m in names])
+    a, b = (per_recipe.select("recipe_id", F.col("run_id").alias(f"run_{x}"), *[F.col(m).alias(f"{m}_{x}") for m in names])
+            for x in "ab")
+    return a.join(b, "recipe_id").where("run_a < run_b").groupBy("run_a", "run_b").agg(
+        F.count("*").alias("n_recipes"), *[F.avg(f"{m}_{x}").alias(f"{m}_{x}") for m in names for x in "ab"])
+
+
 def title_presence_f1(pairs: DataFrame) -> DataFrame:
     t = tx.strip_ws("graded").startswith("TITLE:").cast("long")
     return pairs.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.sum(t).alias("n_title")).select(

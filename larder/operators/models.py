@@ -27,7 +27,6 @@ IGNORED_LABEL = -100
 # Largest vocabulary broadcast to every task (larger ones are shuffle-joined).
 MAX_BROADCAST_VOCABULARY = 500_000
 # Largest vocabulary built into a word-level tokenizer file.
-MAX_TOKENIZER_VOCABULARY = 5_000_000
 
 
 def encode_labels(catalog: DataFrame) -> DataFrame:
@@ -150,25 +149,16 @@ def load_classifier(spark, model_path: str):
 
 def centroid_probabilities(df: DataFrame, model: DataFrame) -> DataFrame:
     """Softmax probabilities per class ``0 .. max label`` for ``embedding`` rows."""
-    classes = model.agg(F.array_sort(F.collect_list(F.struct("label", "mean", "bias", "scale")))
-                        .alias("m"), F.max("label").alias("k")).select(
-        F.struct("m", "k").alias("c")).scalar()
-    x = F.col("embedding")
-    withm = df.withColumn("_m", classes)
-    logits = F.transform(F.col("_m.m"), lambda c: F.struct(
-        c["label"].alias("label"),
-        ((F.aggregate(F.zip_with(c["mean"], x, lambda a, b: a * b.cast("double")), F.lit(0.0),
-                      lambda acc, v: acc + v) + c["bias"]) / c["scale"]).alias("z")))
-    withz = withm.withColumn("_z", logits)
-    top = F.array_max(F.transform("_z", lambda e: e["z"]))
-    withz = withz.withColumn("_top", top)
-    ex = F.transform("_z", lambda e: F.struct(e["label"].alias("label"), F.exp(e["z"] - F.col("_top")).alias("p")))
-    withp = withz.withColumn("_e", ex).withColumn(
-        "_s", F.aggregate(F.col("_e"), F.lit(0.0), lambda a, e: a + e["p"]))
-    dense = F.transform(F.sequence(F.lit(0), F.col("_m.k")), lambda i: F.coalesce(
-        F.try_element_at(F.filter(F.col("_e"), lambda e: e["label"] == i), F.lit(1))["p"] / F.col("_s"),
-        F.lit(0.0)))
-    return withp.withColumn("probabilities", dense).drop("_m", "_z", "_top", "_e", "_s")
+    classes = model.agg(F.collect_list(F.struct("label", "mean", "bias", "scale")).alias("m"), F.max("label").alias("k"))
+    # one entry for each class number, null where the model has no such class
+    dense = classes.select(F.transform(F.sequence(F.lit(0), F.col("k")), lambda i: F.try_element_at(
+        F.filter("m", lambda c: c["label"] == i), F.lit(1)))).scalar()
+    logits = F.transform("_m", lambda c: (F.aggregate(F.zip_with(
+        c["mean"], "embedding", lambda a, b: a * b.cast("double")), F.lit(0.0), lambda acc, v: acc + v) + c["bias"]) / c["scale"])
+    scored = df.withColumn("_m", dense).withColumn("_z", logits).withColumn("_top", F.array_max("_z"))
+    scored = scored.withColumn("_e", F.transform("_z", lambda z: F.coalesce(F.exp(z - F.col("_top")), F.lit(0.0))))
+    scored = scored.withColumn("_s", F.aggregate("_e", F.lit(0.0), lambda acc, e: acc + e))
+    return scored.withColumn("probabilities", F.transform("_e", lambda e: e / F.col("_s"))).drop("_m", "_z", "_top", "_e", "_s")
 
 
 def classify_images(features: DataFrame, model, deduplicate: bool = True) -> DataFrame:
@@ -241,24 +231,6 @@ def lookup_recipes(predictions: DataFrame, labels: DataFrame, catalog: DataFrame
         "Instructions", F.when(F.col("recipe_id").isNull(), F.lit(NOT_FOUND)).otherwise(F.col("Instructions")))
 
 
-def build_word_tokenizer(vocabulary: DataFrame, path: str, unknown: str = "<unk>") -> str:
-    """Save a ``tokenizers`` word-level tokenizer for the vocabulary table at ``path``.
-
-    The vocabulary is a bounded lookup table (size-checked) gathered once on
-    the driver to build the file; splitting is on white space.
-    """
-    from tokenizers import Tokenizer
-    from tokenizers.models import WordLevel
-    from tokenizers.pre_tokenizers import WhitespaceSplit
-    if vocabulary.limit(MAX_TOKENIZER_VOCABULARY + 1).count() > MAX_TOKENIZER_VOCABULARY:
-        raise ValueError("vocabulary too large for a word-level tokenizer file")
-    vocab = {r.token: int(r.token_id) for r in vocabulary.select("token", "token_id").collect()}
-    tokenizer = Tokenizer(WordLevel(vocab, unk_token=unknown))
-    tokenizer.pre_tokenizer = WhitespaceSplit()
-    tokenizer.save(path)
-    return path
-
-
 def tokenize_with_file(df: DataFrame, key: str, text, tokenizer_file: str, max_len: int = 512,
                        pad_id: int = PAD_TOKEN_ID, mask_padding: bool = True) -> DataFrame:
     """Fixed-length encodings from a supplied ``tokenizers`` JSON file.

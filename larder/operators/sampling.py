@@ -160,5 +160,5 @@ def pick_by_name(eligible: DataFrame, n: int = 10, patterns: list[str] = PICK_KE
                          "pattern", *cols).unionByName(
         extra.select(F.lit(1).alias("_part"), "_order", F.lit(None).cast("string").alias("pattern"), *cols))
     w = Window.orderBy("_part", "_order")
-    return rows.select(F.row_number().over(w).cast("int").alias("rank"), "pattern", *cols).where(
+    return rows.select(F.row_number().over(w).cast("int").alias("rank"), "pattern", "recipe_id", "image_path").where(
         F.col("rank") <= n)

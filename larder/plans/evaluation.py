@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions import text as tx
 from larder.operators import generations as gen
 from larder.operators import metrics
 from larder.operators import models
@@ -64,6 +65,10 @@ def score_generation_run_query(spark: SparkSession, tables_dir: str) -> DataFram
     return metrics.score_summary(metrics.pair_scores(_pairs(spark, tables_dir)))
 
 
+def compare_runs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.compare_runs(metrics.pair_scores(_pairs(spark, tables_dir)))
+
+
 def write_score_report(spark: SparkSession, generations_path: str, catalog_path: str, out_path: str) -> None:
     """Job: grade every run and write one report line per run."""
     from larder.sources.store import read_keyed_table
@@ -83,28 +88,30 @@ def format_error_rate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.format_error_rate(_generations(spark, tables_dir))
 
 
-def unigram_logprobs(token_ids: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add-one smoothed unigram log-probabilities fitted on ``token_ids``.
+def unigram_logprobs(catalog: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add-one smoothed unigram log-probabilities fitted on the whole recipe texts.
 
     A simple caption language model: every vocabulary token gets
-    ``ln((count + 1) / (total + V))``.
+    ``ln((count + 1) / (total + V))``; unknown words count for the unknown token.
     """
-    counts = token_ids.select(F.explode("ids").alias("token_id")).groupBy("token_id").count()
+    text = tx.compose_text("Title", "Ingredients", "Instructions", "\n")
+    words = catalog.select(F.explode(F.split(text, tx.WS + "+", -1)).alias("token")).where("token != ''")
+    counts = (words.groupBy("token").count().join(vocabulary.select("token", "token_id"), "token", "left")
+              .groupBy(F.coalesce("token_id", F.lit(models.UNKNOWN_TOKEN_ID)).alias("token_id")).agg(F.sum("count").alias("count")))
     vocab = vocabulary.select("token_id").join(counts, "token_id", "left").fillna(0, ["count"])
     denominator = vocab.agg(F.sum("count") + F.count(F.lit(1))).scalar()
     return vocab.select("token_id", F.log((F.col("count") + 1) / denominator).alias("logprob"))
 
 
 def perplexity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run: mean perplexity of the ground-truth recipes under a unigram
-    model fitted on the catalog's encoded texts (first 400 tokens)."""
+    """Per run: mean perplexity of the first 400 tokens of the ground-truth
+    recipes, under a unigram model of the catalog's whole texts."""
     catalog = read_catalog(spark, tables_dir, TEXT_COLUMNS)
     vocabulary = load(spark, tables_dir, "vocabulary")
     encoded = models.tokenize_texts(catalog, vocabulary, max_len=400).select(
         "recipe_id", F.slice("input_ids", 1, F.aggregate("attention_mask", F.lit(0), lambda a, x: a + x))
         .alias("ids"))
-    logprobs = unigram_logprobs(encoded, vocabulary)
-    return metrics.perplexity(_pairs(spark, tables_dir), encoded, logprobs, max_tokens=400)
+    return metrics.perplexity(_pairs(spark, tables_dir), encoded, unigram_logprobs(catalog, vocabulary), max_tokens=400)
 
 
 # Expected-result SQL (DuckDB) for the marker and line checks.

@@ -32,6 +32,29 @@ def write_meal_plan_report(spark: SparkSession, tables_dir: str, out_path: str)
     write_text_report(lines, out_path, ["request_id", "macro"])
 
 
+def plan_lines(rows: DataFrame) -> DataFrame:
+    """The planner's printed comparison: eleven text lines for each request.
+
+    ``rows`` is a meal-plan report. A line gives a total beside its target, or
+    the difference and by how many percent the plan is over or under.
+    """
+    plans = rows.groupBy("request_id").agg(F.first("recipe_ids").alias("recipe_ids"), F.map_from_entries(F.collect_list(
+        F.struct("macro", F.struct("total", "target", "diff", "pct", "direction")))).alias("m"))
+    totals, differences = [], []
+    for macro in nutrition.MACROS:
+        value, unit = F.col("m")[macro], "kcal" if macro == "calories" else "g"
+        label = f"  {macro.capitalize() + ':':<10}"
+        totals.append(F.format_string(f"{label}%d / %d {unit}", value["total"], F.coalesce(value["target"], F.lit(0))))
+        differences.append(F.format_string(f"{label}%d {unit} (%d%% %s)", value["diff"], value["pct"], value["direction"]))
+    lines = F.array(F.lit("📊 Totals vs Targets:"), *totals, F.lit(""), F.lit("🔍 Differences:"), *differences)
+    return plans.select("request_id", F.posexplode(lines).alias("line_no", "line"), "recipe_ids").withColumn(
+        "line_no", F.col("line_no") + 1)
+
+
+def plan_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan_lines(meal_plan_report_query(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB): consecutive plans of four nutrition rows against every request.
 
 

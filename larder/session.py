@@ -171,12 +171,13 @@ def ship_package(spark: SparkSession) -> None:
 def spread_for_python(df):
     """Repartition an input with fewer partitions than the cluster has cores.
 
+    The number of files tells that without planning or running anything.
     Python-heavy operators (tensors, archives, text metrics, model calls)
     cost far more per row than reading does; a small input stored as one file
     would otherwise run in a single task. Large inputs are left as they are.
     """
     sc = df.sparkSession.sparkContext
     target = sc.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if len(df.inputFiles()) < target:
         return df.repartition(target)
     return df

@@ -1,3 +1,5 @@
+import pytest
+
 from larder.operators import generations as gen
 
 
@@ -31,6 +33,31 @@ def test_structure_golden(spark):
                    "TITLE: Unknown\nINGREDIENTS: x, more, stuff\nINSTRUCTIONS: Go."]
 
 
+@pytest.mark.parametrize("path, text, expected", [
+    # Made-up outputs, with the result that the rules give by hand.
+    ("/p/Stew.jpg", "TITLE:  Stew \nINGREDIENTS: salt", "TITLE: Stew\nINGREDIENTS: salt\nINSTRUCTIONS: None"),
+    ("/p/Pork.jpg", "TITLE: Mine\nINSTRUCTIONS: Fry.", "TITLE: Pulled Pork\nINGREDIENTS: None\nINSTRUCTIONS: Fry."),
+    ("/pork/soup.jpg", "TITLE: Soup", "TITLE: Soup\nINGREDIENTS: None\nINSTRUCTIONS: None"),
+    ("turkey-pork.jpg", "", "TITLE: Roast Turkey\nINGREDIENTS: None\nINSTRUCTIONS: None"),
+    ("x", "title: low\nlost line\nINGREDIENTS:\n'a b', 'c'\nsalt\n'c'", "TITLE: Unknown\nINGREDIENTS: a b, c, salt\nINSTRUCTIONS: None"),
+    ("x", "INSTRUCTIONS: Cut.\n  Boil. \nTITLE: Late\nServe.", "TITLE: Late\nINGREDIENTS: None\nINSTRUCTIONS: Cut. Boil. Serve."),
+    ("x", "INGREDIENTS: '', 'oil'\nINSTRUCTIONS:\nINGREDIENTS: egg", "TITLE: Unknown\nINGREDIENTS: oil, egg\nINSTRUCTIONS: "),
+])
+def test_structure_by_hand(spark, path, text, expected):
+    found = gen.structure_recipes(generations(spark, [(path, text, None)]), templates(spark)).first().text
+    assert found == expected
+
+
+@pytest.mark.parametrize("path, text, expected", [
+    # Made-up outputs: null text, white space alone, near repeats, filler in another case and beside a kept name.
+    (None, None, []), ("x", " \t\n\n", []), ("x", "b\na\nb\na \nA", ["b", "a", "a ", "A"]),
+    ("x", "Use BAKING SHEET\nok", ["ok"]), ("/p/SHRIMP 1.png", "baking sheet\nok", ["baking sheet", "ok"]),
+    ("/shrimp/x.png", "baking sheet", []), ("x", "baking  sheet", ["baking  sheet"]),
+])
+def test_dedupe_lines_by_hand(spark, path, text, expected):
+    assert gen.dedupe_generation_lines(generations(spark, [(path, text, None)])).first().lines == expected
+
+
 def test_dedupe_lines(spark):
     df = generations(spark, [("/x/turkey.jpg", "a\n\n a\na\nOn a Baking Sheet\n  \n", None),
                              ("/x/beef.jpg", "a\nOn a Baking Sheet", None)])

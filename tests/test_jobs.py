@@ -13,7 +13,7 @@ from larder.sources.tables import load
 
 def test_ingest_writes_catalog_and_reports(spark, tmp_path, sf001):
     out = str(tmp_path / "catalog")
-    stats = pc.run_ingest(spark, f"{sf001}/recipes.parquet", out, n_buckets=8)
+    stats = pc.run_ingest(spark, f"{sf001}/recipes.parquet", out)
     raw = load(spark, sf001, "recipes")
     table = store.read_keyed_table(spark, out)
     assert stats["input_rows"] == raw.count()
@@ -30,7 +30,7 @@ def test_ingest_fails_before_writing(spark, tmp_path, sf001):
     assert not os.path.exists(out)
     renamed = str(tmp_path / "renamed")
     load(spark, sf001, "recipes").withColumnRenamed("Image_Name", " photo image ").write.parquet(renamed)
-    pc.run_ingest(spark, renamed, str(tmp_path / "ok"), n_buckets=4)
+    pc.run_ingest(spark, renamed, str(tmp_path / "ok"))
     assert "Image_Name" in store.read_keyed_table(spark, str(tmp_path / "ok")).columns
 
 
@@ -55,7 +55,7 @@ def test_postprocess_job(spark, tmp_path, sf0001):
 
 def test_prepared_sets(spark, tmp_path, sf001):
     catalog_path = str(tmp_path / "catalog")
-    pc.run_ingest(spark, f"{sf001}/recipes.parquet", catalog_path, n_buckets=8)
+    pc.run_ingest(spark, f"{sf001}/recipes.parquet", catalog_path)
     files = f"{sf001}/image_files.parquet"
     caption = str(tmp_path / "caption")
     pts.write_caption_training_set(spark, catalog_path, files, caption)
@@ -85,7 +85,7 @@ def test_csv_export_ingest_checks_headers(spark, tmp_path, sf0001):
     good = str(tmp_path / "good_csv")
     write_csv(recipes.withColumnRenamed("Title", " Title ").withColumnRenamed("Image_Name", "IMAGE file"), good)
     out = str(tmp_path / "from_csv")
-    pc.run_ingest(spark, good, out, fmt="csv", n_buckets=4)
+    pc.run_ingest(spark, good, out, fmt="csv")
     table = store.read_keyed_table(spark, out)
     expected = pc.cat.current_catalog(recipes)
     cols = expected.columns

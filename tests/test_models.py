@@ -3,6 +3,10 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
+
 from larder.operators import models
 from larder.plans import classifier as pcl
 from larder.plans import catalog as pc
@@ -90,7 +94,10 @@ def test_cards(spark, sf0001):
 def test_tokenizer_file_matches_word_encoding(spark, sf001, tmp_path):
     catalog = pc.read_catalog(spark, sf001, ["Title", "Ingredients", "Instructions"])
     vocab = load(spark, sf001, "vocabulary")
-    path = models.build_word_tokenizer(vocab, str(tmp_path / "words.json"))
+    tokenizer = Tokenizer(WordLevel({r.token: r.token_id for r in vocab.collect()}, unk_token="<unk>"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    path = str(tmp_path / "words.json")
+    tokenizer.save(path)
     text = pc.tx.compose_text("Title", "Ingredients", "Instructions", "\n")
     by_file = {r.recipe_id: r for r in models.tokenize_with_file(catalog, "recipe_id", text, path).collect()}
     by_join = {r.recipe_id: r for r in models.tokenize_texts(catalog, vocab).collect()}
