@@ -148,13 +148,14 @@ class GatedNetwork:
     def __init__(self, lexicon: Lexicon):
         draw = np.random.default_rng(5)
         words, classes = CLASS_WORDS * WORD_CLASSES, WORD_CLASSES + ENDINGS
+        in_class = lexicon.word_counts.reshape(WORD_CLASSES, CLASS_WORDS) + SMOOTHING
         by_class = np.concatenate([lexicon.word_counts.reshape(WORD_CLASSES, -1).sum(axis=1), lexicon.ending_words])
         self.weights = {
             "inputs": draw.normal(0, 0.3, (words + ENDINGS + 1, 3 * HIDDEN)),
             "state": draw.normal(0, HIDDEN ** -0.5, (HIDDEN, 3 * HIDDEN)),
-            "class": draw.normal(0, 0.1, (HIDDEN, classes)), "class_bias": np.log(by_class + 1),
+            "class": draw.normal(0, 0.1, (HIDDEN, classes)), "class_bias": np.log((by_class + 1) / (by_class + 1).sum()),
             "word": draw.normal(0, 0.1, (WORD_CLASSES, HIDDEN, CLASS_WORDS)),
-            "word_bias": np.log(lexicon.word_counts + SMOOTHING).reshape(WORD_CLASSES, CLASS_WORDS),
+            "word_bias": np.log(in_class / in_class.sum(axis=1, keepdims=True)),
         }
         self.weights = {k: w.astype(np.float32) for k, w in self.weights.items()}
 
@@ -214,7 +215,8 @@ class GatedNetwork:
 
     @staticmethod
     def _softmax(scores: np.ndarray, target: np.ndarray, row: np.ndarray, slopes: bool):
-        scores -= scores.max(axis=1, keepdims=True)
+        if len(scores) and scores.max() > 60:  # else nothing can overflow: biases are log-probabilities
+            scores -= scores.max(axis=1, keepdims=True)
         own = scores[row, target]
         np.exp(scores, out=scores)
         total = scores.sum(axis=1)
