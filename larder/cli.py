@@ -42,6 +42,8 @@ def _jobs(continuous: bool = False):
         "cooking-times": (catalog.write_cooking_time_report, "tables_dir out_path"),
         "pantry": (matching.write_pantry_suggestions_report, "tables_dir out_path"),
         "similar": (matching.write_similar_recipes_report, "tables_dir out_path"),
+        "pantry-reports": (matching.write_pantry_reports, "tables_dir out_path"),
+        "similarity-reports": (matching.write_similarity_reports, "tables_dir out_path"),
         "meal-plans": (meals.write_meal_plan_report, "tables_dir out_path"),
         "caption-set": (training_sets.write_caption_training_set, "catalog_path photo_store_path out_path"),
         "classifier-set": (training_sets.write_classifier_set, "export_path photo_store_path out_path"),

@@ -5,9 +5,10 @@ Plans are written so the catalog side is never shuffled whole:
 * Frequencies de-duplicate items inside each recipe's array (no shuffle), then
   aggregate per item with map-side partial aggregation, so a hot item such as
   "salt" costs one partial row per task.
-* Pantry matching and similarity use an inverted index: the exploded catalog
-  is equi-joined to the (small, size-checked, broadcast) request items, so only
-  recipes sharing an item with a request are ever paired with it.
+* Pantry matching reduces the catalog to the sets of accepted items that its
+  recipes hold before requests meet it.
+* Similarity joins the exploded catalog to the (small, size-checked, broadcast)
+  request items, and scores each pair where the recipe is read.
 * Top-k per request is a ranked window with a ``rank <= k`` filter, which Spark
   plans as a partial ``WindowGroupLimit`` before the exchange.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import text as tx
+from larder.session import checkpointed
 
 # Largest request table broadcast to every task; larger ones are shuffled.
 BROADCAST_MAX_ROWS = 100_000
@@ -33,13 +35,6 @@ def parsed_ingredients(catalog: DataFrame) -> DataFrame:
     return catalog.select("recipe_id", tx.parse_ingredients("Ingredients").alias("ingredients"))
 
 
-def distinct_items(catalog: DataFrame) -> DataFrame:
-    """``(recipe_id, item)``: each recipe's distinct parsed items."""
-    return catalog.select(
-        "recipe_id",
-        F.explode(F.array_distinct(tx.parse_ingredients("Ingredients"))).alias("item"))
-
-
 def ingredient_frequencies(parsed: DataFrame) -> DataFrame:
     """Per item: occurrences, recipes holding it and where it was first seen."""
     per_recipe = parsed.select(
@@ -103,26 +98,31 @@ def validate_pantries(requests: DataFrame, top: DataFrame, size: int = 4) -> Dat
 def match_pantries(validated: DataFrame, catalog: DataFrame) -> DataFrame:
     """Best recipe per accepted request: most matches, fewest missing, lowest id.
 
-    Only recipes sharing at least one item with a request are paired with it.
+    Recipes that hold the same accepted items differ, for any request, only in
+    their number of items and their id. So one aggregate keeps the least of each
+    such set, and requests meet these sets instead of the recipes.
     Returns ``(request_id, recipe_id, matches, n_missing)`` for requests with
     a match.
     """
-    request_items = broadcast_if_small(
-        validated.where("accepted").select("request_id", F.explode("items").alias("item")))
-    recipe_items = distinct_items(catalog)
-    sizes = recipe_items.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("n_items"))
-    pairs = (recipe_items.join(request_items, "item")
-             .groupBy("request_id", "recipe_id").agg(F.count(F.lit(1)).alias("matches")))
-    scored = pairs.join(sizes, "recipe_id").withColumn(
-        "n_missing", F.col("n_items") - F.col("matches"))
-    w = Window.partitionBy("request_id").orderBy(F.desc("matches"), "n_missing", "recipe_id")
-    return (scored.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-            .select("request_id", "recipe_id", F.col("matches").cast("int"), "n_missing"))
+    accepted = validated.where("accepted").select("request_id", F.array_sort("items").alias("pantry"))
+    pantries = accepted.select("pantry").distinct().select("pantry", F.explode("pantry").alias("item"))
+    wanted = pantries.agg(F.collect_set("item")).scalar()
+    held = catalog.select("recipe_id", F.array_distinct(tx.parse_ingredients("Ingredients")).alias("_ri")).select(
+        F.size("_ri").alias("n_items"), "recipe_id", F.sort_array(F.array_intersect("_ri", wanted)).alias("held"))
+    sets = held.where(F.size("held") > 0).groupBy("held").agg(F.min(F.struct("n_items", "recipe_id")).alias("least"))
+    # Accepted pantries are combinations of the few top ingredients, so they always fit a broadcast.
+    met = sets.withColumn("item", F.explode("held")).join(F.broadcast(pantries), "item")
+    shared = F.array_intersect("held", "pantry")
+    best = met.where(F.col("item") == shared[0]).groupBy("pantry").agg(F.min(F.struct(
+        (-F.size(shared)).alias("order"), (F.col("least.n_items") - F.size(shared)).alias("n_missing"),
+        F.col("least.recipe_id").alias("recipe_id"))).alias("b"))
+    return accepted.join(best, "pantry").select(
+        "request_id", "b.recipe_id", (-F.col("b.order")).alias("matches"), "b.n_missing")
 
 
 def pantry_suggestions(requests: DataFrame, catalog: DataFrame, top: DataFrame) -> DataFrame:
     """Validation, best match and the sorted missing set for every request."""
-    validated = validate_pantries(requests, top)
+    validated = checkpointed(validate_pantries(requests, top))
     best = match_pantries(validated, catalog)
     chosen = best.join(
         catalog.select("recipe_id", "Title",
@@ -179,25 +179,21 @@ def top_similar(targets: DataFrame, candidates: DataFrame, k: int = 3,
     items. ``candidates``: ``(recipe_id, Title, items[, exclusion_key])``.
     Candidates whose exclusion key equals the request's are skipped. Zero
     scores still fill the list, from the lowest eligible ids.
+
+    A pair is scored where its first shared item meets. With broadcast targets
+    that is the task that reads the recipe, and each task sends on only its best
+    ``k`` per request.
     """
     key_cols = [exclusion_key] if exclusion_key else []
-    t_small = broadcast_if_small(targets)
-    t_items = t_small.select("request_id", *[F.col(c).alias("_tkey") for c in key_cols],
-                             F.explode("target_items").alias("item"))
-    c_items = candidates.select("recipe_id", *[F.col(c).alias("_ckey") for c in key_cols],
-                                F.explode("items").alias("item"))
-    joined = c_items.join(t_items, "item")
+    wanted = broadcast_if_small(targets.select("request_id", "target_items", *[F.col(c).alias("_tkey") for c in key_cols],
+                                               F.explode("target_items").alias("item")))
+    pairs = candidates.withColumn("item", F.explode("items")).join(wanted, "item")
+    pairs = pairs.where(F.col("item") == F.array_intersect("items", "target_items")[0])
     if exclusion_key:
-        joined = joined.where(F.col("_ckey") != F.col("_tkey"))
-    inter = joined.groupBy("request_id", "recipe_id").agg(F.count(F.lit(1)).alias("_inter"))
-    sizes = candidates.select("recipe_id", "Title", F.size("items").alias("_nb"))
-    tsize = t_small.select("request_id", F.size("target_items").alias("_na"))
-    positive = (inter.join(sizes, "recipe_id").join(tsize, "request_id")
-                .withColumn("score", F.col("_inter").cast("double")
-                            / (F.col("_na") + F.col("_nb") - F.col("_inter")).cast("double")))
+        pairs = pairs.where(F.col(exclusion_key) != F.col("_tkey"))
     w = Window.partitionBy("request_id").orderBy(F.desc("score"), "recipe_id")
-    best_positive = (positive.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-                     .select("request_id", "recipe_id", "Title", "score"))
+    best_positive = (pairs.select("request_id", "recipe_id", "Title", jaccard("target_items", "items").alias("score"))
+                     .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r"))
 
     pool_size = 2 * k - 1
     pool = _lowest_pool(candidates, pool_size, exclusion_key)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import text as tx
-from larder.operators.ranking import with_prefix_position
+from larder.session import save_once
+from larder.operators.ranking import with_order_position
 from larder.operators.sampling import split_stratified
 
 EMBEDDING_SIZE = 32
@@ -32,8 +33,7 @@ MAX_BROADCAST_VOCABULARY = 500_000
 def encode_labels(catalog: DataFrame) -> DataFrame:
     """Distinct non-null titles numbered from 0 in code-point order."""
     titles = catalog.where(F.col("Title").isNotNull()).select("Title").distinct()
-    positioned, _ = with_prefix_position(titles, "Title", "label")
-    return positioned.select(F.col("label").cast("int"), "Title")
+    return with_order_position(titles, "Title", "label").select(F.col("label").cast("int"), "Title")
 
 
 def encode_words(docs: DataFrame, key: str, text, vocabulary: DataFrame, max_len: int = 512,
@@ -112,7 +112,7 @@ def fit_classifier(features: DataFrame, model_path: str | None = None, seed: str
     of :func:`_centroid_model`; ``method='logistic'`` fits MLlib's
     multinomial logistic regression. Returns ``(model, rows)`` where rows are
     ``(image_id, split, label, predicted)`` for every kept image; saves the
-    model when ``model_path`` is given. Fails when fewer than two labels occur.
+    model when ``model_path`` is given (a centroid model that is there already stays). Fails when fewer than two labels occur.
     """
     kept = valid_embeddings(features, require_label=True)
     n_labels = kept.select("label").distinct().limit(2).count()
@@ -126,11 +126,11 @@ def fit_classifier(features: DataFrame, model_path: str | None = None, seed: str
                                 maxIter=max_iter, regParam=reg_param)
         model = lr.fit(_vectors(train).withColumn("label_d", F.col("label").cast("double")))
         if model_path:
-            model.write().overwrite().save(model_path)
+            model.save(model_path)
     else:
         model = _centroid_model(train).checkpoint(eager=True)
         if model_path:
-            model.write.mode("overwrite").parquet(model_path)
+            save_once(model, model_path)
     scored = classify_images(split, model, deduplicate=False)
     top1 = F.array_position("probabilities", F.array_max("probabilities")) - 1
     rows = split.join(scored, "image_id").select(

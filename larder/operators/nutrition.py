@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.hashing import seeded_int
-from larder.operators.ranking import with_hash_position, with_value_position
+from larder.operators.ranking import with_hash_position, with_order_position
 
 MACROS = ["calories", "protein", "carbs", "fat"]
 CATALOG_MACROS = {"calories": "Calories", "protein": "Protein", "carbs": "Carbs", "fat": "Fat"}
@@ -76,7 +76,7 @@ def score_meal_plans(catalog: DataFrame, requests: DataFrame, plan_size: int = 4
     """Consecutive groups of ``plan_size`` nutrition rows (by recipe_id) scored
     against every request."""
     rows = nutrition_rows(catalog)
-    positioned, _ = with_value_position(rows, "recipe_id")
+    positioned = with_order_position(rows, "recipe_id")
     plans = positioned.groupBy((F.floor(F.col("pos") / plan_size) + 1).cast("int").alias("plan")).agg(
         F.count(F.lit(1)).cast("int").alias("n_recipes"), *[F.sum(m).alias(m) for m in MACROS])
     paired = pair_with_requests(plans, request_targets(requests))

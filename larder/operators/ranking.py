@@ -8,65 +8,57 @@ bucket's offset.
 When the order is a uniform hash (seeded draws):
 
 * :func:`with_cutoff_flags` answers "is the position below k" for samples and
-  splits from a histogram of the hash's top bits, ranking only the boundary
-  bucket;
+  splits: a histogram of the hash's top bits locates the row at each cut, and
+  every other row is compared with it;
 * :func:`with_hash_position` and :func:`with_group_hash_position` give exact
   positions from per-bucket offsets plus a rank inside each bucket, which
   also spreads a hot group over many tasks.
 
-A numeric order (ids growing in export order) uses equal-width value buckets
-(:func:`with_value_position`); string order uses the first two UTF-8 bytes
-(:func:`with_prefix_position`).
+Any other order (ids, titles) takes its bucket edges from a sample of the values,
+so outliers and long common prefixes leave the buckets balanced
+(:func:`with_order_position`, :func:`with_order_cutoff`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# An ordered column is cut into at most the square of this many buckets.
+EDGE_GROUP = 32
+SAMPLED_PER_BUCKET = 16
+
+
+def _bucket_counts(tagged: DataFrame) -> list[tuple[int, int]]:
+    return sorted((r[0], r[1]) for r in tagged.groupBy("_bucket").count().collect())
+
+
+def _below_cut(tagged: DataFrame, counts: list[tuple[int, int]], cut: int, order: list[str]) -> Column:
+    """Whether a row is among the first ``cut`` by ``_bucket``, then ``order`` (together unique)."""
+    for bucket, count in counts:
+        if cut < count:
+            edge = tagged.where(F.col("_bucket") == bucket).select(*order).orderBy(*order).offset(cut).first()
+            inside = F.struct(*order) < F.struct(*[F.lit(v).alias(c) for c, v in zip(order, edge)])
+            return (F.col("_bucket") < bucket) | ((F.col("_bucket") == bucket) & inside)
+        cut -= count
+    return F.lit(True)
 
 
 def with_cutoff_flags(df: DataFrame, hash_col: str, key: str, cuts_for_size, bits: int = 16):
     """Flags ``_below_<i>``: whether a row's position in hash order is below each cut.
 
     The order is the unsigned value of ``hash_col`` (a uniform 64-bit hash),
-    ties broken by ``key`` (which must be unique). Instead of sorting every row,
-    one aggregate counts rows per bucket of the hash's top ``bits`` bits (at
-    most ``2**bits`` small rows reach the driver); rows of buckets below a
-    cut's bucket are in, rows above are out, and only the few rows of each
-    boundary bucket are ranked. ``cuts_for_size(n)`` turns the row count into
-    the list of cuts. Returns ``(flagged, n)``.
+    ties broken by ``key`` (which must be unique). One aggregate counts rows per
+    bucket of the hash's top ``bits`` bits (at most ``2**bits`` small rows reach
+    the driver). That gives the bucket of each cut, where the row at the cut is
+    looked up; no row is shuffled for its flag. ``cuts_for_size(n)`` turns the
+    row count into the list of cuts. Returns ``(flagged, n)``.
     """
-    bucket = F.shiftrightunsigned(F.col(hash_col), 64 - bits)
-    tagged = df.withColumn("_bucket", bucket)
-    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_bucket").count().collect())
+    tagged = df.withColumn("_bucket", F.shiftrightunsigned(F.col(hash_col), 64 - bits))
+    counts = _bucket_counts(tagged)
     n = sum(c for _, c in counts)
-    cuts = list(cuts_for_size(n))
-    boundaries = []
-    for k in cuts:
-        running, cut_bucket, need = 0, None, 0
-        for b, c in counts:
-            if running + c > k:
-                cut_bucket, need = b, k - running
-                break
-            running += c
-        boundaries.append((cut_bucket, need))
-    edge_buckets = sorted({b for b, _ in boundaries if b is not None})
-    flagged = tagged
-    if edge_buckets:
-        w = Window.partitionBy("_bucket").orderBy(F.col(hash_col), F.col(key))
-        ranked = (tagged.where(F.col("_bucket").isin(edge_buckets))
-                  .select(key, "_bucket", F.row_number().over(w).alias("_rank_in_bucket")))
-        flagged = tagged.join(ranked.drop("_bucket"), key, "left")
-    for i, (cut_bucket, need) in enumerate(boundaries):
-        if cut_bucket is None:
-            flag = F.lit(True)
-        else:
-            flag = (F.col("_bucket") < F.lit(cut_bucket)) | (
-                (F.col("_bucket") == F.lit(cut_bucket)) & (F.col("_rank_in_bucket") <= F.lit(need)))
-        flagged = flagged.withColumn(f"_below_{i}", flag)
-    drop = ["_bucket"] + (["_rank_in_bucket"] if edge_buckets else [])
-    return flagged.drop(*drop), n
+    flags = {f"_below_{i}": _below_cut(tagged, counts, cut, [hash_col, key]) for i, cut in enumerate(cuts_for_size(n))}
+    return tagged.withColumns(flags).drop("_bucket"), n
 
 
 def with_hash_position(df: DataFrame, hash_col: str, key: str, pos_col: str = "pos", bits: int = 16):
@@ -117,59 +109,49 @@ def with_group_hash_position(df: DataFrame, group_cols: list[str], hash_col: str
             .drop("_bucket", "_offset"))
 
 
-def with_value_position(df: DataFrame, order_col: str, key: str | None = None, pos_col: str = "pos",
-                        buckets: int = 4096):
-    """Return ``(df_with_pos, n)``: exact 0-based positions in ascending ``order_col``.
+def _with_order_bucket(df: DataFrame, order_col: str) -> DataFrame:
+    """Add ``_bucket``, which grows with ``order_col``; rows with null there are left out.
 
-    For a numeric column (such as an id that grows in export order): one
-    aggregate finds its range, rows fall into ``buckets`` equal-width value
-    buckets, one small aggregate counts each bucket, and rows are ranked only
-    inside their bucket after a broadcast join of the (bounded) offsets. No
-    range sort and no checkpoint. Null values are left out.
+    The edges are quantiles of a sample of fixed size (the values with the lowest
+    hashes). They decide only how even the buckets are, never the order.
     """
-    spark = df.sparkSession
     rows = df.where(F.col(order_col).isNotNull())
-    lo, hi = rows.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return rows.withColumn(pos_col, F.lit(None).cast("long")), 0
-    span = float(hi) - float(lo) + 1.0
-    bucket = F.least(F.floor((F.col(order_col).cast("double") - F.lit(float(lo))) / F.lit(span)
-                             * F.lit(float(buckets))), F.lit(buckets - 1)).cast("long")
-    tagged = rows.withColumn("_vbucket", bucket)
-    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_vbucket").count().collect())
-    offsets, running = [], 0
-    for b, c in counts:
-        offsets.append((b, running))
-        running += c
-    offset_table = spark.createDataFrame(offsets, "_vbucket long, _offset long")
-    order = [F.col(order_col)] + ([F.col(key)] if key else [])
-    w = Window.partitionBy("_vbucket").orderBy(*order)
-    positioned = (tagged.join(F.broadcast(offset_table), "_vbucket")
-                  .withColumn(pos_col, F.col("_offset") + F.row_number().over(w) - 1)
-                  .drop("_vbucket", "_offset"))
-    return positioned, running
+    size = EDGE_GROUP ** 2 * SAMPLED_PER_BUCKET
+    sample = sorted(r[0] for r in rows.select(order_col).orderBy(F.xxhash64(order_col)).limit(size).collect())
+    edges = sorted(set(sample[::SAMPLED_PER_BUCKET]))
+    if not edges:
+        return rows.withColumn("_bucket", F.lit(0))
+
+    def reached(values: Column) -> Column:
+        return F.size(F.filter(values, lambda edge: edge <= F.col(order_col)))
 
+    groups = [edges[i:i + EDGE_GROUP] for i in range(0, len(edges), EDGE_GROUP)]
+    group = reached(F.lit([g[0] for g in groups]))
+    within = reached(F.get(F.array(*[F.lit(g) for g in groups]), group - 1))
+    return rows.withColumn("_bucket", F.when(group == 0, 0).otherwise((group - 1) * EDGE_GROUP + within))
 
-def with_prefix_position(df: DataFrame, string_col: str, pos_col: str = "pos"):
-    """Return ``(df_with_pos, n)``: exact 0-based positions in ``string_col`` order.
 
-    Spark orders strings by their UTF-8 bytes, so the first two bytes (padded
-    with zero bytes for shorter strings) put rows into at most 65,536 buckets
-    in the same order. One small aggregate counts each bucket, the offsets go
-    back through a broadcast join, and rows are ranked only inside their
-    bucket: no range sort and no checkpoint. Values should be distinct and not null.
+def with_order_position(df: DataFrame, order_col: str, pos_col: str = "pos") -> DataFrame:
+    """Exact 0-based positions in ascending ``order_col`` (numbers, or strings by code point).
+
+    One small aggregate counts each bucket, the offsets go back through a
+    broadcast join of that bounded table, and rows are ranked only inside their
+    bucket. Values should be distinct; rows with null are left out.
     """
-    spark = df.sparkSession
-    prefix = F.conv(F.rpad(F.hex(F.substring(F.encode(F.col(string_col), "UTF-8"), 1, 2)), 4, "0"), 16, 10)
-    tagged = df.withColumn("_pbucket", prefix.cast("long"))
-    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pbucket").count().collect())
+    tagged = _with_order_bucket(df, order_col)
     offsets, running = [], 0
-    for b, c in counts:
-        offsets.append((b, running))
-        running += c
-    offset_table = spark.createDataFrame(offsets or [(0, 0)], "_pbucket long, _offset long")
-    w = Window.partitionBy("_pbucket").orderBy(F.col(string_col))
-    positioned = (tagged.join(F.broadcast(offset_table), "_pbucket")
-                  .withColumn(pos_col, F.col("_offset") + F.row_number().over(w) - 1)
-                  .drop("_pbucket", "_offset"))
-    return positioned, running
+    for bucket, count in _bucket_counts(tagged):
+        offsets.append((bucket, running))
+        running += count
+    offset_table = df.sparkSession.createDataFrame(offsets, "_bucket int, _offset long")
+    w = Window.partitionBy("_bucket").orderBy(order_col)
+    return (tagged.join(F.broadcast(offset_table), "_bucket")
+            .withColumn(pos_col, F.col("_offset") + F.row_number().over(w) - 1).drop("_bucket", "_offset"))
+
+
+def with_order_cutoff(df: DataFrame, order_col: str, cut_for_size, flag_col: str = "below") -> DataFrame:
+    """Flag the first ``cut_for_size(n)`` of the ``n`` rows by ``order_col`` (distinct; rows with null are left out)."""
+    tagged = _with_order_bucket(df, order_col)
+    counts = _bucket_counts(tagged)
+    cut = cut_for_size(sum(c for _, c in counts))
+    return tagged.withColumn(flag_col, _below_cut(tagged, counts, cut, [order_col])).drop("_bucket")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.hashing import seeded_hash
-from larder.operators.ranking import with_cutoff_flags, with_group_hash_position, with_value_position
+from larder.operators.ranking import with_cutoff_flags, with_group_hash_position, with_order_cutoff
 
 
 def _hash_order(df: DataFrame, seed: str, *key_cols: str) -> DataFrame:
@@ -46,9 +46,8 @@ def split_random(df: DataFrame, train_fraction: float = 0.9, seed: str = "split"
 
 def split_ordered(df: DataFrame, train_fraction: float = 0.8, order_col: str = "recipe_id") -> DataFrame:
     """The first ``floor(train_fraction x n)`` rows by ``order_col`` (numeric, unique) train."""
-    positioned, n = with_value_position(df, order_col, pos_col="_pos")
-    cut = math.floor(n * train_fraction)
-    return positioned.withColumn("split", F.when(F.col("_pos") < cut, "train").otherwise("val")).drop("_pos")
+    flagged = with_order_cutoff(df, order_col, lambda n: math.floor(n * train_fraction), "_below")
+    return flagged.withColumn("split", F.when(F.col("_below"), "train").otherwise("val")).drop("_below")
 
 
 def split_stratified(df: DataFrame, label_col: str, val_fraction: float = 0.2,

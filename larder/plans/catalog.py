@@ -114,9 +114,9 @@ def cooking_time_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_text_report(lines: DataFrame, path: str, order_by: list | None = None) -> None:
-    """Write one text record per result row (column ``line``), overwriting ``path``."""
+    """Write one text record per result row (column ``line``), to the new folder ``path``."""
     out = lines.orderBy(*order_by) if order_by else lines
-    out.select("line").write.mode("overwrite").text(path)
+    out.select("line").write.text(path)
 
 
 def top_ingredients_report_lines(top: DataFrame) -> DataFrame:
@@ -184,16 +184,25 @@ def run_ingest(spark: SparkSession, export_path: str, catalog_path: str, fmt: st
     return stats
 
 
-def card_text():
-    """The display card of a row with Title, Ingredients and Instructions."""
+def card_title():
+    """First line of a display card."""
+    return F.concat(F.lit("Recipe: "), F.coalesce("Title", F.lit(cat.PLACEHOLDERS["Title"])))
+
+
+def card_body():
+    """What follows a card's title, from Ingredients and Instructions."""
     decoded = tx.decode_list_literal("Ingredients")
     bullets = F.array_join(F.transform(decoded.items, lambda x: F.concat(F.lit("• "), x)), "\n")
     ingredients = F.when(decoded.decoded, bullets).otherwise(
         F.coalesce("Ingredients", F.lit(cat.PLACEHOLDERS["Ingredients"])))
     steps = F.coalesce("Instructions", F.lit(cat.PLACEHOLDERS["Instructions"]))
     steps = F.when(F.length(steps) > 1000, F.concat(F.substring(steps, 1, 1000), F.lit("..."))).otherwise(steps)
-    return F.concat(F.lit("Recipe: "), F.coalesce("Title", F.lit(cat.PLACEHOLDERS["Title"])),
-                    F.lit("\n\nINGREDIENTS:\n"), ingredients, F.lit("\n\nINSTRUCTIONS:\n"), steps)
+    return F.concat(F.lit("\n\nINGREDIENTS:\n"), ingredients, F.lit("\n\nINSTRUCTIONS:\n"), steps)
+
+
+def card_text():
+    """The display card of a row with Title, Ingredients and Instructions."""
+    return F.concat(card_title(), card_body())
 
 
 def recipe_cards(catalog: DataFrame, files: DataFrame) -> DataFrame:

@@ -39,9 +39,9 @@ def run_inference_postprocess(spark: SparkSession, generations_path: str, templa
     ``<out>/text`` (one JSON record per generation)."""
     result = gen.apply_fallbacks(spark.read.parquet(generations_path), spark.read.parquet(templates_path))
     result = result.checkpoint(eager=True)
-    result.write.mode("overwrite").parquet(f"{out_path}/results")
+    result.write.parquet(f"{out_path}/results")
     result.select(F.to_json(F.struct("generation_id", "run_id", "is_fallback", "output")).alias("line")) \
-        .write.mode("overwrite").text(f"{out_path}/text")
+        .write.text(f"{out_path}/text")
 
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def write_score_report(spark: SparkSession, generations_path: str, catalog_path:
     summary.select(F.format_string(
         "%s\tn=%d\tBLEU-4=%.6f\tROUGE-L=%.6f\tMETEOR=%.6f\ttitle F1=%.6f\terror rate=%.2f%%",
         "run_id", "n", "bleu4", "rouge_l", "meteor", "title_f1", "error_rate").alias("line")) \
-        .coalesce(1).write.mode("overwrite").text(out_path)
+        .coalesce(1).write.text(out_path)
 
 
 def title_presence_f1_query(spark: SparkSession, tables_dir: str) -> DataFrame:

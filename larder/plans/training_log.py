@@ -22,7 +22,7 @@ def training_curves_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_epoch_metrics(spark: SparkSession, log_path: str, out_path: str) -> None:
     """Job: roll a batch log up and write the epoch metrics table, by run."""
-    training.training_log_rollup(spark.read.parquet(log_path)).write.mode("overwrite") \
+    training.training_log_rollup(spark.read.parquet(log_path)).write \
         .partitionBy("run_id").parquet(out_path)
 
 

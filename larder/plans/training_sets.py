@@ -19,7 +19,7 @@ from larder.operators import models
 from larder.operators import sampling
 from larder.operators.ranking import with_cutoff_flags
 from larder.plans.catalog import CATALOG_CTE, TEXT_COLUMNS, read_catalog
-from larder.session import checkpoint_root
+from larder.session import checkpoint_root, file_versions
 from larder.sources import store
 from larder.sources.tables import load
 
@@ -92,7 +92,7 @@ def write_caption_training_set(spark: SparkSession, catalog_path: str, photo_sto
     from larder.sources.csv import write_csv
     built = caption_training_set(catalog, files).checkpoint(eager=True)
     write_csv(built, f"{out_path}/sample_csv")
-    built.write.mode("overwrite").partitionBy("split").parquet(f"{out_path}/sets")
+    built.write.partitionBy("split").parquet(f"{out_path}/sets")
 
 
 # ---------------------------------------------------------------------------
@@ -124,11 +124,13 @@ def prepare_small_caption_set_query(spark: SparkSession, tables_dir: str) -> Dat
 
 
 # Part of the stored set's location: bump it when the set's rows change.
-PREPARED_SET_LAYOUT = "small-caption-v2:seed=small-caption"
+PREPARED_SET_LAYOUT = "small-caption-v3:seed=small-caption"
 
 
 def prepared_set_location(spark: SparkSession, tables_dir: str) -> str:
-    digest = hashlib.sha1(f"{PREPARED_SET_LAYOUT}|{tables_dir}".encode("utf-8")).hexdigest()[:16]
+    """Where the set made from this folder's tables lies; changed files give a new place."""
+    files = [file_versions(spark, f"{tables_dir}/{name}.parquet") for name in ("recipes", "image_files")]
+    digest = hashlib.sha1(f"{PREPARED_SET_LAYOUT}|{tables_dir}|{files}".encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/larder-prepared-sets/small-caption-{digest}"
 
 
@@ -184,8 +186,8 @@ def write_classifier_set(spark: SparkSession, export_path: str, photo_store_path
     """Job: write ``<out>/labels`` and ``<out>/sets/split=train|val``."""
     rows, labels = classifier_set(spark.read.parquet(export_path),
                                   spark.read.parquet(photo_store_path).select("path", "file_name"))
-    labels.write.mode("overwrite").parquet(f"{out_path}/labels")
-    rows.write.mode("overwrite").partitionBy("split").parquet(f"{out_path}/sets")
+    labels.write.parquet(f"{out_path}/labels")
+    rows.write.partitionBy("split").parquet(f"{out_path}/sets")
 
 
 # ---------------------------------------------------------------------------
@@ -197,7 +199,7 @@ def tokenize_training_set_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 def write_tokenized_set(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Job: write the encoded catalog as Parquet."""
-    tokenize_training_set_query(spark, tables_dir).write.mode("overwrite").parquet(out_path)
+    tokenize_training_set_query(spark, tables_dir).write.parquet(out_path)
 
 
 # Expected-result SQL (DuckDB) for the ordered split.

@@ -98,13 +98,34 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of a file, or of each file in a folder, in name order."""
+    fs, hpath = _hadoop_path(spark, path)
+    return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath))
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> bool:
-    """Move a file to a name that must be free; False if it isn't."""
+    """Move a file or folder to a name that must be free; False if it isn't."""
     fs, hpath = _hadoop_path(spark, source)
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(target.getParent())
     return not fs.exists(target) and bool(fs.rename(hpath, target))
 
 
+def save_once(df, path: str) -> None:
+    """Write ``df`` as Parquet under a draft name, then move it to ``path``; a copy that is there already stands."""
+    if not path_exists(df.sparkSession, path):
+        draft = scratch_path(df.sparkSession, "draft")
+        df.write.parquet(draft)
+        rename_path(df.sparkSession, draft, path)
+
+
+def checkpointed(df):
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a path this library created itself in the same run."""
     try:

@@ -77,14 +77,16 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: list[str
     """Merge ``updates`` into the table at ``path``, which is created if absent; newest versions win.
 
     A stream passes its own name as ``writer`` (without blanks or slashes) and
-    counts its batches with ``number``; a batch that comes again is written again.
+    counts its batches with ``number``; of a batch that comes again, the first copy stands.
     """
     base = _base(spark, path)
     if base["number"] < 0:
         _set_base(spark, path, base | {"key": key, "version": version})
     part = f"{writer or uuid.uuid4().hex}-{number}"
     if number > base["holds"].get(writer, -1):
-        newest_versions(updates, key, version).write.mode("overwrite").parquet(f"{path}/parts/{part}")
+        rows = f"{path}/drafts/{uuid.uuid4().hex}"
+        newest_versions(updates, key, version).write.parquet(rows)
+        rename_path(spark, rows, f"{path}/parts/{part}")
     if len(_parts(spark, path, _base(spark, path))) > MAX_PARTS:
         compact(spark, path)
 
@@ -110,15 +112,14 @@ def write_keyed_table(rows: DataFrame, path: str, key: list[str], version: list[
 
 
 def materialize(spark: SparkSession, path: str, build, fmt: str = "parquet") -> DataFrame:
-    """Return the complete copy at ``path``, building and marking it if absent.
+    """Return the complete copy under ``path``, building it if absent.
 
-    A copy counts as complete only when its marker file exists; the marker is
-    written last, after Spark's own commit, so a run that stopped midway
-    leaves no marker and the next run rebuilds the copy from scratch.
+    Each build writes a folder of its own. The marker file, written last, names
+    the complete one, so what a stopped run left is never read.
     """
     marker = f"{path.rstrip('/')}/{COMPLETE_MARKER}"
-    if path_exists(spark, marker):
-        return spark.read.format(fmt).load(path)
-    build().write.mode("overwrite").format(fmt).save(path)
-    write_marker(spark, marker)
-    return spark.read.format(fmt).load(path)
+    if not path_exists(spark, marker):
+        folder = f"copy-{uuid.uuid4().hex}"
+        build().write.format(fmt).save(f"{path}/{folder}")
+        write_marker(spark, marker, folder)
+    return spark.read.format(fmt).load(f"{path}/{read_small_file(spark, marker)}")

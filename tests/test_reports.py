@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from larder.functions import text as tx
 from larder.operators import images, metrics, sampling
 from larder.plans import meals
-from larder.plans.matching import cooking_time_requests
+from larder.plans.classifier import prediction_cards
+from larder.plans.matching import cooking_time_requests, pantry_reports, similarity_reports
 from larder.sources.csv import read_recipes_lenient
 from larder.sources.tables import RECIPE_SCHEMA
 
@@ -29,6 +30,54 @@ def test_cooking_time_report(spark):
     assert (found[4].recipe_id, found[4].report[-3:]) == (None, "''.")
 
 
+def _made_up_catalog(spark):
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, "Salad", "salt, oil, leek", "Toss.", "salad"), (2, "SALAD", "salt, oil", None, None), (3, "Soup", "salt, leek, rice", "Boil.", "x"),
+            (4, "Rice", "rice, salt, oil, leek", "Steam.", "x"), (5, None, "salt, oil, leek, rice", "Stir.", "x")]
+    files = spark.createDataFrame([("/p/salad.jpg", "salad.jpg")], "path string, file_name string")
+    return spark.createDataFrame([(*r, 1.0, 2.0, 3.0, 4.0, None, "f", now) for r in rows], RECIPE_SCHEMA), files
+
+
+def test_similarity_reports(spark):
+    catalog, files = _made_up_catalog(spark)
+    asked = spark.createDataFrame([(1, " sal"), (2, "pear"), (3, None)], "request_id long, query string")
+    found = {r.request_id: r for r in similarity_reports(catalog, files, asked).collect()}
+    macros = "Macros: Calories: 1 kcal, Protein: 2g, Carbs: 3g, Fat: 4g"
+    assert (found[1].target_id, found[1].similar_ids) == (1, [4, 3])
+    assert found[1].report == (
+        "Recipe Similarity Results\n\nTarget Recipe: Salad\nIngredients:\n- salt\n- oil\n- leek\n\nInstructions:\nToss.\n\n"
+        f"{macros}\n\nImage: /p/salad.jpg\n\nTop 2 Similar Recipes:\n\nRecipe: Rice\nIngredients:\n- rice\n- salt\n- oil\n- leek\n\n"
+        f"Instructions:\nSteam.\n\n{macros}\n\nImage: Not found\n\nRecipe: Soup\nIngredients:\n- salt\n- leek\n- rice\n\n"
+        f"Instructions:\nBoil.\n\n{macros}\n\nImage: Not found")
+    for i in (2, 3):
+        assert (found[i].target_id, found[i].similar_ids) == (None, [])
+        assert found[i].report == "Recipe Similarity Results\n\nNo similar recipes found."
+
+
+def test_pantry_reports(spark):
+    catalog, files = _made_up_catalog(spark)
+    asked = spark.createDataFrame([(1, ["Salt", " leek", "oil", "rice"]), (2, ["salt"]), (3, None)], "request_id long, ingredients array<string>")
+    found = {r.request_id: r for r in pantry_reports(catalog, files, asked).collect()}
+    assert found[1].recipe_id == 4 and found[1].report == (
+        "Your Ingredients: salt, leek, oil, rice\n\nSuggested Recipe: Rice\nMatches 4 of your ingredients: salt, leek, oil, rice\n\n"
+        "Ingredients:\n- rice (you have)\n- salt (you have)\n- oil (you have)\n- leek (you have)\n\nInstructions:\nSteam.\n\n"
+        "Image: Not found\n\nYou have all the ingredients needed!")
+    assert [(found[i].recipe_id, found[i].report) for i in (2, 3)] == [(None, None)] * 2
+
+
+def test_prediction_cards(spark):
+    catalog, _ = _made_up_catalog(spark)  # labels by code point: Rice, SALAD, Salad, Soup
+    scored = spark.createDataFrame([(7, 1, 1, 0.456), (8, 1, 1, 1.0), (7, 2, 9, 0.25)],
+                                   "image_id long, rank int, class int, confidence double")
+    found = {(r.image_id, r.rank): r for r in prediction_cards(scored, catalog).collect()}
+    assert found[7, 1].recipe_id == 2 and found[7, 1].card == (
+        "Recipe: SALAD\nConfidence: 0.46\n\nINGREDIENTS:\nsalt, oil\n\nINSTRUCTIONS:\nNo instructions available")
+    assert found[8, 1].card == found[7, 1].card.replace("0.46", "1.00")
+    assert (found[7, 2].Title, found[7, 2].recipe_id) == (None, None) and found[7, 2].card == (
+        "Recipe: No title available\nConfidence: 0.25\n\nINGREDIENTS:\nRecipe details not found\n\n"
+        "INSTRUCTIONS:\nRecipe details not found")
+
+
 def test_plan_lines(spark):
     rows = [(7, m, [1, 2], t, g, t - g, p, d) for m, t, g, p, d in [
         ("calories", 2100, 2000, 5, "over"), ("protein", 80, 80, 0, "under"), ("carbs", 200, 0, 20000, "over"), ("fat", 63, 70, 10, "under")]]

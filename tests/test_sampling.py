@@ -1,8 +1,9 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import sampling
+from larder.operators import ranking, sampling
 
 
 def ids(spark, n, parts=4):
@@ -66,11 +67,28 @@ def test_picks(spark):
     assert len(few) == 4 and all(r.keyword is None for r in few)
 
 
-def test_prefix_positions_follow_byte_order(spark):
-    from larder.operators.ranking import with_prefix_position
+def test_title_positions_follow_byte_order(spark):
+    from larder.operators.ranking import with_order_position
     # Made-up titles covering empty, one-character, accented, emoji and case variants.
     titles = ["", "a", "ab", "b", "B", "é", "é", "zz", "Z", "ä", "🍰 cake", "abc", "a b"]
     df = spark.createDataFrame([(t,) for t in titles], "Title string")
-    got = {r.Title: r.pos for r in with_prefix_position(df, "Title")[0].collect()}
+    got = {r.Title: r.pos for r in with_order_position(df, "Title").collect()}
     expected = sorted(titles, key=lambda t: t.encode("utf-8"))
     assert [t for t, _ in sorted(got.items(), key=lambda kv: kv[1])] == expected
+
+
+@pytest.mark.parametrize("value", ["concat('Creamy soup of the day no. ', lpad(id, 9, '0'))", "if(id = 2999, 1L << 60, id)"])
+def test_ordered_buckets_stay_even(spark, value):
+    df = spark.range(3000).select("id", F.expr(value).alias("v"))
+    sizes = [r["count"] for r in ranking._with_order_bucket(df, "v").groupBy("_bucket").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 2 * ranking.SAMPLED_PER_BUCKET
+    assert ranking.with_order_position(df, "v").where("pos != id").isEmpty()
+    for cut in (0, 1, 1777, 3000):
+        below = ranking.with_order_cutoff(df, "v", lambda n: cut)
+        assert below.where(F.col("below") != (F.col("id") < cut)).isEmpty() and below.count() == 3000
+
+
+def test_empty_tables_have_no_positions(spark):
+    nothing = spark.createDataFrame([], "v long")
+    assert ranking.with_order_position(nothing, "v").isEmpty()
+    assert ranking.with_order_cutoff(nothing, "v", lambda n: 0).isEmpty()
