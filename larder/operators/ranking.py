@@ -21,6 +21,8 @@ so outliers and long common prefixes leave the buckets balanced
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,19 +136,16 @@ def _with_order_bucket(df: DataFrame, order_col: str) -> DataFrame:
 def with_order_position(df: DataFrame, order_col: str, pos_col: str = "pos") -> DataFrame:
     """Exact 0-based positions in ascending ``order_col`` (numbers, or strings by code point).
 
-    One small aggregate counts each bucket, the offsets go back through a
-    broadcast join of that bounded table, and rows are ranked only inside their
+    One small aggregate counts each bucket, and rows are ranked only inside their
     bucket. Values should be distinct; rows with null are left out.
     """
     tagged = _with_order_bucket(df, order_col)
-    offsets, running = [], 0
-    for bucket, count in _bucket_counts(tagged):
-        offsets.append((bucket, running))
-        running += count
-    offset_table = df.sparkSession.createDataFrame(offsets, "_bucket int, _offset long")
+    counts = dict(_bucket_counts(tagged))
+    # How many rows come before each bucket; a bounded list, as there are at most EDGE_GROUP ** 2 edges.
+    before = [0, *accumulate(counts.get(b, 0) for b in range(max(counts, default=0)))]
+    offset = F.get(F.lit(before).cast("array<long>"), F.col("_bucket"))
     w = Window.partitionBy("_bucket").orderBy(order_col)
-    return (tagged.join(F.broadcast(offset_table), "_bucket")
-            .withColumn(pos_col, F.col("_offset") + F.row_number().over(w) - 1).drop("_bucket", "_offset"))
+    return tagged.withColumn(pos_col, offset + F.row_number().over(w) - 1).drop("_bucket")
 
 
 def with_order_cutoff(df: DataFrame, order_col: str, cut_for_size, flag_col: str = "below") -> DataFrame:

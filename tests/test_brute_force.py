@@ -56,23 +56,15 @@ def test_structured_recipes_hold_their_laws(spark, tables):
 
 
 def test_top_k_softmax(spark, tables):
-    got = {}
-    for r in pcl.top_k_predictions_query(spark, tables).collect():
-        got.setdefault(r.image_id, []).append((r.rank, r["class"], r.confidence))
-    seen = set()
-    for r in load(spark, tables, "features").collect():
-        e = r.embedding
-        if e is None or len(e) != 32 or any(math.isnan(x) for x in e) or r.image_id in seen:
-            continue
-        seen.add(r.image_id)
-        v = np.array(e, dtype=np.float64)
-        p = np.exp(v - v.max())
-        p /= p.sum()
-        order = sorted(range(32), key=lambda i: (-p[i], i))[:3]
-        ranked = sorted(got[r.image_id])
-        assert [c for _, c, _ in ranked] == order
-        assert all(abs(conf - p[c]) < 1e-9 for _, c, conf in ranked)
-    assert set(got) == seen
+    expected = []
+    for image_id, _, e in {(r.image_id, r.label, tuple(r.embedding or ())) for r in load(spark, tables, "features").collect()}:
+        if len(e) == 32 and not any(math.isnan(x) for x in e):
+            p = np.exp(np.array(e) - max(e))
+            p /= p.sum()
+            top = sorted(range(32), key=lambda i: (-p[i], i))[:3]
+            expected += [(image_id, rank, c, round(float(p[c]), 9)) for rank, c in enumerate(top, 1)]
+    got = pcl.top_k_predictions_query(spark, tables).collect()
+    assert sorted((r.image_id, r.rank, r["class"], round(r.confidence, 9)) for r in got) == sorted(expected)
 
 
 def test_shopping_list_law(spark, tables):
