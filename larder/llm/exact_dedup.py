@@ -52,8 +52,8 @@ def register_files(spark: SparkSession, path: str, schema: StructType, registry:
     entries = _located(stream, id_column, text_column, digest).groupBy("digest").agg(
         F.max("place").alias("place"), F.count("*").alias("group_size"))
 
-    def save(batch: DataFrame, number: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{registry}/entries/batch={number}")
+    def save(batch: DataFrame, number: int) -> None:  # a batch that comes again adds equal entries, which merge below
+        batch.write.mode("append").parquet(f"{registry}/entries/batch={number}")
 
     before = {key: spark.conf.get(key, None) for key in STATE_STORE}
     for key, value in STATE_STORE.items():
