@@ -79,7 +79,11 @@ def repeated_seeds(docs: DataFrame, gram: int, length: int) -> SeedFilter:
     kind = docs.schema["id"].dataType.simpleString()
     seeds = (docs.mapInArrow(select, f"seed long, id {kind}").groupBy("seed")
              .agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("seed"))
-    seeds = written(seeds, "seeds")
+    return seed_filter(written(seeds, "seeds"))
+
+
+def seed_filter(seeds: DataFrame) -> SeedFilter:
+    """A filter of the k-grams in a written table with the one column ``seed``."""
     bits = int(np.clip(np.ceil(np.log2(max(1, seeds.count()) * BITS_EACH)), MIN_FILTER_BITS, MAX_FILTER_BITS))
     bit = F.col("seed").bitwiseAND(F.lit((1 << bits) - 1)) + 1
     parts = seeds.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(

@@ -15,30 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.blocks import SequenceHash, list_array, text_blocks
-from larder.llm.seeds import repeated_seeds, word_runs
+from larder.llm.seeds import SeedFilter, repeated_seeds, word_runs
 from larder.llm.tables import maybe_broadcast, prepare_python, written
 
 MIN_WORDS = 50
 _RUNS, _CHECK = SequenceHash(31), SequenceHash(37)
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of ``min_words`` words of ``docs`` (``id, text``) that also stand in a row with a smaller id.
-
-    Returns ``id, cuts``: the word positions where each maximal repeat starts and
-    ends (exclusive), in turn. Runs are compared by 96-bit hashes of their words.
-    """
-    spark = docs.sparkSession
-    prepare_python(spark)
-    gram = (min_words + 1) // 2
-    known = spark.sparkContext.broadcast(repeated_seeds(docs, gram, min_words))
-    kind = docs.schema["id"].dataType.simpleString()
+def run_places(docs: DataFrame, known: SeedFilter, gram: int, min_words: int) -> DataFrame:
+    """``run, check, id, at``: hashes and place of each run of ``min_words`` words whose least k-gram is known."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def extend(batches):
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 found = word_runs(block, gram, min_words)
-                near = known.value.has(found.least)
+                near = shared.value.has(found.least)
                 if near.any():
                     start, document = found.starts[near], found.documents[near]
                     check = _CHECK.slices(found.hashes, start, start + min_words) >> np.uint64(32)
@@ -48,6 +40,26 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                          batch.column(0).take(pa.array(block.first + document)),
                          pa.array((start - found.words.bounds[document]).astype(np.int32))], ["run", "check", "id", "at"])
 
+    return written(docs.mapInArrow(extend, f"run long, check int, id {docs.schema['id'].dataType.simpleString()}, at int"), "runs")
+
+
+def run_holders(places: DataFrame) -> DataFrame:
+    """``run, check, first, last``: the least and greatest id of each run that two ids have."""
+    first = places.groupBy("run", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    # written, so that a join shuffles both sides itself and Spark can split a run that very many documents have
+    return written(first, "run-holders")
+
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Runs of ``min_words`` words of ``docs`` (``id, text``) that also stand in a row with a smaller id.
+
+    Returns ``id, cuts``: the word positions where each maximal repeat starts and
+    ends (exclusive), in turn. Runs are compared by 96-bit hashes of their words.
+    """
+    prepare_python(docs.sparkSession)
+    gram = (min_words + 1) // 2
+    kind = docs.schema["id"].dataType.simpleString()
+
     def join_runs(batches):
         for batch in batches:
             cuts = []
@@ -61,10 +73,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 ["id", "cuts"]) if cuts else pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([], pa.list_(pa.int32()))], ["id", "cuts"])
 
-    places = written(docs.mapInArrow(extend, f"run long, check int, id {kind}, at int"), "runs")
-    first = places.groupBy("run", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    # written, so that the join shuffles both sides itself and Spark can split a run that very many documents have
-    later = places.join(written(first.drop("last"), "first-holders"), ["run", "check"]).where("first < id")
+    places = run_places(docs, repeated_seeds(docs, gram, min_words), gram, min_words)
+    later = places.join(run_holders(places).drop("last"), ["run", "check"]).where("first < id")
     return later.groupBy("id").agg(F.collect_list("at").alias("at")).mapInArrow(join_runs, f"id {kind}, cuts array<int>")
 
 

@@ -5,6 +5,9 @@ start where the text's content selects a position (see :mod:`larder.llm.seeds`)
 and whose first words occur in two documents at least. They are sorted across
 the cluster. Neighbours share the longest beginnings, so each suffix is compared
 with the ones beside it, and a match is extended to the left and to the right.
+That meets all partners of a suffix whose first words are rare. Where they are
+frequent, partners can stand too far apart in the order: there, the runs of words
+around the suffixes are also grouped by hash, which needs no pairs.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.blocks import sliding_minimum, text_blocks
-from larder.llm.seeds import repeated_seeds, word_runs
+from larder.llm.blocks import list_array, sliding_minimum, text_blocks
+from larder.llm.seeds import repeated_seeds, seed_filter, word_runs
+from larder.llm.substring_dedup import run_holders, run_places
 from larder.llm.tables import prepare_python, written
 
 MIN_WORDS, SEED_WORDS = 50, 10
@@ -33,7 +37,7 @@ def _fixed_binary(rows: np.ndarray) -> pa.Array:
 
 
 def _suffixes(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """``after, before, id, at``: hashed words from each kept position on, and backwards from it."""
+    """``after, before, id, at, seed``: hashed words from each kept position on, and backwards from it; its k-gram."""
     known = docs.sparkSession.sparkContext.broadcast(repeated_seeds(docs, seed_words, min_words))
     back = min_words - seed_words
 
@@ -62,9 +66,11 @@ def _suffixes(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [_fixed_binary(around(np.arange(min_words))[part]), _fixed_binary(around(-np.arange(1, back + 1))[part]),
                          batch.column(0).take(pa.array(block.first + document[part])),
-                         pa.array((at - low)[part].astype(np.int32))], ["after", "before", "id", "at"])
+                         pa.array((at - low)[part].astype(np.int32)), pa.array(runs.grams[at[part]].view(np.int64))],
+                        ["after", "before", "id", "at", "seed"])
 
-    return docs.mapInArrow(keep, f"after binary, before binary, id {docs.schema['id'].dataType.simpleString()}, at int")
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(keep, f"after binary, before binary, id {kind}, at int, seed long")
 
 
 def _words(column: pa.Array) -> np.ndarray:
@@ -91,14 +97,17 @@ def _compare(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
         after, before, at = _words(rows.column(0)), _words(rows.column(1)), rows.column(3).to_numpy()
         ids = rows.column(2).dictionary_encode().indices.to_numpy(False)
         longest = np.full(len(at), min_words - 1)
+        # all matches of a suffix hold its position, so together they are one span
         start, end, other = at.copy(), at.copy(), np.arange(len(at))
         for step in range(1, NEIGHBOURS + 1):
             right, left = _common(after[step:], after[:-step]), _common(before[step:], before[:-step])
             for own, partner in ((slice(step, None), slice(None, -step)), (slice(None, -step), slice(step, None))):
-                better = np.flatnonzero((left + right > longest[own]) & (ids[own] != ids[partner]))
+                match = (left + right >= min_words) & (ids[own] != ids[partner])
+                start[own] = np.where(match, np.minimum(start[own], at[own] - left), start[own])
+                end[own] = np.where(match, np.maximum(end[own], at[own] + right), end[own])
+                better = np.flatnonzero(match & (left + right > longest[own]))
                 mine = better + (own.start or 0)
                 longest[mine] = (left + right)[better]
-                start[mine], end[mine] = at[mine] - left[better], at[mine] + right[better]
                 other[mine] = better + (partner.start or 0)
         found = np.flatnonzero(longest >= min_words)
         empty = pa.nulls(len(found), pa.binary())
@@ -114,6 +123,16 @@ def _compare(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
 _MATCH = ["id", "start", "end", "other", "after", "before", "at"]
 
 
+def _frequent_runs(docs: DataFrame, suffixes: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """``id, start, end, other``: shared runs around k-grams with more suffixes than each one is compared with."""
+    frequent = (suffixes.groupBy("seed").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
+                .where((F.col("n") > NEIGHBOURS + 1) & (F.col("low") != F.col("high"))).select("seed"))
+    places = run_places(docs, seed_filter(written(frequent, "frequent-seeds")), seed_words, min_words)
+    return places.join(run_holders(places), ["run", "check"]).select(
+        "id", F.col("at").alias("start"), (F.col("at") + min_words).alias("end"),
+        F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first")).alias("other"))
+
+
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS,
                    seed_words: int = SEED_WORDS) -> DataFrame:
     """Where documents repeat at least ``min_words`` words of another one.
@@ -130,27 +149,31 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kind = docs.schema["id"].dataType.simpleString()
     schema = f"id {kind}, start int, end int, other {kind}, after binary, before binary, at int"
     suffixes = written(_suffixes(docs, min_words, seed_words), "suffixes")
-    compared = written(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    compared = written(suffixes.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
                        .mapInArrow(lambda batches: _compare(batches, min_words), schema), "matches")
     # suffixes on both sides of a border between two tasks: a few for each task
     borders = (compared.where("at is not null").select(*order).distinct().coalesce(1).sortWithinPartitions(*order)
                .mapInArrow(lambda batches: _compare(batches, min_words), schema))
     matches = compared.where("at is null").union(borders.where("at is null")).select("id", "start", "end", "other")
+    matches = matches.union(_frequent_runs(docs, suffixes, min_words, seed_words))
 
     def merge(batches):
         for batch in batches:
-            rows = []
-            for matches in batch.column(1).to_pylist():
-                spans: list[dict] = []
-                for match in sorted(matches, key=lambda m: (m["start"], -m["end"], m["other"])):
-                    if spans and match["start"] <= spans[-1]["end"]:
-                        spans[-1]["end"] = max(spans[-1]["end"], match["end"])
-                    else:
-                        spans.append(match)
-                rows.append(spans)
-            total = [sum(s["end"] - s["start"] for s in spans) for spans in rows]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total, pa.int64()),
-                                              pa.array(rows, batch.column(1).type)], ["id", "n_repeated", "spans"])
-
-    return (matches.groupBy("id").agg(F.collect_set(F.struct("start", "end", "other")).alias("matches"))
+            lists = batch.column(1)
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            found = pa.table([pa.array(row), *lists.flatten().flatten()], ["row", "start", "end", "other"]).sort_by(
+                [("row", "ascending"), ("start", "ascending"), ("end", "descending"), ("other", "ascending")])
+            row, start, end = (found.column(c).to_numpy().astype(np.int64) for c in ("row", "start", "end"))
+            reach = np.maximum.accumulate(end + (row << 32))
+            new = np.flatnonzero(np.append(True, start[1:] + (row[1:] << 32) > reach[:-1])[: len(row)])
+            end = reach[np.append(new[1:], len(row))[: len(new)] - 1] - (row[new] << 32)
+            spans = pa.StructArray.from_arrays(
+                [pa.array(start[new], pa.int32()), pa.array(end, pa.int32()),
+                 found.column("other").take(pa.array(new)).combine_chunks()], ["start", "end", "other"])
+            total = np.bincount(row[new], end - start[new], len(lists)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(total), list_array(spans, np.bincount(row[new], minlength=len(lists)))],
+                ["id", "n_repeated", "spans"])
+
+    return (matches.groupBy("id").agg(F.collect_list(F.struct("start", "end", "other")).alias("matches"))
             .mapInArrow(merge, f"id {kind}, n_repeated long, spans array<struct<start:int,end:int,other:{kind}>>"))

@@ -222,6 +222,24 @@ def test_suffix_neighbours_show_every_shared_passage(docs, texts, empty):
     assert suffix_arrays.repeated_spans(empty).count() == 0
 
 
+def test_frequent_passages_are_found_wherever_they_stand(spark):
+    """One made-up text repeats a passage that another has once; a line of 30 texts stands before and after other shared words."""
+    draw = random.Random(12)
+    passage, line = sentence(draw, 60), sentence(draw, 45)
+    texts = [" ".join(f"{passage} {sentence(draw, 5)}" for _ in range(40)), f"{sentence(draw, 9)} {passage}"]
+    for _ in range(15):
+        before = sentence(draw, 12)
+        texts += [f"{sentence(draw, 20)} {before} {line} {sentence(draw, 60)}" for _ in range(2)]
+    draw.shuffle(texts)
+    holders = shared_runs(texts)
+    found = by_id(suffix_arrays.repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    for i, text in enumerate(texts):
+        words = split(text)
+        shared = {k + j for k in range(len(words) - 49) if len(holders[tuple(words[k: k + 50])]) > 1 for j in range(50)}
+        assert {k for s in found[i].spans for k in range(s.start, s.end)} == shared and found[i].n_repeated == len(shared)
+        assert all(s.other != i for s in found[i].spans)
+
+
 def test_license_phrases_and_notices(spark, empty):
     texts = [None, "", "The MIT License. mit\nlicense", "mit-license apache", "This work is licensed under the GNU General "
              "Public License, version 3.", "x " * 5000 + "Licensed under CC BY-NC 4.0.", "the general public", "Apache LICENSE, MIT license"]
