@@ -4,7 +4,8 @@ Documents are summed up by membership pattern: the set of sources that have
 them. Words flow from patterns to the quotas of their sources. The first use of
 a pattern's words is free and each repetition costs more than the one before,
 so nothing is repeated while unused words could serve instead. Documents are
-then drawn from each pattern by a seeded hash until its share is used.
+then drawn from each pattern by a seeded hash until no unused document fits
+what is left of its share.
 """
 
 from __future__ import annotations
@@ -16,14 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.hashing import seeded_hash
-from larder.llm.tables import free_name, written
+from larder.llm.tables import free_name, maybe_broadcast, written
 
 #: A document is used at most this often.
 MAX_USES = 2
 #: Hash ranges in which a pattern's words are counted to find where its draw ends.
 BUCKET_BITS = 12
-#: Documents that may fill what whole documents left open at the end of each draw.
-FILL_ROUNDS = 4
 
 
 def word_count(text: Column) -> Column:
@@ -89,61 +88,78 @@ def route_words(patterns: dict[tuple, int], quotas: dict, max_uses: int = MAX_US
 
 @dataclass
 class Draw:
-    """What a pattern gives: every document ``uses`` times, and once more those up to a hash or named."""
+    """What a pattern gives: every document ``uses`` times, and some once more.
+
+    Those are the documents that a step admits (up to a hash, with at most so many words) or whose hash is named.
+    """
 
     uses: int
-    cut: int | None = None
-    named: list = field(default_factory=list)
+    steps: list[tuple[int, int]] = field(default_factory=list)
+    named: list[int] = field(default_factory=list)
+
+
+def _fitting(units: DataFrame, draws: dict[tuple, Draw], gaps: dict[tuple, int]) -> DataFrame:
+    """The unused ``units`` of each pattern that have at most as many words as its gap."""
+    limits = [(list(p), gap, draws[p].steps[-1][0] if draws[p].steps else None) for p, gap in gaps.items()]
+    schema = f"pattern {units.schema['pattern'].dataType.simpleString()}, gap long, last long"
+    return (units.join(F.broadcast(units.sparkSession.createDataFrame(limits, schema)), "pattern")
+            .where("size > 0 and size <= gap and (last is null or draw > last)"))
+
+
+def _draw_on(units: DataFrame, draws: dict[tuple, Draw], gaps: dict[tuple, int]) -> dict[tuple, int]:
+    """Add a step to each pattern: what fits, by hash, up to the first that no longer does. Returns the gaps left.
 
+    Sums over hash ranges tell where a step ends; only that range is ordered row by row.
+    """
+    fits = _fitting(units, draws, gaps).withColumn("bucket", F.shiftright("draw", 64 - BUCKET_BITS))
+    order, running = Window.partitionBy("pattern").orderBy("bucket"), Window.partitionBy("pattern").orderBy("draw")
+    ends = (fits.groupBy("pattern", "gap", "bucket").agg(F.sum("size").alias("words"))
+            .withColumn("before", F.sum("words").over(order) - F.col("words"))
+            .where("before <= gap and before + words > gap").select("pattern", "bucket", "before"))
+    edge = fits.join(F.broadcast(ends), ["pattern", "bucket"]).withColumn("upto", F.col("before") + F.sum("size").over(running))
+    found = edge.groupBy("pattern", "bucket", "before").agg(
+        F.max(F.when(F.col("upto") <= F.col("gap"), F.struct("draw", "upto"))).alias("end")).collect()
+    left = {}
+    for pattern, bucket, before, end in found:
+        p = tuple(pattern)
+        # without a document of the last range, the step ends where that range begins
+        draws[p].steps.append((end["draw"] if end else (bucket << 64 - BUCKET_BITS) - 1, gaps[p]))
+        left[p] = gaps[p] - (end["upto"] if end else before)
+    for p in gaps.keys() - left.keys():  # all that could fit do so together
+        draws[p].steps.append(((1 << 63) - 1, gaps[p]))
+    return left
 
-def plan_draws(rows: DataFrame, patterns: dict[tuple, int], wanted: dict[tuple, int]) -> dict[tuple, Draw]:
-    """Find for each pattern the documents whose words come nearest to what is wanted, without exceeding it.
 
-    ``rows`` is a written table of ``pattern, size, draw, id``. Sums over hash
-    ranges tell where a draw ends; only that range is ordered row by row.
+def plan_draws(units: DataFrame, patterns: dict[tuple, int], wanted: dict[tuple, int]) -> dict[tuple, Draw]:
+    """Find for each pattern the documents to use, until no unused one fits what is still wanted.
+
+    ``units`` is a written table of ``pattern, draw, size`` without repeated
+    draws. After a first draw by hash, the largest document that fits is added
+    if it fills over half of the gap, else many may fit and the draw goes on. So
+    each round at least halves the gap.
     """
-    draws, open_ = {}, {}
+    draws, gaps = {}, {}
     for p, words in wanted.items():
         uses, rest = divmod(words, patterns[p]) if patterns[p] else (0, 0)
         draws[p] = Draw(uses)
         if rest:
-            open_[p] = rest
-    if not open_:
-        return draws
-    spark = rows.sparkSession
-    schema = f"pattern {rows.schema['pattern'].dataType.simpleString()}, rest long"
-    limits = F.broadcast(spark.createDataFrame([(list(p), rest) for p, rest in open_.items()], schema))
-    rows = (rows.where("size > 0").join(limits, "pattern")
-            .withColumn("bucket", F.shiftright("draw", 64 - BUCKET_BITS)))
-    order = Window.partitionBy("pattern").orderBy("bucket")
-    ends = (rows.groupBy("pattern", "rest", "bucket").agg(F.sum("size").alias("words"))
-            .withColumn("before", F.sum("words").over(order) - F.col("words"))
-            .where("before <= rest and before + words > rest").select("pattern", "bucket", "before"))
-    edge = rows.join(F.broadcast(ends), ["pattern", "bucket"])
-    running = Window.partitionBy("pattern").orderBy("draw").rangeBetween(Window.unboundedPreceding, 0)
-    last = (edge.withColumn("upto", F.col("before") + F.sum("size").over(running)).groupBy("pattern", "bucket", "before").agg(
-        F.max(F.when(F.col("upto") <= F.col("rest"), F.struct("draw", "upto"))).alias("last")))
-    for pattern, bucket, before, end in last.collect():
-        p = tuple(pattern)
-        # without a document of the last range, the draw ends where that range begins
-        draws[p].cut = end["draw"] if end else (bucket << 64 - BUCKET_BITS) - 1 if bucket > -(1 << BUCKET_BITS - 1) else None
-        open_[p] -= end["upto"] if end else before
-    for _ in range(FILL_ROUNDS):
-        gaps = [(list(p), draws[p].cut, gap, draws[p].named) for p, gap in open_.items() if gap > 0]
-        if not gaps:
-            break
-        kind = rows.schema["id"].dataType.simpleString()
-        limits = F.broadcast(spark.createDataFrame(
-            gaps, f"{schema.rpartition(',')[0]}, cut long, gap long, named array<{kind}>"))
-        fits = (rows.drop("rest").join(limits, "pattern").where(
-            "size <= gap and id is not null and (cut is null or draw > cut) and not array_contains(named, id)")
-            .groupBy("pattern").agg(F.max(F.struct("size", "draw", "id")).alias("best")))
-        found = fits.collect()
-        for pattern, best in found:
-            draws[tuple(pattern)].named.append(best["id"])
-            open_[tuple(pattern)] -= best["size"]
-        if not found:
-            break
+            gaps[p] = rest
+    many = gaps
+    while gaps:
+        if many:
+            gaps = {p: n for p, n in gaps.items() if p not in many} | _draw_on(units, draws, many)
+        gaps, many = {p: n for p, n in gaps.items() if n}, {}
+        largest = _fitting(units, draws, gaps).groupBy("pattern").agg(
+            F.max(F.struct("size", "draw")).alias("largest")).collect() if gaps else []
+        before, gaps = gaps, {}
+        for pattern, (size, draw) in largest:
+            p = tuple(pattern)
+            gaps[p] = before[p]
+            if 2 * size > before[p]:
+                draws[p].named.append(draw)
+                gaps[p] -= size
+            else:
+                many[p] = before[p]
     return draws
 
 
@@ -163,23 +179,28 @@ def mix_sources(docs: DataFrame, quotas, sources: Column, id_column: str = "doc_
     draw = seeded_hash(seed, id_column, text_column)
     # nulls can't be keys of a join or a map: each source is an array of none or one
     named = F.sort_array(F.array_distinct(F.transform(sources, lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("null")))))
-    rows = written(docs.select(named.alias("pattern"), word_count(F.col(text_column)).alias("size"), draw.alias("draw"),
-                               F.col(id_column).alias("id")), "sizes")
-    patterns = {tuple(p): n for p, n in rows.groupBy("pattern").agg(F.sum("size")).collect()}
+    units = written(docs.select(named.alias("pattern"), draw.alias("draw"), word_count(F.col(text_column)).alias("size"))
+                    .groupBy("pattern", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("rows")), "sizes")
+    patterns = {tuple(p): n for p, n in units.groupBy("pattern").agg(F.sum("size")).collect()}
     plain = {s: None if s == "null" else s[1:] for p in patterns for s in p}
     sizes = {s: sum(n for p, n in patterns.items() if s in p) for s in plain}
     quota = quotas({plain[s]: n for s, n in sizes.items()})
     flow = route_words(patterns, {s: quota[plain[s]] for s in sizes}, max_uses)
-    draws = plan_draws(rows, patterns, {p: sum(f.values()) for p, f in flow.items()})
-    kind = rows.schema["id"].dataType.simpleString()
+    draws = plan_draws(units, patterns, {p: sum(f.values()) for p, f in flow.items()})
     table = docs.sparkSession.createDataFrame(
-        [(list(p), d.uses, d.cut, d.named, float(sum(quota[plain[s]] for s in p))) for p, d in draws.items()],
-        f"{pattern} array<string>, whole long, cut long, named array<{kind}>, {target} double")
-    table = table.select(pattern, F.struct("whole", "cut", "named").alias(uses), target)
-    once_more = (draw <= F.col(uses)["cut"]) | F.array_contains(F.col(uses)["named"], F.col(id_column))
-    return (docs.withColumn(pattern, named).join(F.broadcast(table), pattern)
+        [(list(p), d.uses, d.steps, d.named, float(sum(quota[plain[s]] for s in p))) for p, d in draws.items()],
+        f"{pattern} array<string>, whole long, steps array<struct<upto:long,most:long>>, named array<long>, {target} double")
+    table = table.select(pattern, F.struct("whole", "steps", "named").alias(uses), target)
+    place, together = free_name(docs, "mix_draw"), free_name(docs, "mix_together")
+    repeated = maybe_broadcast(units.where("rows > 1 and size > 0").select(
+        F.col("pattern").alias(pattern), F.col("draw").alias(place), F.col("size").alias(together)))
+    words = F.coalesce(together, size)
+    once_more = (F.exists(F.col(uses)["steps"], lambda s: (F.col(place) <= s["upto"]) & (words <= s["most"]))
+                 | F.array_contains(F.col(uses)["named"], F.col(place)))
+    return (docs.withColumn(pattern, named).withColumn(place, draw).join(F.broadcast(table), pattern)
+            .join(repeated, [pattern, place], "left")
             .withColumn(size, word_count(F.col(text_column)))
-            .withColumn(uses, F.col(uses)["whole"] + F.coalesce(once_more, F.lit(False)).cast("long"))
+            .withColumn(uses, F.col(uses)["whole"] + once_more.cast("long"))
             .select(*docs.columns, pattern, size, uses, target))
 
 

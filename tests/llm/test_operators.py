@@ -318,6 +318,15 @@ def test_mix_reaches_its_quotas(spark, empty):
     assert mixing.mix_sources(empty, mixing.weighted_quotas(), F.array("source")).count() == 0
 
 
+@pytest.mark.parametrize("seed", ["a", "b", "c", "d"])
+def test_mix_fills_what_a_very_long_document_leaves_open(spark, seed):
+    rows = [(i % 900, " ".join(["w"] * 200)) for i in range(1000)] + [(1000, " ".join(["w"] * 100_000))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = mixing.mix_sources(docs, lambda sizes: {"s": 150_000}, F.array(F.lit("s")), seed=seed).collect()
+    assert sum(r.mix_size * r.mix_uses for r in found) == 150_000
+    assert len({(r.doc_id, r.mix_uses) for r in found}) == 901  # rows that repeat an id and text are drawn together
+
+
 def test_network_slopes_match_differences():
     lexicon = gated_lm.Lexicon(np.zeros(1, np.uint64), np.zeros(1), np.zeros(1, int),
                                np.ones(gated_lm.CLASS_WORDS * gated_lm.WORD_CLASSES), np.ones(gated_lm.ENDINGS), np.ones(gated_lm.ENDINGS), 1, 1)
