@@ -3,8 +3,9 @@
 The most frequent words have output vectors of their own, in classes; the
 softmax is factored into the class and the word within it. All other words
 belong to classes by their ending, and share a class's probability by their
-count in the training texts. Tasks train copies of the network on their texts
-by truncated backpropagation, and the copies are averaged after each round.
+count in the training texts. The network learns from each training text once:
+the texts are dealt to rounds, in which tasks train copies of the network on
+theirs by truncated backpropagation, and the copies are averaged after each round.
 Scoring carries the state from window to window, so a document's score is the
 log-likelihood of the whole text.
 """
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,10 @@ from larder.llm.tables import prepare_python, written
 HIDDEN, CLASS_WORDS, WORD_CLASSES, ENDINGS = 16, 64, 32, 64
 #: Words whose counts every task has at hand; the counts of all others are joined.
 COMMON_WORDS = 200_000
-#: The network is trained on texts of about this many words, or this share of them if that is more.
-TRAIN_WORDS, TRAIN_SHARE = 2_000_000, 0.01
-#: Training tasks get about this many words each; no more than MAX_COPIES copies are averaged.
-TASK_WORDS, MAX_COPIES, ROUNDS = 250_000, 32, 3
-STREAMS, WINDOW, RATE = 32, 16, 0.01
+#: Training tasks get about this many words each in a round.
+TASK_WORDS, ROUNDS = 1_000_000, 3
+#: A task's texts are read in parallel streams of about STREAM_WORDS words.
+MIN_STREAMS, MAX_STREAMS, STREAM_WORDS, WINDOW, RATE = 32, 256, 4000, 16, 0.01
 #: Networks are averaged in this many parts.
 WEIGHT_PARTS = 16
 #: Texts that are scored side by side, and tokens that a task gathers before it scores them.
@@ -253,11 +254,11 @@ class GatedNetwork:
         begins = np.zeros(len(symbols), bool)
         begins[np.cumsum([0, *(len(t) for t in texts[:-1])])] = True
         inputs = np.where(begins, self.START, np.roll(symbols, 1))
-        length = len(symbols) // STREAMS
-        if not length:
-            return
-        cut = [x[: length * STREAMS].reshape(STREAMS, length).T for x in (inputs, symbols, begins)]
-        state = np.zeros((STREAMS, HIDDEN), np.float32)
+        streams = int(np.clip(len(symbols) // STREAM_WORDS, MIN_STREAMS, MAX_STREAMS))
+        length = -(-len(symbols) // streams)
+        # the last stream is filled up from the beginning
+        cut = [np.resize(x, (streams, length)).T for x in (inputs, symbols, begins)]
+        state = np.zeros((streams, HIDDEN), np.float32)
         mean, square = ({k: np.zeros_like(w) for k, w in self.weights.items()} for _ in range(2))
         for n, t in enumerate(range(0, length, WINDOW), 1):
             found, state = self.gradients(*(x[t: t + WINDOW] for x in cut), state)
@@ -304,40 +305,49 @@ def _symbols(batch: pa.Array, lexicon: Lexicon):
         yield tokens, counts, np.where(word >= 0, word, ending + CLASS_WORDS * WORD_CLASSES), bounds
 
 
+def _average(copies: pa.Table) -> pa.Table:
+    """The mean of the same part of several networks, by the words that each has learned from."""
+    words = copies.column("words").to_numpy()
+    mean = sum(w.values.to_numpy().astype(np.float64) * (n / words.sum()) for w, n in zip(copies.column("weights"), words))
+    return pa.table({"part": copies.column("part")[:1], "team": copies.column("team")[:1], "words": pa.array([words.sum()]),
+                     "weights": pa.array([mean.astype(np.float32)])})
+
+
 def fit_network(texts: DataFrame, lexicon: Lexicon) -> GatedNetwork:
-    """Train on a hashed sample of the one text column. Rounds of parallel copies end in their average."""
+    """Train on all of ``texts`` (``id, text``), each once. Rounds of parallel copies end in their average."""
     spark = texts.sparkSession
-    share = min(1.0, max(TRAIN_SHARE, TRAIN_WORDS / max(1, lexicon.total)))
-    copies = int(np.clip(share * lexicon.total / TASK_WORDS, 1, MAX_COPIES))
-    draw = seeded_uniform("language model", "text")
-    sample = written(texts.select("text", draw.alias("draw")).where(F.col("draw") < share).repartition(copies, "draw"), "sample")
+    copies = max(1, round(lexicon.total / ROUNDS / TASK_WORDS))
+    teams = int(np.ceil(np.sqrt(copies)))  # copies are averaged in teams first, so that no task holds all
+    texts = texts.select("text", seeded_uniform("language model", "id", "text").alias("draw"))
     network, words = GatedNetwork(lexicon), spark.sparkContext.broadcast(lexicon)
+    schema = "part int, team int, words long, weights array<float>"
     for number in range(ROUNDS):
         shared = spark.sparkContext.broadcast(network)
 
         def train(batches, shared=shared, rate=RATE / (1 + number)):
-            network, texts = shared.value, []
-            used = 0
+            # a copy, as later tasks of this process start from the shared network too
+            network, texts, used, total = shared.value.with_weights(shared.value.flat()), [], 0, 0
             for batch in batches:
                 for _, _, symbols, bounds in _symbols(batch.column(0), words.value):
                     texts += np.split(symbols, bounds[1:-1])
                     used += len(symbols)
-                    if used > 4 * TASK_WORDS:  # bounds what a task holds, not what it learns from
+                    total += len(symbols)
+                    if used > 2 * TASK_WORDS:  # bounds what a task holds, not what it learns from
                         network.train(texts, rate)
-                        texts, used = [], 1
+                        texts, used = [], 0
             if texts:
                 network.train(texts, rate)
-            if texts or used:
-                parts = np.array_split(network.flat(), WEIGHT_PARTS)
-                yield pa.RecordBatch.from_arrays([pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array(parts)], ["part", "weights"])
-
-        def average(copies: pa.Table) -> pa.Table:
-            mean = np.mean([w.values.to_numpy() for w in copies.column("weights")], axis=0, dtype=np.float64)
-            return pa.table({"part": copies.column("part")[:1], "weights": pa.array([mean.astype(np.float32)])})
-
-        schema = "part int, weights array<float>"
-        trained = (sample.repartition(copies, "draw").sortWithinPartitions("draw").select("text").mapInArrow(train, schema)
-                   .groupBy("part").applyInArrow(average, schema).orderBy("part").collect())
+            if total:
+                team = TaskContext.get().partitionId() % teams
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array([team] * WEIGHT_PARTS, pa.int32()),
+                     pa.array([total] * WEIGHT_PARTS), pa.array(np.array_split(network.flat(), WEIGHT_PARTS))],
+                    ["part", "team", "words", "weights"])
+
+        own = texts.where(F.floor(F.col("draw") * ROUNDS) == number)
+        trained = (own.repartition(copies, "draw").sortWithinPartitions("draw").select("text").mapInArrow(train, schema)
+                   .groupBy("part", "team").applyInArrow(_average, schema).groupBy("part").applyInArrow(_average, schema)
+                   .orderBy("part").collect())
         if trained:
             network = network.with_weights(np.concatenate([r["weights"] for r in trained]).astype(np.float32))
     return network
@@ -355,8 +365,8 @@ def score_documents(docs: DataFrame, learn: Column, id_column: str = "doc_id", t
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
-    learned = docs.where(learn).select(text)
-    counted = written(count_tokens(learned), "token-counts")
+    learned = docs.where(learn).select(F.col(id_column).alias("id"), text)
+    counted = written(count_tokens(learned.select("text")), "token-counts")
     lexicon = build_lexicon(counted)
     if not lexicon.total:
         lexicon = Lexicon(np.zeros(1, np.uint64), np.zeros(1), np.zeros(1, int), np.zeros(CLASS_WORDS * WORD_CLASSES),

@@ -353,6 +353,14 @@ def test_network_slopes_match_differences():
             assert (high - low) / 0.02 == pytest.approx(slopes.ravel()[place], rel=0.02, abs=1e-5)
 
 
+def test_network_learns_from_every_text_of_a_large_corpus(spark):
+    texts = spark.createDataFrame([(i, f"word{i} " * 40) for i in range(20)], "id int, text string")
+    lexicon = gated_lm.build_lexicon(gated_lm.count_tokens(texts.select("text")).cache())
+    lexicon.total = 200_000_000  # as if these were some of very many texts
+    before, after = (n.weights["inputs"] for n in (gated_lm.GatedNetwork(lexicon), gated_lm.fit_network(texts, lexicon)))
+    assert (before != after).any(axis=1)[1:21].all()
+
+
 def test_document_scores(spark, texts, docs, empty):
     found = by_id(gated_lm.score_documents(docs, F.col("doc_id") % 2 == 0))
     tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
