@@ -11,6 +11,7 @@ from larder.llm.tables import free_name, maybe_broadcast, written
 MIN_SITES = 10
 #: Sketches of 2 ** 10 registers err by about 3%; lines within this share of the limit are counted exactly.
 SKETCH_BITS, NEAR = 10, 0.15
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def _fingerprint(value: Column) -> Column:
@@ -42,7 +43,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_column: s
     """``docs`` without the lines that at least ``min_sites`` sites share.
 
     The row with the smallest id keeps such a line, so no content leaves the
-    corpus. White space around a line doesn't count, and blank lines always
+    corpus. ASCII white space around a line doesn't count, and blank lines always
     stay. No row is dropped: one whose lines all go has an empty text. A null
     text stays null; null sites count as one site; rows without an id keep a
     line only if no row with it has one; rows that repeat in id and text are
@@ -54,7 +55,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_column: s
     pieces = F.split(text_column, "\n")
     lines = (docs.select(identity.alias("row"), F.col(id_column).alias("id"),
                          F.xxhash64(F.coalesce(F.col(site_column), F.lit(""))).alias("site"),
-                         F.posexplode(F.transform(pieces, lambda line: F.trim(line))).alias("at", "words"))
+                         F.posexplode(F.transform(pieces, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))).alias("at", "words"))
              .where("words != ''").select("row", "id", "site", "at", _fingerprint(F.col("words")).alias("line")))
     common = maybe_broadcast(written(boilerplate_lines(lines.select("line", "site", "id"), min_sites), "boilerplate"))
     cuts = (lines.join(common, "line").where("id > keeper or (id is null and keeper is not null)")

@@ -117,6 +117,13 @@ def test_line_dedup_keeps_one_copy_of_lines_on_many_sites(spark):
     assert line_dedup.remove_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_ignores_all_white_space_around_lines(spark):
+    ends = ["\r", "\t", " \x0b", "\x0c "]
+    rows = [(i, f"everywhere{ends[i % 4]}\n\r\nown {i}\r", f"site{i}") for i in range(12)]
+    found = by_id(line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")), "doc_id")
+    assert found[0].text == rows[0][1] and all(found[i].text == f"\r\nown {i}\r" for i in range(1, 12))
+
+
 def edits(a, b):
     """Fewest edits between a and any part of b."""
     row = [0] * (len(b) + 1)
