@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import (decontamination, exact_dedup, gated_lm, language_id, licenses, line_dedup, mixing, simhash,
-                        substring_dedup, suffix_arrays)
+from larder.llm import (decontamination, exact_dedup, filter_audit, gated_lm, language_id, licenses, line_dedup, merkle,
+                        mixing, packing, simhash, substring_dedup, suffix_arrays)
+from larder.llm.tables import written
 from larder.session import scratch_path
 from larder.sources.tables import load, table_path
 
@@ -81,3 +84,37 @@ def document_scores_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_spans_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of fifty words or more that a document shares with another."""
     return suffix_arrays.repeated_spans(load(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def manifest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle manifest of the corpus, and whether each document still proves true.
+
+    Line feeds are deleted from every second document, by a hash of its id, before it is checked.
+    """
+    docs = load(spark, tables_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.when(_remainder(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", merkle.digest(*fields, F.col("text")).alias("leaf"),
+                         merkle.digest(*fields, tampered).alias("present"))
+    found = merkle.merkle_proofs(leaves, "source", "doc_id", "leaf")
+    found = found.withColumn("folded_root", merkle.fold(F.col("row.present"), F.col("steps")))
+    return found.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("steps")), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def filter_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source in each order: few words (A), repetitive (B), capitals (C), symbols (D), copies (E)."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    flagged = filter_audit.flag_repeats(written(filter_audit.text_failures(docs), "failures"), "doc_id", "digest")
+    labels = load(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    names = dict(zip("ABCDE", ("few_words", "repetitive", "many_capitals", "symbols", "repeats")))
+    return filter_audit.audit_filters(flagged.join(labels, "doc_id", "left"), F.col("source"), {k: F.col(v) for k, v in names.items()},
+                                      {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def packed_sequences_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A place for every document in training sequences of 1,024 tokens; ``TOKENIZER_DIR`` names the tokenizers' folder."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(load(spark, tables_dir, "documents"), tokenizer).withColumnRenamed("id", "doc_id")
