@@ -10,6 +10,7 @@ and align the passage there.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,17 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
-from larder.llm.blocks import LOWER, WORD_CHARACTER, Block, text_blocks
+from larder.llm.blocks import LOWER, WORD_CHARACTER, Block, SequenceHash, text_blocks
 from larder.llm.tables import prepare_python
 
 Q = 12
 #: Edits allowed, as a share of a passage's characters.
 EDIT_SHARE = 0.05
-#: Shorter passages (in compared characters) are everyday phrases and aren't searched.
+#: Shorter passages (in compared characters) must be copied word for word.
 MIN_CHARACTERS = 30
+#: Passages of fewer words are everyday phrases: only a document that consists of one holds it.
+MIN_WORDS = 4
 #: Passages are searched in groups of this size, with one pass over the documents for each.
 GROUP_CHARACTERS = 4_000_000
 _FILTER_BITS = 21
+#: Alignments that run side by side hold about this many characters.
+ALIGNED_CHARACTERS = 4_000_000
+_PHRASES = SequenceHash(41)
 
 
 def comparable(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -56,16 +62,26 @@ class PassageIndex:
     """The q-grams of a group of passages, sorted by code."""
 
     def __init__(self, passages: list[tuple[object, str]]):
-        self.ids, self.texts = [], []
+        self.ids, self.texts, short, self.phrases = [], [], [], defaultdict(list)
         for identifier, text in passages:
-            data = comparable(next(text_blocks(pa.array([text or ""]))))[0]
+            block = next(text_blocks(pa.array([text or ""])))
+            data = comparable(block)[0]
+            data = data[np.flatnonzero(data != 32).min(initial=len(data)): len(data) - (data[-1:] == 32).sum()]
             if len(data) >= MIN_CHARACTERS:
                 self.ids.append(identifier)
-                self.texts.append(data[:-1] if data[-1] == 32 else data)
+                self.texts.append(data)
+            elif len(data):
+                short.append((identifier, len(data), block.lower().words(WORD_CHARACTER).hashes()))
+        for number, (identifier, length, words) in enumerate(short, len(self.ids)):
+            key = _PHRASES.slices(words, np.zeros(1, int), np.array([len(words)]))[0]
+            self.phrases[len(words)].append((int(key), number))
+        self.ids += [identifier for identifier, _, _ in short]
         codes = [grams(t) for t in self.texts]
-        self.lengths = np.array([len(t) for t in self.texts], np.int64)
+        self.lengths = np.array([len(t) for t in self.texts] + [length for _, length, _ in short], np.int64)
         self.budgets = np.minimum((self.lengths * EDIT_SHARE).astype(np.int64), (self.lengths - Q) // Q)
         self.bounds = self.lengths + 1 - Q - self.budgets * Q
+        self.phrases = {n: (np.array([key for key, _ in sorted(found)], np.uint64), [number for _, number in sorted(found)])
+                        for n, found in self.phrases.items()}
         code = np.concatenate([*codes, np.zeros(0, np.uint64)])
         order = np.argsort(code, kind="stable")
         self.codes = code[order]
@@ -74,8 +90,25 @@ class PassageIndex:
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.codes >> np.uint64(64 - _FILTER_BITS)] = True
 
+    def copied_phrases(self, block: Block) -> Iterator[tuple[int, int, int]]:
+        """``document, passage, 0`` of each short passage that stands in a document word for word."""
+        if not self.phrases:
+            return
+        words = block.lower().words(WORD_CHARACTER)
+        hashes, document, counts = words.hashes(), words.documents(), words.counts()
+        for size, (keys, passages) in self.phrases.items():
+            start = np.arange(max(0, len(words) - size + 1))
+            start = start[document[start] == document[start + size - 1]]
+            if size < MIN_WORDS:
+                start = start[counts[document[start]] == size]
+            found = _PHRASES.slices(hashes, start, start + size)
+            first, last = (np.searchsorted(keys, found, side) for side in ("left", "right"))
+            hits = np.flatnonzero(last > first)
+            yield from {(int(document[start[i]]), p, 0) for i in hits for p in passages[first[i]: last[i]]}
+
     def search(self, block: Block) -> Iterator[tuple[int, int, int]]:
         """``document, passage, edits`` of each passage found; documents by their number in the block."""
+        yield from self.copied_phrases(block)
         data, begins = comparable(block)
         code = grams(data)
         at = np.flatnonzero(self.filter[code >> np.uint64(64 - _FILTER_BITS)])
@@ -94,38 +127,71 @@ class PassageIndex:
         bands, shared = np.unique(np.concatenate([key, key + 1]), return_counts=True)
         band, (passage, document) = bands & 0xFFFFFFFF, np.divmod(pairs[bands >> 32], len(block))
         best: dict[tuple[int, int], int] = {}
+        close = defaultdict(list)
         for i in np.flatnonzero(shared >= self.bounds[passage]):
             p, d = int(passage[i]), int(document[i])
-            if best.get((d, p)) == 0:
+            if (d, p) in best:
                 continue
             # a band joins two steps of diagonals, so those within the budget of each other share one
-            low = int((band[i] - 1) * (self.budgets[p] + 1) - self.lengths[p])
-            edits = aligned_edits(self.texts[p], data[begins[d]: begins[d + 1]], low - int(begins[d]),
-                                  2 * int(self.budgets[p]) + 2)
-            if edits <= self.budgets[p]:
-                best[d, p] = min(edits, best.get((d, p), edits))
+            budget = int(self.budgets[p])
+            low = int((band[i] - 1) * (budget + 1) - self.lengths[p] - begins[d]) - budget - 1
+            region = window(data[begins[d]: begins[d + 1]], low, len(self.texts[p]) + 4 * budget + 4)
+            if region.tobytes().find(self.texts[p].tobytes()) >= 0:
+                best[d, p] = 0
+            else:
+                close[budget].append((d, p, region))
+        for budget, found in close.items():
+            found = [x for x in found if best.get(x[:2]) != 0]
+            size = max(1, ALIGNED_CHARACTERS // max(len(region) for _, _, region in found)) if found else 1
+            for part in range(0, len(found), size):
+                group = found[part: part + size]
+                edits = aligned_edits([self.texts[p] for _, p, _ in group], [region for _, _, region in group], budget)
+                for (d, p, _), n in zip(group, edits.tolist()):
+                    if n <= budget:
+                        best[d, p] = min(n, best.get((d, p), n))
         yield from ((d, p, edits) for (d, p), edits in best.items())
 
 
-def aligned_edits(passage: np.ndarray, text: np.ndarray, low: int, width: int) -> int:
-    """Fewest edits between the passage and a region of the text.
+def window(text: np.ndarray, low: int, length: int) -> np.ndarray:
+    """``length`` characters of ``text`` from ``low`` on; 0 stands for those outside it."""
+    found = np.zeros(length, np.uint8)
+    begin, end = max(0, low), min(len(text), low + length)
+    if begin < end:
+        found[begin - low: end - low] = text[begin:end]
+    return found
+
 
-    Only alignments on the ``width`` diagonals from ``low`` on count, and up to
-    half as many beside them.
+def aligned_edits(passages: list[np.ndarray], regions: list[np.ndarray], budget: int) -> np.ndarray:
+    """Fewest edits between each passage and a part of its region, all side by side; some number over the budget if more.
+
+    A region is longer than its passage by the diagonals that count. Pairs leave
+    as soon as they are over the budget on every diagonal.
     """
-    low, width = low - width // 2, 2 * width
-    padded = np.zeros(len(passage) + width, np.int16)  # 0 stands outside the text and equals nothing
-    begin, end = max(0, low), min(len(text), low + len(padded))
-    if begin < end:
-        padded[begin - low: end - low] = text[begin:end]
-        if text[begin:end].tobytes().find(passage.tobytes()) >= 0:
-            return 0
-    lane, row = np.arange(width), np.zeros(width, np.int64)
-    for i, letter in enumerate(passage):
-        skipped = np.append(row[1:], len(passage)) + 1
-        row = np.minimum(row + (padded[i: i + width] != letter), skipped)
-        row = np.minimum.accumulate(row - lane) + lane
-    return int(row.min())
+    order = np.argsort([-len(p) for p in passages], kind="stable")
+    length = np.array([len(passages[i]) for i in order])
+    width = len(regions[0]) - len(passages[0])
+    letters, around = np.zeros((len(order), length[0]), np.uint8), np.zeros((len(order), length[0] + width), np.uint8)
+    for row, i in enumerate(order):
+        letters[row, : length[row]], around[row, : len(regions[i])] = passages[i], regions[i]
+    edits, rows, lane = np.full(len(order), budget + 1), np.arange(len(order)), np.arange(width)
+    state = np.zeros((len(order), width), np.int32)
+    for at in range(length[0]):
+        more = len(rows) - np.searchsorted(length[rows][::-1], at, "right")  # longest first: those that have a letter here
+        if more < len(rows):
+            edits[rows[more:]] = state[more:].min(axis=1)
+            rows, state = rows[:more], state[:more]
+        if at % 16 == 15:
+            open_ = state.min(axis=1) <= budget
+            rows, state = rows[open_], state[open_]
+        if not len(rows):
+            break
+        skipped = np.concatenate([state[:, 1:], np.full((len(rows), 1), length[0])], axis=1) + 1
+        state = np.minimum(state + (around[rows, at: at + width] != letters[rows, at, None]), skipped)
+        state = np.minimum.accumulate(state - lane, axis=1) + lane
+    edits[rows] = state.min(axis=1) if len(rows) else 0
+    result = np.empty_like(edits)
+    result[order] = edits
+    return result
 
 
 def _groups(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[PassageIndex]:
@@ -146,7 +212,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
 
     Null and empty texts hold no passage, and clean documents have no row.
     Repeated documents and repeated passages are each reported. Passages under
-    ``MIN_CHARACTERS`` aren't searched. Other columns are never read.
+    ``MIN_CHARACTERS`` are found where a document has exactly their words, and
+    those under ``MIN_WORDS`` too where it has no others. Other columns are never read.
     """
     spark = docs.sparkSession
     prepare_python(spark)
@@ -176,7 +243,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", passage_id: str = "item_id",
                       passage_text: str = "text") -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
+    """The documents that hold no benchmark passage, with all their columns.
+
+    Null and empty texts stay; rows that repeat are treated alike.
+    """
     spark = docs.sparkSession
     prepare_python(spark)
     at = docs.columns.index(text_column)

@@ -101,16 +101,16 @@ class Lexicon:
 
 
 def build_lexicon(counted: DataFrame) -> Lexicon:
-    """The lexicon of a written table of token counts; at most ``COMMON_WORDS`` rows reach the driver."""
-    # counts on a logarithmic scale have few levels: take the most frequent ones that fit
-    level = F.floor(F.log("count") * 200)
-    lowest, taken = None, 0
+    """The lexicon of a written table of token counts; about ``COMMON_WORDS`` rows reach the driver at most."""
+    # counts on a logarithmic scale have few levels: take the most frequent ones that fit, and of the next a share by hash
+    level, draw = F.floor(F.log("count") * 200), F.shiftrightunsigned("token", 11) / float(1 << 53)
+    last, share, free = -1, 1.0, COMMON_WORDS
     for lower, tokens in sorted(counted.groupBy(level.alias("level")).count().collect(), reverse=True):
-        taken += tokens
-        if taken > COMMON_WORDS:
+        if tokens > free:
+            last, share = lower, free / tokens
             break
-        lowest = lower
-    common = counted.where(level >= lowest if lowest is not None else F.lit(False)).toPandas()
+        free -= tokens
+    common = counted.where((level > last) | (level == last) & (draw < share) | (F.col("token") == END)).toPandas()
     common = common.sort_values(["count", "token"], ascending=[False, True], ignore_index=True)
     end = common.token == END
     words = min(CLASS_WORDS * WORD_CLASSES - 1, int((~end).sum()))

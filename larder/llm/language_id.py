@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.hashing import seeded_uniform
 from larder.llm.blocks import LOWER, Block, text_blocks
-from larder.llm.tables import prepare_python
+from larder.llm.tables import prepare_python, written
 
 ORDER, SYMBOL_BITS = 4, 6
 UNKNOWN = "und"
@@ -90,25 +90,11 @@ class KneserNey:
 
 
 class LanguageModels:
-    """The models of all languages, with the bits of each n-gram met so far kept for the next texts."""
+    """The models of all languages, and the bits a symbol beyond which each rejects a text."""
 
     def __init__(self, models: dict[str, KneserNey], limits: dict[str, float] | None = None):
         self.languages, self.models = sorted(models), models
         self.limits = np.array([(limits or {}).get(x, np.inf) for x in self.languages])
-        self.known = None
-
-    def _rows(self, codes: np.ndarray) -> np.ndarray:
-        if self.known is None:
-            self.known = np.zeros(1 << ORDER * SYMBOL_BITS, np.int32)
-            self.bits = np.zeros((len(self.languages), 1), np.float32)
-        rows = self.known[codes]
-        if not rows.all():
-            new = np.unique(codes[rows == 0])
-            self.known[new] = np.arange(len(new)) + self.bits.shape[1]
-            self.bits = np.concatenate([self.bits, np.stack(
-                [-np.log2(self.models[x].probability(new)) for x in self.languages]).astype(np.float32)], axis=1)
-            rows = self.known[codes]
-        return rows
 
     def entropies(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Bits a symbol for each document (row) and language (column), and the documents' symbols."""
@@ -117,8 +103,9 @@ class LanguageModels:
         result = np.full((len(block), len(self.languages)), np.inf)
         if not self.languages:
             return result, sizes
-        rows, full = self._rows(codes), np.flatnonzero(sizes)
-        for i, bits in enumerate(self.bits if len(full) else []):
+        (grams, rows), full = np.unique(codes, return_inverse=True), np.flatnonzero(sizes)
+        for i, language in enumerate(self.languages if len(full) else []):
+            bits = -np.log2(self.models[language].probability(grams)).astype(np.float32)
             result[full, i] = np.add.reduceat(bits[rows], begins[full], dtype=np.float64) / sizes[full]
         return result, sizes
 
@@ -146,28 +133,32 @@ def fit_models(labelled: DataFrame, text_column: str = "text", lang_column: str
                sample_texts: int = SAMPLE_TEXTS) -> LanguageModels:
     """Fit one model for each value of ``lang_column``, and the limit beyond which texts are rejected.
 
-    Rows with a null text or language are passed over. What reaches the driver is
+    Rows with a null text or language are passed over, and equal texts of a
+    language count once, so one text in many copies neither fills nor misses the
+    sample. What reaches the driver is
     bounded by the number of languages times the number of possible n-grams.
     """
     spark = labelled.sparkSession
     prepare_python(spark)
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
-    sizes = dict(rows.groupBy("lang").count().collect())
+    rows = rows.withColumn("copy", F.xxhash64("text"))
+    sizes = dict(rows.select("lang", "copy").distinct().groupBy("lang").count().collect())
     if not sizes:
         return LanguageModels({})
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, sample_texts / n)])[F.col("lang")]
-    draw = rows.withColumn("draw", seeded_uniform("language models", "text") / share)
     # few texts serve for both purposes: then a model also judges texts that it has seen
     few = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, n < sample_texts)])[F.col("lang")]
+    draw = rows.withColumn("draw", seeded_uniform("language models", "text") / share).where("draw < 1.125")
+    draw = written(draw.groupBy("lang", "copy").agg(F.first("text").alias("text"), F.first("draw").alias("draw")), "language-sample")
     counts = _counts(draw.where("draw < 1").select("text", "lang")).toArrow()
     names = counts.column("lang").to_numpy()
     codes, times = counts.column("code").to_numpy().astype(np.uint32), counts.column("count").to_numpy()
     models = LanguageModels({x: KneserNey(codes[names == x], times[names == x]) for x in sizes if (names == x).any()})
-    held = draw.where(few | F.col("draw").between(1, 1.125)).select("text", "lang")
+    held = draw.where(few | (F.col("draw") >= 1)).select("text", "lang")
     shared = spark.sparkContext.broadcast(models)
 
     def excess(batches):
-        for batch in _forgetting(batches, shared.value):
+        for batch in batches:
             for block, bits, symbols in _scored(batch.column(0), shared.value):
                 known = np.flatnonzero(symbols)
                 lang = batch.column(1).take(pa.array(block.first + known))
@@ -185,12 +176,6 @@ def _scored(texts: pa.Array, models: LanguageModels) -> Iterator[tuple[Block, np
         yield block, *models.entropies(block)
 
 
-def _forgetting(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
-    """Pass batches on, then free what the models keep: idle Python workers outlive their tasks."""
-    yield from batches
-    models.known = None
-
-
 def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
@@ -209,7 +194,7 @@ def identify(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id",
 
     def predict(batches):
         models = shared.value
-        for batch in _forgetting(batches, models):
+        for batch in batches:
             for block, bits, symbols in _scored(batch.column(1), models):
                 n = len(block)
                 names, score, least, accepted = np.full(n, UNKNOWN, object), np.zeros(n), np.full(n, np.nan), np.zeros(n, bool)
@@ -230,13 +215,16 @@ def identify(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id",
 
 
 def keep_known_languages(docs: DataFrame, models: LanguageModels, text_column: str = "text") -> DataFrame:
-    """The documents that look like one of the models' languages, with all their columns."""
+    """The documents that look like one of the models' languages, with all their columns.
+
+    Null and empty texts, and others without a letter, are dropped; rows that repeat are treated alike.
+    """
     prepare_python(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)
     docs, at = docs.where(has_letter(F.col(text_column))), docs.columns.index(text_column)
 
     def accept(batches):
-        for batch in _forgetting(batches, shared.value):
+        for batch in batches:
             keep = [np.zeros(0, bool)]
             for _, bits, symbols in _scored(batch.column(at), shared.value):
                 best = bits.argmin(axis=1) if bits.shape[1] else np.zeros(0, int)

@@ -53,14 +53,20 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_column: s
     identity = F.struct(F.xxhash64(id_column, text_column).alias("a"),
                         F.xxhash64(F.lit(1), F.col(id_column), F.col(text_column)).alias("b"))
     pieces = F.split(text_column, "\n")
+    # two steps: beside an explode, Spark would hash the whole text again for each of its lines
     lines = (docs.select(identity.alias("row"), F.col(id_column).alias("id"),
                          F.xxhash64(F.coalesce(F.col(site_column), F.lit(""))).alias("site"),
-                         F.posexplode(F.transform(pieces, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))).alias("at", "words"))
+                         F.transform(pieces, lambda line: F.btrim(line, F.lit(WHITE_SPACE))).alias("lines"))
+             .select("row", "id", "site", F.posexplode("lines").alias("at", "words"))
              .where("words != ''").select("row", "id", "site", "at", _fingerprint(F.col("words")).alias("line")))
     common = maybe_broadcast(written(boilerplate_lines(lines.select("line", "site", "id"), min_sites), "boilerplate"))
     cuts = (lines.join(common, "line").where("id > keeper or (id is null and keeper is not null)")
-            .groupBy("row").agg(F.collect_set("at").alias("at")))
-    cuts = maybe_broadcast(written(cuts.select(F.col("row").alias(key), F.col("at").alias(cut)), "cut-lines"))
-    kept = F.array_join(F.filter(pieces, lambda line, at: ~F.array_contains(F.col(cut), at)), "\n")
+            .groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("at")))
+    # for each line up to the last cut, whether it stays
+    stays = F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), "at"), "at", lambda before, here: F.when(
+        here.isNotNull(), F.concat(F.array_repeat(F.lit(True), here - before - 1), F.array(F.lit(False)))).otherwise(
+        F.array().cast("array<boolean>"))))
+    cuts = maybe_broadcast(written(cuts.select(F.col("row").alias(key), stays.alias(cut)), "cut-lines"))
+    kept = F.array_join(F.filter(pieces, lambda line, at: F.coalesce(F.get(F.col(cut), at), F.lit(True))), "\n")
     cleaned = F.when(F.col(cut).isNull(), F.col(text_column)).otherwise(kept)
     return docs.withColumn(key, identity).join(cuts, key, "left").withColumn(text_column, cleaned).select(docs.columns)

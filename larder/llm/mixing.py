@@ -204,6 +204,13 @@ def mix_sources(docs: DataFrame, quotas, sources: Column, id_column: str = "doc_
             .select(*docs.columns, pattern, size, uses, target))
 
 
+def draw_mix(docs: DataFrame, quotas, sources: Column, id_column: str = "doc_id", text_column: str = "text", seed: str = "mix",
+             max_uses: int = MAX_USES) -> DataFrame:
+    """Only the documents that :func:`mix_sources` uses, with the columns that it adds."""
+    mixed = mix_sources(docs, quotas, sources, id_column, text_column, seed, max_uses)
+    return mixed.where(F.col(mixed.columns[-2]) > 0)
+
+
 def weighted_quotas(weights: tuple = (3, 1, 2), total_share: float = 1.5, max_uses: int = MAX_USES):
     """Quotas that share ``total_share`` of all words; sources by code point, null last, take the weights in turn."""
 

@@ -51,16 +51,20 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``id, fingerprint`` (a signed 64-bit integer) for every row; a null text counts as empty."""
+    """``id, version, fingerprint`` (a signed 64-bit integer) for every row; a null text counts as empty.
+
+    ``version`` is a hash of the text, which tells rows apart that repeat an id.
+    """
     prepare_python(docs.sparkSession)
-    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).cast("binary").alias("text"))
+    docs = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"),
+                       F.coalesce(text_column, F.lit("")).cast("binary").alias("text"))
 
     def compute(batches):
         for batch in batches:
-            values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["id", "fingerprint"])
+            values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(values.view(np.int64))], ["id", "version", "fingerprint"])
 
-    return docs.mapInArrow(compute, f"id {docs.schema['id'].dataType.simpleString()}, fingerprint long")
+    return docs.mapInArrow(compute, f"id {docs.schema['id'].dataType.simpleString()}, version long, fingerprint long")
 
 
 class Segment:
@@ -162,8 +166,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints chains of close pairs connect.
 
-    Returns ``id, fingerprint, component_id`` for every row; the last is the
-    smallest id of the group. Texts without words have fingerprint 0 and are
+    Returns ``id, version, fingerprint, component_id`` for every row; ``version`` is a
+    hash of its text, the last is the smallest id of the group. Texts without words have fingerprint 0 and are
     linked like any other. Equal fingerprints meet in an aggregate, so copies
     are never paired. Null ids are passed over for ``component_id``, which is
     null only if the whole group has none. Other columns are never read.
@@ -180,18 +184,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = maybe_broadcast(written(members.join(smallest, "component").select("fingerprint", "component_id"), "groups"))
     alone = F.col("known").isNull()
     return prints.join(found.withColumn("known", F.lit(True)), "fingerprint", "left").select(
-        "id", "fingerprint", F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
+        "id", "version", "fingerprint", F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with the smallest id of their group, with all their columns.
 
-    Rows that repeat an id count as one document. Rows without an id stay only
-    if no row of their group has one.
+    Rows that repeat an id and its text count as one document, and so do rows of
+    one id in one group. Rows without an id stay only if no row of their group has one.
     """
     groups = near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
     dropped = maybe_broadcast(written(
-        groups.where(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("dropped_id")).distinct(),
+        groups.where(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("dropped_id"), "version").distinct(),
         "dropped"))
-    return docs.join(dropped, docs[id_column].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    same = docs[id_column].eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(docs[text_column]) == dropped["version"])
+    return docs.join(dropped, same, "left_anti")

@@ -23,7 +23,12 @@ _RUNS, _CHECK = SequenceHash(31), SequenceHash(37)
 
 
 def run_places(docs: DataFrame, known: SeedFilter, gram: int, min_words: int) -> DataFrame:
-    """``run, check, id, at``: hashes and place of each run of ``min_words`` words whose least k-gram is known."""
+    """``run, check, at`` and the columns of ``docs`` but for ``text``, for each run of ``min_words`` words whose least k-gram is known.
+
+    ``run`` and ``check`` are hashes of the run's words, ``at`` is its first word.
+    """
+    kept = [i for i, name in enumerate(docs.columns) if name != "text"]
+    names = [docs.columns[i] for i in kept]
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def extend(batches):
@@ -37,10 +42,12 @@ def run_places(docs: DataFrame, known: SeedFilter, gram: int, min_words: int) ->
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(_RUNS.slices(found.hashes, start, start + min_words).view(np.int64)),
                          pa.array(check.astype(np.uint32).view(np.int32)),
-                         batch.column(0).take(pa.array(block.first + document)),
-                         pa.array((start - found.words.bounds[document]).astype(np.int32))], ["run", "check", "id", "at"])
+                         pa.array((start - found.words.bounds[document]).astype(np.int32)),
+                         *(batch.column(i).take(pa.array(block.first + document)) for i in kept)],
+                        ["run", "check", "at", *names])
 
-    return written(docs.mapInArrow(extend, f"run long, check int, id {docs.schema['id'].dataType.simpleString()}, at int"), "runs")
+    others = [f"{name} {docs.schema[name].dataType.simpleString()}" for name in names]
+    return written(docs.mapInArrow(extend, ", ".join(["run long, check int, at int", *others])), "runs")
 
 
 def run_holders(places: DataFrame) -> DataFrame:
@@ -51,9 +58,9 @@ def run_holders(places: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of ``min_words`` words of ``docs`` (``id, text``) that also stand in a row with a smaller id.
+    """Runs of ``min_words`` words of ``docs`` (``id, text, version``) that also stand in a row with a smaller id.
 
-    Returns ``id, cuts``: the word positions where each maximal repeat starts and
+    ``version`` tells the texts of a repeated id apart. Returns ``id, version, cuts``: the word positions where each maximal repeat starts and
     ends (exclusive), in turn. Runs are compared by 96-bit hashes of their words.
     """
     prepare_python(docs.sparkSession)
@@ -63,19 +70,19 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def join_runs(batches):
         for batch in batches:
             cuts = []
-            for starts in batch.column(1):
+            for starts in batch.column(2):
                 covered = np.sort(starts.values.to_numpy())
                 new = np.flatnonzero(np.diff(covered) > min_words)
                 cuts.append(np.stack([covered[np.append(0, new + 1)],
                                       covered[np.append(new, len(covered) - 1)] + min_words], axis=1).ravel())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), list_array(pa.array(np.concatenate(cuts), pa.int32()), np.array([len(c) for c in cuts]))],
-                ["id", "cuts"]) if cuts else pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([], pa.list_(pa.int32()))], ["id", "cuts"])
+                [*batch.columns[:2], list_array(pa.array(np.concatenate([*cuts, np.zeros(0, int)]), pa.int32()),
+                                                np.array([len(c) for c in cuts], int))], ["id", "version", "cuts"])
 
     places = run_places(docs, repeated_seeds(docs, gram, min_words), gram, min_words)
     later = places.join(run_holders(places).drop("last"), ["run", "check"]).where("first < id")
-    return later.groupBy("id").agg(F.collect_list("at").alias("at")).mapInArrow(join_runs, f"id {kind}, cuts array<int>")
+    return later.groupBy("id", "version").agg(F.collect_list("at").alias("at")).mapInArrow(
+        join_runs, f"id {kind}, version int, cuts array<int>")
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -86,10 +93,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     smaller id has the same words, judged on the input. Returns ``id, n_words,
     n_removed, kept_text`` (kept words joined by one space) and ``cuts`` (start
     and end word of each repeat, in turn). A null text has no words. A row
-    without an id is left whole. Rows that repeat an id are taken for one
-    document. Other columns are never read.
+    without an id is left whole. Rows that repeat an id are cut one by one, each
+    against the rows with smaller ids. Other columns are never read.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"),
+                       F.hash(text_column).alias("version"))
     cuts = maybe_broadcast(written(repeated_runs(docs.where("id is not null"), min_words), "cuts"))
 
     def cut(batches):
@@ -110,5 +118,5 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                  batch.column("cuts")], ["id", "n_words", "n_removed", "kept_text", "cuts"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.join(cuts, "id", "left").mapInArrow(
+    return docs.join(cuts, ["id", "version"], "left").mapInArrow(
         cut, f"id {kind}, n_words long, n_removed long, kept_text string, cuts array<int>")

@@ -1,6 +1,7 @@
 """Corpus operators against direct computations on small, made-up documents with odd rows."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -124,6 +125,14 @@ def test_line_dedup_ignores_all_white_space_around_lines(spark):
     assert found[0].text == rows[0][1] and all(found[i].text == f"\r\nown {i}\r" for i in range(1, 12))
 
 
+def test_line_dedup_keeps_the_order_of_very_many_lines(spark):
+    shared = [f"shared {i}" for i in range(40_000)]
+    rows = [(i, "\n".join(x for k, line in enumerate(shared) for x in ((line, f"own {i} {k}") if k % 1000 == 0 else (line,))), f"s{i}") for i in range(12)]
+    found = by_id(line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string").repartition(4)), "doc_id")
+    assert found[0].text == rows[0][1]
+    assert all(found[i].text == "\n".join(f"own {i} {k}" for k in range(0, 40_000, 1000)) for i in range(1, 12))
+
+
 def edits(a, b):
     """Fewest edits between a and any part of b."""
     row = [0] * (len(b) + 1)
@@ -162,6 +171,44 @@ def test_benchmark_passages_within_the_edit_budget(spark, docs):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_must_be_copied_word_for_word(spark):
+    items = ["What is two plus two?", "two plus", "Yes.", "", '"Name the 3 colours!"']
+    texts = ["x. WHAT is two, plus two? 4", "what is two plus twoo", "two plus", "two plus two", "yes", "oh yes", "name the 3 colours", None, "is two plus two what"]
+    frames = [spark.createDataFrame(list(enumerate(x)), f"{name} int, text string") for name, x in (("doc_id", texts), ("item_id", items))]
+    found = decontamination.find_passages(*frames).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 0, 0), (2, 1, 0), (4, 2, 0), (6, 4, 0)} and len(found) == 4
+    assert {r.doc_id for r in decontamination.drop_contaminated(*frames).collect()} == {1, 3, 5, 7, 8}
+
+
+def test_alignments_side_by_side():
+    draw = random.Random(5)
+    passages = ["".join(draw.choices("abcd ", k=draw.randint(40, 90))) for _ in range(300)]
+    regions, expected = [], []
+    for passage in passages:
+        letters = list(passage)
+        for _ in range(draw.randint(0, 5)):
+            letters[draw.randrange(len(letters))] = draw.choice(["", "z", "zz"])
+        region = ("".join(draw.choices("efgh", k=5)) + "".join(letters)).ljust(len(passage) + 16, "e")[: len(passage) + 16]
+        regions.append(region)
+        expected.append(min(4, edits(passage, region)))
+    codes = [[np.frombuffer(x.encode(), np.uint8) for x in part] for part in (passages, regions)]
+    assert np.minimum(decontamination.aligned_edits(*codes, 3), 4).tolist() == expected
+
+
+def test_items_with_a_common_opening_cost_little():
+    """Made-up exam questions that open alike, and a text that has the opening many times."""
+    draw = random.Random(7)
+    opening = sentence(draw, 16)
+    index = decontamination.PassageIndex([(i, f"{opening} {sentence(draw, 6)}") for i in range(200)])
+    took = []
+    for times in (20, 80):
+        block = next(text_blocks(pa.array([" ".join(f"{opening} {sentence(draw, 9)}" for _ in range(times))])))
+        start = time.process_time()
+        assert len(list(index.search(block))) == 0
+        took.append(time.process_time() - start)
+    assert took[1] < 12 * took[0] + 1
+
+
 def simhash_directly(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i: i + 4]) for i in range(max(1, len(words) - 3))] if words else []
@@ -219,6 +266,15 @@ def test_repeats_are_cut_where_a_smaller_id_has_them(docs, texts, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_a_repeated_id_costs_no_unique_text(spark):
+    draw = random.Random(4)
+    copied, unique = sentence(draw, 70), sentence(draw, 70)
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, unique)], "doc_id int, text string")
+    found = {(r.id, r.n_removed, r.kept_text) for r in substring_dedup.remove_repeats(docs).collect()}
+    assert found == {(1, 0, copied), (2, 70, ""), (2, 0, unique)}
+    assert {tuple(r) for r in simhash.keep_one_of_each_group(docs).collect()} == {(1, copied), (2, unique)}
+
+
 def test_suffix_neighbours_show_every_shared_passage(docs, texts, empty):
     holders, found = shared_runs(texts), by_id(suffix_arrays.repeated_spans(docs))
     for i, text in enumerate(texts):
@@ -287,6 +343,14 @@ def test_language_models_tell_made_up_languages_apart(spark, empty):
     assert by_id(language_id.identify(test, language_id.fit_models(empty)))[250].lang_pred == "und"
 
 
+def test_a_language_of_one_text_in_many_copies_has_a_model(spark):
+    draw = random.Random(2)
+    rows = [("la la lu li", "aa")] * 9000 + [(" ".join(draw.choices(["ung", "sch", "ein", "ter"], k=9)), "bb") for _ in range(50)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    models = language_id.fit_models(docs, sample_texts=100)
+    assert models.languages == ["aa", "bb"] and language_id.keep_known_languages(docs, models).count() == len(rows)
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     codes, begins = language_id.ngram_codes(next(text_blocks(pa.array(["some text of some words", "more text"]))))
     assert begins.tolist() == [0, 23, 32]
@@ -378,3 +442,13 @@ def test_document_scores(spark, texts, docs, empty):
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(t), sum(counts[w] > 0 for w in t), total)
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
     assert gated_lm.score_documents(empty, F.lit(True)).count() == 0
+
+
+def test_lexicon_of_more_equally_frequent_words_than_it_holds(spark, monkeypatch):
+    monkeypatch.setattr(gated_lm, "COMMON_WORDS", 500)
+    words = " ".join(f"w{i}" for i in range(3000))
+    docs = spark.createDataFrame([(0, words), (1, "w1 w2 new")], "doc_id int, text string")
+    found = by_id(gated_lm.score_documents(docs, F.col("doc_id") == 0))
+    assert (found[0].n_known, found[1].n_known, found[1].train_tokens) == (3001, 3, 3001)
+    base = [np.log10((n + 0.1) / (3001 + 0.1 * 3002)) for n in (1, 0)]
+    assert found[1].base_score == pytest.approx(3 * base[0] + base[1]) and found[0].base_score == pytest.approx(3001 * base[0])
