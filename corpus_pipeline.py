@@ -36,7 +36,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose documents so that the sources reach their target weights; ``mix_uses`` says how often each is used."""
-    return mixing.mix_sources(docs, mixing.weighted_quotas(), F.array("source")).where("mix_uses > 0")
+    return mixing.draw_mix(docs, mixing.weighted_quotas(), F.array("source"))
 
 
 STAGES = [
