@@ -12,7 +12,8 @@ from larder.session import build_session
 
 
 def _jobs(continuous: bool = False):
-    from larder.plans import catalog, evaluation, matching, meals, training_log, training_sets
+    from larder.plans import (caption_sets, catalog, evaluation, images, matching, meals, text_model, training_log,
+                              training_sets)
     from larder.sources import store
     from larder.streaming import jobs as streams
 
@@ -49,6 +50,10 @@ def _jobs(continuous: bool = False):
         "classifier-set": (training_sets.write_classifier_set, "export_path photo_store_path out_path"),
         "small-caption-set": (training_sets.write_small_caption_set, "catalog_path photo_store_path out_path"),
         "tokenize": (training_sets.write_tokenized_set, "tables_dir out_path"),
+        "finetune-set": (caption_sets.write_finetune_set, "tables_dir out_path"),
+        "evaluation-set": (caption_sets.write_evaluation_set, "tables_dir out_path"),
+        "held-out-perplexity": (text_model.write_held_out_perplexity, "tables_dir model_path out_path"),
+        "photo-deliveries": (images.load_photo_deliveries, "archives_path store_path quarantine_path"),
         "epoch-metrics": (training_log.write_epoch_metrics, "log_path out_path"),
         "stream-training": (stream_training, "source_path table_path checkpoint_path"),
         "stream-generations": (stream_generations, "source_path table_path checkpoint_path"),
