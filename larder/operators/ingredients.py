@@ -7,8 +7,8 @@ Plans are written so the catalog side is never shuffled whole:
   "salt" costs one partial row per task.
 * Pantry matching reduces the catalog to the sets of accepted items that its
   recipes hold before requests meet it.
-* Similarity joins the exploded catalog to the (small, size-checked, broadcast)
-  request items, and scores each pair where the recipe is read.
+* Similarity starts from each request's rarest items, and skips recipes whose
+  best possible score is too low; a pair is scored where the recipe is read.
 * Top-k per request is a ranked window with a ``rank <= k`` filter, which Spark
   plans as a partial ``WindowGroupLimit`` before the exchange.
 """
@@ -23,6 +23,8 @@ from larder.session import checkpointed
 
 # Largest request table broadcast to every task; larger ones are shuffled.
 BROADCAST_MAX_ROWS = 100_000
+# Recipes with a request's rarest items that set its score to beat, at least.
+FIRST_RECIPES = 100
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -171,6 +173,54 @@ def _lowest_pool(candidates: DataFrame, size: int, exclusion_key: str | None) ->
     return per_key.orderBy("recipe_id").limit(2 * size)
 
 
+def rarest_first(targets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``request_id, item, place, behind, earlier`` for each wanted item that a candidate has, the least frequent first.
+
+    ``behind`` is how many of the request's items, this one included, are as
+    frequent or more; ``earlier`` is how many candidates the rarer ones have.
+    """
+    wanted = targets.select("request_id", F.explode("target_items").alias("item"))
+    names = broadcast_if_small(wanted.select("item").distinct())
+    frequency = candidates.select(F.explode("items").alias("item")).join(names, "item", "left_semi").groupBy("item").count()
+    order = Window.partitionBy("request_id").orderBy("count", "item")
+    placed = wanted.join(frequency, "item").withColumns({
+        "place": F.row_number().over(order) - 1,
+        "behind": F.count("*").over(Window.partitionBy("request_id")),
+        "earlier": F.coalesce(F.sum("count").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))})
+    return placed.select("request_id", "item", "place", (F.col("behind") - F.col("place")).alias("behind"), "earlier")
+
+
+def compared_pairs(targets: DataFrame, wanted: DataFrame, candidates: DataFrame, exclusion_key: str | None = None) -> DataFrame:
+    """``request_id, recipe_id, Title, score`` of each pair that shares one of the ``wanted`` items and may reach ``least``.
+
+    A pair is scored once, at the rarest wanted item that it shares: from there on
+    at most ``behind`` items can be shared, which bounds the score.
+    """
+    key_cols = [F.col(exclusion_key).alias("_tkey")] if exclusion_key else []
+    ordered = wanted.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct("place", "item"))).alias("_order"))
+    requests = targets.select("request_id", "target_items", *key_cols).join(ordered.select("request_id", F.col("_order.item").alias("_order")), "request_id")
+    pairs = candidates.withColumn("item", F.explode("items")).join(broadcast_if_small(wanted.join(requests, "request_id")), "item")
+    shared = F.least("behind", F.size("items"))
+    pairs = pairs.where(shared / (F.size("target_items") + F.size("items") - shared) >= F.col("least") - 1e-9)
+    pairs = pairs.where(F.col("item") == F.array_intersect("_order", "items")[0])
+    if exclusion_key:
+        pairs = pairs.where(F.col(exclusion_key) != F.col("_tkey"))
+    return pairs.select("request_id", "recipe_id", "Title", jaccard("target_items", "items").alias("score"))
+
+
+def items_to_search(targets: DataFrame, candidates: DataFrame, k: int, exclusion_key: str | None = None) -> DataFrame:
+    """The wanted items that can bring a recipe among a request's ``k`` best, with ``least``, the score to beat.
+
+    Recipes that have the request's rarest items are scored first; the ``k``-th best of them sets the score.
+    """
+    wanted = checkpointed(rarest_first(targets, candidates))
+    first = compared_pairs(targets, wanted.where(F.col("earlier") < FIRST_RECIPES).withColumn("least", F.lit(0.0)), candidates, exclusion_key)
+    ranked = first.withColumn("_r", F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("score"), "recipe_id")))
+    reached = targets.select("request_id", F.size("target_items").alias("_size")).join(
+        ranked.where(F.col("_r") == k).select("request_id", F.col("score").alias("least")), "request_id", "left").fillna(0.0, ["least"])
+    return wanted.join(reached, "request_id").where(F.col("behind") / F.col("_size") >= F.col("least") - 1e-9).drop("_size")
+
+
 def top_similar(targets: DataFrame, candidates: DataFrame, k: int = 3,
                 exclusion_key: str | None = None) -> DataFrame:
     """Top ``k`` candidates per request by Jaccard score, ties to the lowest id.
@@ -180,19 +230,14 @@ def top_similar(targets: DataFrame, candidates: DataFrame, k: int = 3,
     Candidates whose exclusion key equals the request's are skipped. Zero
     scores still fill the list, from the lowest eligible ids.
 
-    A pair is scored where its first shared item meets. With broadcast targets
-    that is the task that reads the recipe, and each task sends on only its best
-    ``k`` per request.
+    Items that can't lead to a better score than recipes found so far, which are
+    the frequent ones such as salt, bring no further recipes.
     """
     key_cols = [exclusion_key] if exclusion_key else []
-    wanted = broadcast_if_small(targets.select("request_id", "target_items", *[F.col(c).alias("_tkey") for c in key_cols],
-                                               F.explode("target_items").alias("item")))
-    pairs = candidates.withColumn("item", F.explode("items")).join(wanted, "item")
-    pairs = pairs.where(F.col("item") == F.array_intersect("items", "target_items")[0])
-    if exclusion_key:
-        pairs = pairs.where(F.col(exclusion_key) != F.col("_tkey"))
+    candidates, targets = checkpointed(candidates), checkpointed(targets)
+    wanted = checkpointed(items_to_search(targets, candidates, k, exclusion_key))
     w = Window.partitionBy("request_id").orderBy(F.desc("score"), "recipe_id")
-    best_positive = (pairs.select("request_id", "recipe_id", "Title", jaccard("target_items", "items").alias("score"))
+    best_positive = (compared_pairs(targets, wanted, candidates, exclusion_key)
                      .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r"))
 
     pool_size = 2 * k - 1

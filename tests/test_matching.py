@@ -3,8 +3,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import ingredients as ing
 from larder.plans import catalog as pc
+from larder.operators import ingredients as ing
 from larder.plans import matching as pm
 from conftest import recipes_frame
 
@@ -63,6 +63,20 @@ def _brute_force(catalog_rows, targets, exclude_same_title):
     return out
 
 
+def test_frequent_items_bring_no_pairs(spark):
+    """Every made-up recipe has salt and water; only those with a request's rare items are compared."""
+    compared = []
+    for size in (500, 2000):
+        recipes = [(i, f"r{i}", ["salt", "water", f"rare{i // 5}", f"own{i}"]) for i in range(size)]
+        candidates = spark.createDataFrame(recipes, "recipe_id long, Title string, items array<string>")
+        targets = spark.createDataFrame([(n, ["salt", "water", f"rare{n}"]) for n in range(20)], "request_id long, target_items array<string>")
+        wanted = ing.items_to_search(targets, candidates, 3)
+        compared.append(ing.compared_pairs(targets, wanted, candidates).count())
+        found = ing.top_similar(targets, candidates).where("request_id = 7").orderBy("rank").collect()
+        assert [(r.recipe_id, r.score) for r in found] == [(35, 0.75), (36, 0.75), (37, 0.75)]
+    assert compared == [100, 100]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_similarity_matches_brute_force(spark, data_root, folder):
     sf001 = os.path.join(data_root, folder)
