@@ -33,7 +33,7 @@ JOIN_PATTERNS = 128
 #: Pieces below this share of a sequence are kept for the gaps that patterns leave.
 SMALL_SHARE = 1 / 8
 #: Texts between white space whose tokens a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A byte-level tokenizer never merges across the ends of these parts: words up to a stop, and runs of white space.
