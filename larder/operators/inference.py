@@ -42,27 +42,37 @@ GENERATION_SCHEMA = T.StructType([
 ])
 
 
-def generate_texts(images: DataFrame, make_generator, preset: str = "beam10-prose") -> DataFrame:
+def generate_texts(images: DataFrame, make_generator, preset: str = "beam10-prose", prompt: str | None = None) -> DataFrame:
     """Run a generator over ``(image_id, path, height, width, channels, data)`` rows.
 
     ``make_generator()`` is called once per task and returns
-    ``generate(row, settings) -> str``; ``settings`` is the decoding preset.
+    ``generate(row, settings) -> str``; ``settings`` is the decoding preset,
+    with the caller's ``prompt`` in place of its own if there is one.
     """
-    settings = dict(DECODING_PRESETS[preset])
+    settings = DECODING_PRESETS[preset] | ({"prompt": prompt} if prompt is not None else {})
+    return _generate(images, make_generator, {preset: settings})
 
+
+def generate_for_prompts(images: DataFrame, make_generator, prompts: dict[str, str], preset: str = "beam10-prose") -> DataFrame:
+    """As :func:`generate_texts`, once for each named prompt while a photo is at hand; the name replaces the preset's."""
+    return _generate(images, make_generator, {name: DECODING_PRESETS[preset] | {"prompt": p} for name, p in prompts.items()})
+
+
+def _generate(images: DataFrame, make_generator, runs: dict[str, dict]) -> DataFrame:
     def run(batches):
         generate = make_generator()
         for pdf in batches:
-            texts, errors = [], []
-            for row in pdf.itertuples(index=False):
-                try:
-                    texts.append(generate(row, settings))
-                    errors.append(None)
-                except Exception as exc:
-                    texts.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"image_id": pdf["image_id"], "image_path": pdf["path"],
-                                "preset": preset, "text": texts, "error": errors})
+            for name, settings in runs.items():
+                texts, errors = [], []
+                for row in pdf.itertuples(index=False):
+                    try:
+                        texts.append(generate(row, settings))
+                        errors.append(None)
+                    except Exception as exc:
+                        texts.append(None)
+                        errors.append(f"{type(exc).__name__}: {exc}")
+                yield pd.DataFrame({"image_id": pdf["image_id"], "image_path": pdf["path"],
+                                    "preset": name, "text": texts, "error": errors})
 
     ship_package(images.sparkSession)
     return spread_for_python(images.select("image_id", "path", "height", "width", "channels", "data")).mapInPandas(
@@ -76,7 +86,8 @@ def colour_captioner():
     """Factory of a tiny deterministic captioner, standing in for a trained model.
 
     Titles come from the photo's file name, ingredients from the photo's
-    dominant colours; unreadable pixels raise, as a real model would.
+    dominant colours; unreadable pixels raise, as a real model would. A prompt
+    that names section markers gets those sections, any other gets all three.
     """
     def generate(row, settings) -> str:
         tensor, err = pixels_to_tensor(row.data, row.height, row.width, row.channels)
@@ -88,6 +99,8 @@ def colour_captioner():
         words = [_COLOUR_WORDS[int(i) * 2 + (1 if mean[int(i)] > 0 else 0)] for i in order[:2]]
         stem = (row.path or "").rsplit("/", 1)[-1].rsplit(".", 1)[0].replace("-", " ").replace("_", " ")
         steps = int(settings.get("num_beams", 1))
-        return (f"TITLE: {stem.title()}\nINGREDIENTS: {', '.join(words)}, salt\n"
-                f"INSTRUCTIONS: Combine the {words[0]} and {words[1]}. Cook {steps} minutes.")
+        sections = {"TITLE:": stem.title(), "INGREDIENTS:": f"{', '.join(words)}, salt",
+                    "INSTRUCTIONS:": f"Combine the {words[0]} and {words[1]}. Cook {steps} minutes."}
+        asked = [marker for marker in sections if marker in settings["prompt"]] or list(sections)
+        return "\n".join(f"{marker} {sections[marker]}" for marker in asked)
     return generate

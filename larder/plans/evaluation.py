@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from larder.functions import text as tx
 from larder.operators import generations as gen
+from larder.operators import images as img
+from larder.operators import inference
 from larder.operators import metrics
 from larder.operators import models
 from larder.plans.catalog import TEXT_COLUMNS, read_catalog
+from larder.session import checkpointed
 from larder.sources.tables import load
 
 
@@ -44,6 +47,34 @@ def run_inference_postprocess(spark: SparkSession, generations_path: str, templa
         .write.text(f"{out_path}/text")
 
 
+#: Prompts to compare where the caller names none.
+PROMPTS = {"prose": "Describe the recipe for the dish in this photo.",
+           "sections": "Generate a recipe. TITLE: INGREDIENTS: INSTRUCTIONS:",
+           "title": "TITLE:"}
+
+
+def compare_prompts(pixels: DataFrame, files: DataFrame, catalog: DataFrame, prompts: dict[str, str],
+                    make_generator=inference.colour_captioner) -> DataFrame:
+    """Generate a text for every photo under each prompt and grade it against the recipes with that photo.
+
+    One row per prompt: ``run_id`` (its name), ``prompt``, ``n_photos``, ``n_failed``,
+    then the scores over the ``n`` pairs of a text and a recipe. Failed photos count as empty text.
+    """
+    texts = checkpointed(inference.generate_for_prompts(pixels, make_generator, prompts).withColumnsRenamed(
+        {"preset": "run_id", "image_id": "generation_id"}))
+    counts = texts.groupBy("run_id").agg(F.count("*").alias("n_photos"), F.count("error").alias("n_failed"))
+    generations = texts.join(img.resolve_images(catalog, files), "image_path")
+    scores = metrics.score_summary(metrics.pair_scores(metrics.graded_pairs(generations, catalog)))
+    named = pixels.sparkSession.createDataFrame(list(prompts.items()), "run_id string, prompt string")
+    return named.join(counts, "run_id", "left").fillna(0, ["n_photos", "n_failed"]).join(scores, "run_id", "left")
+
+
+def compare_prompts_query(spark: SparkSession, tables_dir: str, prompts: dict[str, str] | None = None) -> DataFrame:
+    files = load(spark, tables_dir, "image_files").select("path", "file_name")
+    return compare_prompts(load(spark, tables_dir, "pixels"), files, read_catalog(spark, tables_dir, TEXT_COLUMNS + ["Image_Name"]),
+                           prompts or PROMPTS)
+
+
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.graded_pairs(_generations(spark, tables_dir), read_catalog(spark, tables_dir, TEXT_COLUMNS))
 
