@@ -136,7 +136,11 @@ def search_meal_plans(catalog: DataFrame, requests: DataFrame, attempts: int = 5
               .groupBy("request_id", "attempt").agg(
                   F.array_sort(F.collect_list("recipe_id")).alias("recipe_ids"),
                   *[F.sum(m).alias(m) for m in MACROS]))
-    scored = totals.join(targets, "request_id").withColumn("score", plan_score())
+    return winning_plans(totals.join(targets, "request_id").withColumn("score", plan_score()), good_enough)
+
+
+def winning_plans(scored: DataFrame, good_enough: float = 10.0) -> DataFrame:
+    """Of each request's scored attempts, the earliest under ``good_enough``, else the earliest with the lowest score."""
     order = Window.partitionBy("request_id").orderBy(
         (F.col("score") >= good_enough),
         F.when(F.col("score") < good_enough, F.lit(0.0)).otherwise(F.col("score")),

@@ -39,11 +39,7 @@ def test_plan_vs_target_golden(spark):
 def test_search_winner_rule(spark):
     scored = spark.createDataFrame([(1, 1, 40.0), (1, 2, 9.0), (1, 3, 2.0), (2, 1, 40.0), (2, 2, 12.0),
                                     (2, 3, 12.0)], "request_id long, attempt int, score double")
-    from pyspark.sql import Window
-    order = Window.partitionBy("request_id").orderBy(
-        F.col("score") >= 10, F.when(F.col("score") < 10, 0.0).otherwise(F.col("score")), "attempt")
-    best = {r.request_id: r.attempt for r in scored.withColumn("r", F.row_number().over(order))
-            .where("r = 1").collect()}
+    best = {r.request_id: r.attempt for r in nutrition.winning_plans(scored).collect()}
     assert best == {1: 2, 2: 2}
 
 
