@@ -12,10 +12,11 @@ from larder.session import build_session
 
 
 def _jobs(continuous: bool = False):
-    from larder.plans import (caption_sets, catalog, evaluation, images, matching, meals, text_model, training_log,
-                              training_sets)
+    from larder.plans import (caption_sets, catalog, evaluation, images, matching, meals, photo_classifier, text_model,
+                              training_log, training_sets)
     from larder.sources import store
     from larder.streaming import jobs as streams
+    from larder.streaming import photo_lookup
 
     def merge(spark, updates_path, catalog_path):
         store.merge_into(spark, catalog_path, spark.read.parquet(updates_path), ["recipe_id"], ["updated_at"])
@@ -31,6 +32,10 @@ def _jobs(continuous: bool = False):
     def stream_generations(spark, source, table, checkpoint):
         streams.start_generation_monitor(spark, source, table, checkpoint, once=once).awaitTermination()
 
+    def stream_photos(spark, source, model, catalog_path, table, checkpoint):
+        recipes = store.read_keyed_table(spark, catalog_path)
+        photo_lookup.start_photo_lookup(spark, source, model, recipes, table, checkpoint, once=once).awaitTermination()
+
     def ingest_csv(spark, export_path, catalog_path):
         return catalog.run_ingest(spark, export_path, catalog_path, fmt="csv")
 
@@ -54,6 +59,8 @@ def _jobs(continuous: bool = False):
         "evaluation-set": (caption_sets.write_evaluation_set, "tables_dir out_path"),
         "held-out-perplexity": (text_model.write_held_out_perplexity, "tables_dir model_path out_path"),
         "photo-deliveries": (images.load_photo_deliveries, "archives_path store_path quarantine_path"),
+        "photo-classifier": (photo_classifier.run_photo_classifier, "photos_path model_path out_path"),
+        "stream-photos": (stream_photos, "source_path model_path catalog_path table_path checkpoint_path"),
         "epoch-metrics": (training_log.write_epoch_metrics, "log_path out_path"),
         "stream-training": (stream_training, "source_path table_path checkpoint_path"),
         "stream-generations": (stream_generations, "source_path table_path checkpoint_path"),

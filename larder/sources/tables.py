@@ -48,6 +48,15 @@ BATCH_LOSS_SCHEMA = T.StructType([
     T.StructField("logged_at", T.TimestampType()),
 ])
 
+DISH_PHOTO_SCHEMA = T.StructType([
+    T.StructField("photo_id", T.LongType()),
+    T.StructField("dish", T.StringType()),
+    T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("channels", T.IntegerType()),
+    T.StructField("data", T.BinaryType()),
+])
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

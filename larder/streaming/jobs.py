@@ -44,7 +44,8 @@ def as_stream_path(path: str) -> str:
     return f"{stripped[:-1]}[{stripped[-1]}]" if is_file else path
 
 
-def _source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    """A Parquet table as a file stream."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -75,7 +76,7 @@ def start_catalog_upsert(spark: SparkSession, source_path: str, catalog_path: st
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge_into(batch.sparkSession, catalog_path, batch, ["recipe_id"], ["updated_at"], writer, batch_id)
 
-    stream = _source(spark, source_path, RECIPE_SCHEMA, max_files_per_trigger)
+    stream = table_stream(spark, source_path, RECIPE_SCHEMA, max_files_per_trigger)
     return _start(stream, merge, checkpoint_path, once)
 
 
@@ -98,7 +99,7 @@ def start_training_monitor(spark: SparkSession, source_path: str, table_path: st
         metrics = training.epoch_metrics(current, seen)
         store.merge_into(session, f"{table_path}/epochs", metrics, training.EPOCH_KEY, ["_seen"], writer, batch_id)
 
-    stream = _source(spark, source_path, BATCH_LOSS_SCHEMA, max_files_per_trigger)
+    stream = table_stream(spark, source_path, BATCH_LOSS_SCHEMA, max_files_per_trigger)
     return _start(stream, merge, checkpoint_path, once)
 
 
@@ -129,7 +130,7 @@ def start_generation_monitor(spark: SparkSession, source_path: str, table_path:
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge_into(batch.sparkSession, table_path, batch, ["generation_id"], ["created_at"], writer, batch_id)
 
-    flags = generation_flags(_source(spark, source_path, GENERATION_SCHEMA, max_files_per_trigger))
+    flags = generation_flags(table_stream(spark, source_path, GENERATION_SCHEMA, max_files_per_trigger))
     return _start(flags, merge, checkpoint_path, once)
 
 
@@ -138,7 +139,8 @@ def read_monitor_table(spark: SparkSession, path: str) -> DataFrame:
     return hourly_generation_counts(store.read_keyed_table(spark, path))
 
 
-def _run_to_end(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until the stream has consumed what there is; fail if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
@@ -149,7 +151,7 @@ def streaming_catalog_upsert_query(spark: SparkSession, tables_dir: str) -> Data
     from larder.session import scratch_path
     from larder.sources.tables import table_path
     root = scratch_path(spark, "catalog-stream")
-    _run_to_end(start_catalog_upsert(spark, table_path(tables_dir, "recipes"), f"{root}/catalog",
+    run_to_end(start_catalog_upsert(spark, table_path(tables_dir, "recipes"), f"{root}/catalog",
                                      f"{root}/checkpoint"))
     return store.read_keyed_table(spark, f"{root}/catalog")
 
@@ -159,7 +161,7 @@ def streaming_training_monitor_query(spark: SparkSession, tables_dir: str) -> Da
     from larder.session import scratch_path
     from larder.sources.tables import table_path
     root = scratch_path(spark, "training-stream")
-    _run_to_end(start_training_monitor(spark, table_path(tables_dir, "batch_losses"), f"{root}/table",
+    run_to_end(start_training_monitor(spark, table_path(tables_dir, "batch_losses"), f"{root}/table",
                                        f"{root}/checkpoint"))
     return read_epoch_table(spark, f"{root}/table")
 
@@ -169,6 +171,6 @@ def streaming_generation_monitor_query(spark: SparkSession, tables_dir: str) ->
     from larder.session import scratch_path
     from larder.sources.tables import table_path
     root = scratch_path(spark, "generation-stream")
-    _run_to_end(start_generation_monitor(spark, table_path(tables_dir, "generations"), f"{root}/table",
+    run_to_end(start_generation_monitor(spark, table_path(tables_dir, "generations"), f"{root}/table",
                                          f"{root}/checkpoint"))
     return read_monitor_table(spark, f"{root}/table")
