@@ -15,11 +15,12 @@ def _jobs(continuous: bool = False):
     from larder.plans import (caption_sets, catalog, evaluation, images, matching, meals, photo_classifier, text_model,
                               training_log, training_sets)
     from larder.sources import store
+    from larder.sources.tables import RECIPE_VERSIONS
     from larder.streaming import jobs as streams
     from larder.streaming import photo_lookup
 
     def merge(spark, updates_path, catalog_path):
-        store.merge_into(spark, catalog_path, spark.read.parquet(updates_path), ["recipe_id"], ["updated_at"])
+        store.merge_into(spark, catalog_path, spark.read.parquet(updates_path), *RECIPE_VERSIONS)
 
     once = not continuous
 
@@ -33,7 +34,7 @@ def _jobs(continuous: bool = False):
         streams.start_generation_monitor(spark, source, table, checkpoint, once=once).awaitTermination()
 
     def stream_photos(spark, source, model, catalog_path, table, checkpoint):
-        recipes = store.read_keyed_table(spark, catalog_path)
+        recipes = store.read_keyed_table(spark, catalog_path, *RECIPE_VERSIONS)
         photo_lookup.start_photo_lookup(spark, source, model, recipes, table, checkpoint, once=once).awaitTermination()
 
     def ingest_csv(spark, export_path, catalog_path):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larder.functions import text as tx
 from larder.operators import catalog as cat
 from larder.operators import ingredients as ing
-from larder.sources.tables import load
+from larder.sources.tables import RECIPE_VERSIONS, load
 
 
 TEXT_COLUMNS = ["Title", "Ingredients", "Instructions"]
@@ -168,7 +168,7 @@ def ingest_stats(export: DataFrame) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, export_path: str, catalog_path: str, fmt: str = "parquet") -> dict:
-    """Job: check the export's columns, then write its current catalog.
+    """Job: check the export's columns, then write its current catalog; a catalog that is there already takes its newer versions.
 
     Fails before writing anything when a required column is missing. Returns
     the ingest statistics (input rows, exact copies, superseded versions).
@@ -180,7 +180,7 @@ def run_ingest(spark: SparkSession, export_path: str, catalog_path: str, fmt: st
     else:
         export = cat.conform_schema(spark.read.format(fmt).load(export_path))
     stats = ingest_stats(export).first().asDict()
-    store.write_keyed_table(export, catalog_path, ["recipe_id"], ["updated_at"])
+    store.merge_into(spark, catalog_path, export, *RECIPE_VERSIONS)
     return stats
 
 

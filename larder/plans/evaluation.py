@@ -13,7 +13,7 @@ from larder.operators import metrics
 from larder.operators import models
 from larder.plans.catalog import TEXT_COLUMNS, read_catalog
 from larder.session import checkpointed
-from larder.sources.tables import load
+from larder.sources.tables import RECIPE_VERSIONS, load
 
 
 def _generations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def compare_runs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_score_report(spark: SparkSession, generations_path: str, catalog_path: str, out_path: str) -> None:
     """Job: grade every run and write one report line per run."""
     from larder.sources.store import read_keyed_table
-    pairs = metrics.graded_pairs(spark.read.parquet(generations_path), read_keyed_table(spark, catalog_path))
+    pairs = metrics.graded_pairs(spark.read.parquet(generations_path), read_keyed_table(spark, catalog_path, *RECIPE_VERSIONS))
     summary = metrics.score_summary(metrics.pair_scores(pairs))
     summary.select(F.format_string(
         "%s\tn=%d\tBLEU-4=%.6f\tROUGE-L=%.6f\tMETEOR=%.6f\ttitle F1=%.6f\terror rate=%.2f%%",

@@ -21,7 +21,7 @@ from larder.operators.ranking import with_cutoff_flags
 from larder.plans.catalog import CATALOG_CTE, TEXT_COLUMNS, read_catalog
 from larder.session import checkpoint_root, file_versions
 from larder.sources import store
-from larder.sources.tables import load
+from larder.sources.tables import RECIPE_VERSIONS, load
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def write_caption_training_set(spark: SparkSession, catalog_path: str, photo_sto
     Writes ``<out>/sample_csv`` (headered CSV of the sample) and
     ``<out>/sets/split=train|val`` (Parquet).
     """
-    catalog = store.read_keyed_table(spark, catalog_path)
+    catalog = store.read_keyed_table(spark, catalog_path, *RECIPE_VERSIONS)
     files = spark.read.parquet(photo_store_path).select("path", "file_name")
     from larder.sources.csv import write_csv
     built = caption_training_set(catalog, files).checkpoint(eager=True)
@@ -149,7 +149,7 @@ def write_small_caption_set(spark: SparkSession, catalog_path: str, photo_store_
     """Job: materialise the compact captioning set from a catalog table and a
     photo-store listing at ``out_path`` (reused when complete)."""
     def build():
-        catalog = store.read_keyed_table(spark, catalog_path)
+        catalog = store.read_keyed_table(spark, catalog_path, *RECIPE_VERSIONS)
         files = spark.read.parquet(photo_store_path).select("path", "file_name")
         return small_caption_set(catalog, files)
     return store.materialize(spark, out_path, build)

@@ -92,12 +92,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return os.path.exists(path)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files and folders in ``path``; none if it is absent."""
-    fs, hpath = _hadoop_path(spark, path)
-    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
-
-
 def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, length and modification time of a file, or of each file in a folder, in name order."""
     fs, hpath = _hadoop_path(spark, path)

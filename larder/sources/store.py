@@ -1,31 +1,22 @@
-"""Keyed Parquet tables that take newer versions of their rows.
-
-Every write adds a folder of files that never change again. The table's rows
-are the newest version of each key over all of them, so a write that is
-repeated, or that stopped midway and runs again, changes nothing.
-
-``<table>/parts/<writer>-<number>`` holds what one merge or one micro-batch
-brought. From time to time the parts are folded into a base, one row per key.
-A small file ``<table>/bases/<number>.json`` names the base and the parts it
-contains, as the last number of each writer. It is renamed into place when the
-base is complete; the highest number counts. Until then readers use the base
-before it, and a part that arrives meanwhile stays a part.
+"""Keyed Parquet tables that take newer versions of their rows, and sets that are built once.
+
+A keyed table is a folder of Parquet files. Each merge and each micro-batch adds
+a folder ``<table>/merge=<name>`` that never changes again; readers take the
+newest version of every key over all of them. So a merge that is repeated, or
+that stopped midway and runs again, changes nothing, and writers don't wait for
+one another.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.session import list_names, path_exists, read_small_file, rename_path, write_marker
+from larder.session import path_exists, read_small_file, rename_path, write_marker
 
 COMPLETE_MARKER = "_COMPLETE"
-#: Parts that readers merge themselves before a writer folds them into a new base.
-MAX_PARTS = 16
 
 
 def newest_versions(df: DataFrame, key: list[str], version: list[str]) -> DataFrame:
@@ -35,80 +26,24 @@ def newest_versions(df: DataFrame, key: list[str], version: list[str]) -> DataFr
     return best.select(*[F.col(c) if c in key else F.col(f"_v.{c}").alias(c) for c in df.columns])
 
 
-def _base(spark: SparkSession, path: str) -> dict:
-    """The newest base: its ``number``, ``rows`` (a folder or None), the parts it ``holds``, ``key`` and ``version``."""
-    numbers = [int(n.removesuffix(".json")) for n in list_names(spark, f"{path}/bases") if n.endswith(".json")]
-    if not numbers:
-        return {"number": -1, "rows": None, "holds": {}}
-    return json.loads(read_small_file(spark, f"{path}/bases/{max(numbers)}.json")) | {"number": max(numbers)}
-
-
-def _set_base(spark: SparkSession, path: str, base: dict) -> None:
-    """Make ``base`` the next one. If another writer was first, its base stands."""
-    draft = f"{path}/bases/{uuid.uuid4().hex}.draft"
-    write_marker(spark, draft, json.dumps(base))
-    rename_path(spark, draft, f"{path}/bases/{base['number'] + 1}.json")
-
-
-def _parts(spark: SparkSession, path: str, base: dict) -> list[tuple[str, int]]:
-    """Writer and number of each complete part that the base doesn't hold."""
-    names = [n.rpartition("-") for n in list_names(spark, f"{path}/parts")]
-    found = [(writer, int(number)) for writer, _, number in names if int(number) > base["holds"].get(writer, -1)]
-    return sorted(p for p in found if path_exists(spark, f"{path}/parts/{p[0]}-{p[1]}/_SUCCESS"))
-
-
-def _rows(spark: SparkSession, path: str, base: dict, parts: list[tuple[str, int]]) -> DataFrame:
-    folders = [f"{path}/bases/{base['rows']}"] if base["rows"] else []
-    folders += [f"{path}/parts/{writer}-{number}" for writer, number in parts]
-    if not folders:
-        raise FileNotFoundError(f"no keyed table at {path}")
-    rows = reduce(DataFrame.unionByName, [spark.read.parquet(f) for f in folders])
-    return newest_versions(rows, base["key"], base["version"]) if parts else rows
-
-
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table's current rows, one for each key."""
-    base = _base(spark, path)
-    return _rows(spark, path, base, _parts(spark, path, base))
+def read_keyed_table(spark: SparkSession, path: str, key: list[str], version: list[str]) -> DataFrame:
+    """The table's current rows, one for each key. Filters on the key reach the files."""
+    return newest_versions(spark.read.parquet(path).drop("merge"), key, version)
 
 
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: list[str], version: list[str],
-               writer: str | None = None, number: int = 0) -> None:
+               name: str | None = None) -> None:
     """Merge ``updates`` into the table at ``path``, which is created if absent; newest versions win.
 
-    A stream passes its own name as ``writer`` (without blanks or slashes) and
-    counts its batches with ``number``; of a batch that comes again, the first copy stands.
+    A stream names each micro-batch; of one that comes again, the first copy
+    stands. Rows lie in key order, so readers of a few keys skip most of a file.
     """
-    base = _base(spark, path)
-    if base["number"] < 0:
-        _set_base(spark, path, base | {"key": key, "version": version})
-    part = f"{writer or uuid.uuid4().hex}-{number}"
-    if number > base["holds"].get(writer, -1):
-        rows = f"{path}/drafts/{uuid.uuid4().hex}"
-        newest_versions(updates, key, version).write.parquet(rows)
-        rename_path(spark, rows, f"{path}/parts/{part}")
-    if len(_parts(spark, path, _base(spark, path))) > MAX_PARTS:
-        compact(spark, path)
-
-
-def compact(spark: SparkSession, path: str) -> int:
-    """Fold all parts into a new base; returns how many there were. Nothing is deleted."""
-    base = _base(spark, path)
-    parts = _parts(spark, path, base)
-    if parts:
-        rows = f"rows-{uuid.uuid4().hex}"
-        _rows(spark, path, base, parts).write.parquet(f"{path}/bases/{rows}")
-        _set_base(spark, path, base | {"rows": rows, "holds": base["holds"] | dict(parts)})
-    return len(parts)
-
-
-def write_keyed_table(rows: DataFrame, path: str, key: list[str], version: list[str]) -> None:
-    """Create the table at ``path`` from ``rows``, or replace what it holds."""
-    spark, base, folder = rows.sparkSession, _base(rows.sparkSession, path), f"rows-{uuid.uuid4().hex}"
-    parts = _parts(spark, path, base)
-    newest_versions(rows, key, version).write.parquet(f"{path}/bases/{folder}")
-    _set_base(spark, path, {"number": base["number"], "rows": folder, "holds": base["holds"] | dict(parts),
-                            "key": key, "version": version})
+    folder = f"{path}/merge={name or uuid.uuid4().hex}"
+    if not path_exists(spark, folder):
+        # readers ignore folders whose name begins with an underscore
+        draft = f"{path}/_drafts/{uuid.uuid4().hex}"
+        newest_versions(updates, key, version).sortWithinPartitions(*key).write.parquet(draft)
+        rename_path(spark, draft, folder)
 
 
 def materialize(spark: SparkSession, path: str, build, fmt: str = "parquet") -> DataFrame:

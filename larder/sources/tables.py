@@ -26,6 +26,9 @@ RECIPE_SCHEMA = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+#: Key and version columns of a recipe catalog.
+RECIPE_VERSIONS = (["recipe_id"], ["updated_at"])
+
 RECIPE_COLUMNS = [f.name for f in RECIPE_SCHEMA.fields]
 
 GENERATION_SCHEMA = T.StructType([

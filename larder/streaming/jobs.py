@@ -1,8 +1,8 @@
 """Structured Streaming versions of the catalog and monitoring jobs.
 
-Each job reads its table as a file stream. Every micro-batch becomes a part of a
+Each job reads its table as a file stream. Every micro-batch becomes a folder of a
 keyed table (see :mod:`larder.sources.store`), named by the stream and the
-batch's number, so a batch that is repeated after a restart replaces itself and
+batch's number, so a batch that is repeated after a restart adds nothing and
 streams with checkpoints of their own don't meet. No row is dropped for
 arriving late.
 
@@ -24,7 +24,12 @@ from larder.functions import text as tx
 from larder.operators import training
 from larder.session import read_small_file, write_marker
 from larder.sources import store
-from larder.sources.tables import BATCH_LOSS_SCHEMA, GENERATION_SCHEMA, RECIPE_SCHEMA
+from larder.sources.tables import BATCH_LOSS_SCHEMA, GENERATION_SCHEMA, RECIPE_SCHEMA, RECIPE_VERSIONS
+
+#: Key and version columns of the tables that the monitors keep.
+BATCH_VERSIONS = (training.BATCH_KEY, ["logged_at", "loss", "accuracy"])
+EPOCH_VERSIONS = (training.EPOCH_KEY, ["_seen"])
+GENERATION_VERSIONS = (["generation_id"], ["created_at"])
 
 
 def as_stream_path(path: str) -> str:
@@ -74,12 +79,22 @@ def start_catalog_upsert(spark: SparkSession, source_path: str, catalog_path: st
     writer = _writer(spark, checkpoint_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_into(batch.sparkSession, catalog_path, batch, ["recipe_id"], ["updated_at"], writer, batch_id)
+        store.merge_into(batch.sparkSession, catalog_path, batch, *RECIPE_VERSIONS, f"{writer}-{batch_id}")
 
     stream = table_stream(spark, source_path, RECIPE_SCHEMA, max_files_per_trigger)
     return _start(stream, merge, checkpoint_path, once)
 
 
+def touched_epochs(batches: DataFrame, news: DataFrame) -> DataFrame:
+    """The rows of ``batches`` whose run, epoch and split occur in ``news``.
+
+    The range of runs and epochs is looked up first, as the scan can skip files by it.
+    """
+    span = news.agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("run_id", "epoch") for f in (F.min, F.max))).first()
+    near = [F.col(c).between(span[f"min_{c}"], span[f"max_{c}"]) for c in ("run_id", "epoch")]
+    return batches.where(near[0] & near[1]).join(news.select(*training.EPOCH_KEY).distinct(), training.EPOCH_KEY, "left_semi")
+
+
 def start_training_monitor(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
                            max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
     """Stream the batch log; maintain ``<table>/batches`` and ``<table>/epochs``.
@@ -90,14 +105,11 @@ def start_training_monitor(spark: SparkSession, source_path: str, table_path: st
     writer = _writer(spark, checkpoint_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        store.merge_into(session, f"{table_path}/batches", batch, training.BATCH_KEY, ["logged_at", "loss", "accuracy"],
-                         writer, batch_id)
-        touched = batch.select(*training.EPOCH_KEY).distinct()
-        current = store.read_keyed_table(session, f"{table_path}/batches").join(touched, training.EPOCH_KEY, "left_semi")
+        session, name = batch.sparkSession, f"{writer}-{batch_id}"
+        store.merge_into(session, f"{table_path}/batches", batch, *BATCH_VERSIONS, name)
+        current = touched_epochs(store.read_keyed_table(session, f"{table_path}/batches", *BATCH_VERSIONS), batch)
         seen = F.sum(F.unix_micros("logged_at").cast("decimal(38,0)")).alias("_seen")
-        metrics = training.epoch_metrics(current, seen)
-        store.merge_into(session, f"{table_path}/epochs", metrics, training.EPOCH_KEY, ["_seen"], writer, batch_id)
+        store.merge_into(session, f"{table_path}/epochs", training.epoch_metrics(current, seen), *EPOCH_VERSIONS, name)
 
     stream = table_stream(spark, source_path, BATCH_LOSS_SCHEMA, max_files_per_trigger)
     return _start(stream, merge, checkpoint_path, once)
@@ -105,7 +117,7 @@ def start_training_monitor(spark: SparkSession, source_path: str, table_path: st
 
 def read_epoch_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The epoch metrics that a training monitor keeps."""
-    return store.read_keyed_table(spark, f"{table_path}/epochs").drop("_seen")
+    return store.read_keyed_table(spark, f"{table_path}/epochs", *EPOCH_VERSIONS).drop("_seen")
 
 
 def generation_flags(generations: DataFrame) -> DataFrame:
@@ -128,7 +140,7 @@ def start_generation_monitor(spark: SparkSession, source_path: str, table_path:
     writer = _writer(spark, checkpoint_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_into(batch.sparkSession, table_path, batch, ["generation_id"], ["created_at"], writer, batch_id)
+        store.merge_into(batch.sparkSession, table_path, batch, *GENERATION_VERSIONS, f"{writer}-{batch_id}")
 
     flags = generation_flags(table_stream(spark, source_path, GENERATION_SCHEMA, max_files_per_trigger))
     return _start(flags, merge, checkpoint_path, once)
@@ -136,7 +148,7 @@ def start_generation_monitor(spark: SparkSession, source_path: str, table_path:
 
 def read_monitor_table(spark: SparkSession, path: str) -> DataFrame:
     """Hourly counts over all generations that a monitor has seen."""
-    return hourly_generation_counts(store.read_keyed_table(spark, path))
+    return hourly_generation_counts(store.read_keyed_table(spark, path, *GENERATION_VERSIONS))
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -153,7 +165,7 @@ def streaming_catalog_upsert_query(spark: SparkSession, tables_dir: str) -> Data
     root = scratch_path(spark, "catalog-stream")
     run_to_end(start_catalog_upsert(spark, table_path(tables_dir, "recipes"), f"{root}/catalog",
                                      f"{root}/checkpoint"))
-    return store.read_keyed_table(spark, f"{root}/catalog")
+    return store.read_keyed_table(spark, f"{root}/catalog", *RECIPE_VERSIONS)
 
 
 def streaming_training_monitor_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,14 +8,14 @@ from larder.plans import catalog as pc
 from larder.plans import evaluation as pe
 from larder.plans import training_sets as pts
 from larder.sources import store
-from larder.sources.tables import load
+from larder.sources.tables import RECIPE_VERSIONS, load
 
 
 def test_ingest_writes_catalog_and_reports(spark, tmp_path, sf001):
     out = str(tmp_path / "catalog")
     stats = pc.run_ingest(spark, f"{sf001}/recipes.parquet", out)
     raw = load(spark, sf001, "recipes")
-    table = store.read_keyed_table(spark, out)
+    table = store.read_keyed_table(spark, out, *RECIPE_VERSIONS)
     assert stats["input_rows"] == raw.count()
     assert stats["catalog_rows"] == table.count() == raw.select("recipe_id").distinct().count()
     assert stats["exact_copies"] + stats["superseded_versions"] == stats["input_rows"] - stats["catalog_rows"]
@@ -31,7 +31,7 @@ def test_ingest_fails_before_writing(spark, tmp_path, sf001):
     renamed = str(tmp_path / "renamed")
     load(spark, sf001, "recipes").withColumnRenamed("Image_Name", " photo image ").write.parquet(renamed)
     pc.run_ingest(spark, renamed, str(tmp_path / "ok"))
-    assert "Image_Name" in store.read_keyed_table(spark, str(tmp_path / "ok")).columns
+    assert "Image_Name" in store.read_keyed_table(spark, str(tmp_path / "ok"), *RECIPE_VERSIONS).columns
 
 
 def test_text_reports(spark, tmp_path, sf0001):
@@ -86,7 +86,7 @@ def test_csv_export_ingest_checks_headers(spark, tmp_path, sf0001):
     write_csv(recipes.withColumnRenamed("Title", " Title ").withColumnRenamed("Image_Name", "IMAGE file"), good)
     out = str(tmp_path / "from_csv")
     pc.run_ingest(spark, good, out, fmt="csv")
-    table = store.read_keyed_table(spark, out)
+    table = store.read_keyed_table(spark, out, *RECIPE_VERSIONS)
     expected = pc.cat.current_catalog(recipes)
     cols = expected.columns
     assert table.select(cols).exceptAll(expected).count() == 0 and expected.exceptAll(table.select(cols)).count() == 0
@@ -103,4 +103,4 @@ def test_cli_ingest_csv(spark, tmp_path, sf0001):
     write_csv(load(spark, sf0001, "recipes"), export)
     out = str(tmp_path / "catalog")
     cli.main(["ingest-csv", export, out])
-    assert store.read_keyed_table(spark, out).count() == pc.read_catalog(spark, sf0001, []).count()
+    assert store.read_keyed_table(spark, out, *RECIPE_VERSIONS).count() == pc.read_catalog(spark, sf0001, []).count()

@@ -7,7 +7,7 @@ from larder.operators import catalog as cat
 from larder.operators import training
 from larder.sources import store
 from larder.sources.csv import read_recipes, write_recipes_csv
-from larder.sources.tables import RECIPE_SCHEMA, load
+from larder.sources.tables import RECIPE_SCHEMA, RECIPE_VERSIONS, load
 from larder.streaming import jobs
 
 
@@ -38,12 +38,12 @@ def test_merge_is_idempotent(spark, tmp_path, sf001):
     recipes = load(spark, sf001, "recipes")
     cutoff = F.lit(dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc))
     path = str(tmp_path / "catalog")
-    store.write_keyed_table(recipes.where(F.col("updated_at") < cutoff), path, ["recipe_id"], ["updated_at"])
+    store.merge_into(spark, path, recipes.where(F.col("updated_at") < cutoff), *RECIPE_VERSIONS)
     batch = recipes.where(F.col("updated_at") >= cutoff)
-    store.merge_into(spark, path, batch, ["recipe_id"], ["updated_at"])
-    once = store.read_keyed_table(spark, path).collect()
-    store.merge_into(spark, path, batch, ["recipe_id"], ["updated_at"])
-    twice = store.read_keyed_table(spark, path)
+    store.merge_into(spark, path, batch, *RECIPE_VERSIONS)
+    once = store.read_keyed_table(spark, path, *RECIPE_VERSIONS).collect()
+    store.merge_into(spark, path, batch, *RECIPE_VERSIONS)
+    twice = store.read_keyed_table(spark, path, *RECIPE_VERSIONS)
     expected = cat.current_catalog(recipes)
     assert _same(twice, expected) and len(once) == expected.count()
 
@@ -86,7 +86,7 @@ def test_streaming_catalog_restart(spark, tmp_path, sf001):
     for name in sorted(os.listdir(staged))[2:]:
         shutil.copytree(f"{staged}/{name}", f"{source}/{name}")
     jobs.start_catalog_upsert(spark, f"{source}/*", table, ckpt, max_files_per_trigger=1).awaitTermination()
-    assert _same(store.read_keyed_table(spark, table), cat.current_catalog(recipes))
+    assert _same(store.read_keyed_table(spark, table, *RECIPE_VERSIONS), cat.current_catalog(recipes))
 
 
 def test_streaming_training_monitor(spark, tmp_path, sf001):
@@ -111,46 +111,38 @@ def test_generation_monitor_counts(spark, tmp_path, sf001):
     assert per_run == {r.run_id: r["count"] for r in gens.groupBy("run_id").count().collect()}
 
 
-def test_merges_and_compaction(spark, tmp_path, sf001):
-    recipes = load(spark, sf001, "recipes")
-    path, keys = str(tmp_path / "parts"), (["recipe_id"], ["updated_at"])
-    parts = recipes.randomSplit([0.3, 0.3, 0.4], seed=1)
-    for i, part in enumerate(parts):
-        store.merge_into(spark, path, part, *keys, "stream", i)
-    store.merge_into(spark, path, parts[1], *keys, "stream", 1)
-    expected = cat.current_catalog(recipes)
-    assert _same(store.read_keyed_table(spark, path), expected)
-    assert store.compact(spark, path) == 3
-    assert _same(store.read_keyed_table(spark, path), expected)
-    store.merge_into(spark, path, parts[0], *keys, "other", 0)
-    assert _same(store.read_keyed_table(spark, path), expected)
-    assert store.compact(spark, path) == 1 and store.compact(spark, path) == 0
-    assert _same(store.read_keyed_table(spark, path), expected)
+def test_named_merges_count_once(spark, tmp_path):
+    path, keys = str(tmp_path / "table"), (["id"], ["v"])
+    rows = [spark.range(10 * i, 10 * i + 15).select("id", F.lit(i).alias("v")) for i in range(3)]
+    for i in (2, 0, 1, 0):  # versions arrive out of order, and one merge comes twice
+        store.merge_into(spark, path, rows[i], *keys, f"stream-{i}")
+    store.merge_into(spark, path, rows[0].withColumn("v", F.lit(9)), *keys, "stream-0")
+    found = {r.id: r.v for r in store.read_keyed_table(spark, path, *keys).collect()}
+    assert found == {i: min(i // 10, 2) for i in range(35)}
 
 
-def _stop_at(monkeypatch, name):
+@pytest.mark.parametrize("step", ["newest_versions", "rename_path"])
+def test_a_merge_stopped_at_any_step_loses_nothing(spark, tmp_path, monkeypatch, step):
     def stop(*args, **kwargs):
-        raise InterruptedError(name)
-    monkeypatch.setattr(store, name, stop)
+        raise InterruptedError(step)
 
-
-@pytest.mark.parametrize("step", ["newest_versions", "_set_base", "rename_path", "compact"])
-def test_a_merge_stopped_at_any_step_loses_nothing(spark, tmp_path, monkeypatch, step):
     path, keys = str(tmp_path / "table"), (["id"], ["v"])
-    rows = [spark.range(10 * i, 10 * i + 15).select("id", F.lit(i).alias("v")) for i in range(4)]
-    store.write_keyed_table(rows[0], path, *keys)
-    monkeypatch.setattr(store, "MAX_PARTS", 1)
-    store.merge_into(spark, path, rows[1], *keys)
-    before = store.read_keyed_table(spark, path).count()
+    rows = [spark.range(10 * i, 10 * i + 15).select("id", F.lit(i).alias("v")) for i in range(2)]
+    store.merge_into(spark, path, rows[0], *keys)
     with monkeypatch.context() as stopped:
-        _stop_at(stopped, step)
+        stopped.setattr(store, step, stop)
         with pytest.raises(InterruptedError):
-            store.merge_into(spark, path, rows[2], *keys, "again", 0)
-    assert store.read_keyed_table(spark, path).count() >= before == 25
-    store.merge_into(spark, path, rows[2], *keys, "again", 0)
-    store.merge_into(spark, path, rows[3], *keys)
-    found = {r.id: r.v for r in store.read_keyed_table(spark, path).collect()}
-    assert found == {i: min(i // 10, 3) for i in range(45)}
+            store.merge_into(spark, path, rows[1], *keys, "again")
+    assert store.read_keyed_table(spark, path, *keys).count() == 15
+    store.merge_into(spark, path, rows[1], *keys, "again")
+    assert {r.id: r.v for r in store.read_keyed_table(spark, path, *keys).collect()} == {i: min(i // 10, 1) for i in range(25)}
+
+
+def test_monitor_reads_only_touched_epochs(spark):
+    columns = "run_id string, epoch int, split string, batch int"
+    seen = spark.createDataFrame([("a", 1, "train", 1), ("a", 2, "train", 1), ("a", 2, "val", 1), ("b", 2, "train", 1)], columns)
+    news = spark.createDataFrame([("a", 2, "train", 2), ("a", 2, "train", 3)], columns)
+    assert [tuple(r) for r in jobs.touched_epochs(seen, news).select("run_id", "epoch", "split", "batch").collect()] == [("a", 2, "train", 1)]
 
 
 def test_streams_with_their_own_checkpoints_share_a_table(spark, tmp_path, sf001):
@@ -159,4 +151,4 @@ def test_streams_with_their_own_checkpoints_share_a_table(spark, tmp_path, sf001
     for i, half in enumerate(recipes.randomSplit([0.5, 0.5], seed=2)):
         half.write.parquet(f"{tmp_path}/source{i}")
         jobs.start_catalog_upsert(spark, f"{tmp_path}/source{i}", table, f"{tmp_path}/ckpt{i}").awaitTermination()
-    assert _same(store.read_keyed_table(spark, table), cat.current_catalog(recipes))
+    assert _same(store.read_keyed_table(spark, table, *RECIPE_VERSIONS), cat.current_catalog(recipes))
