@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ from larder.functions import porter
 from larder.functions import text as tx
 from larder.session import ship_package, spread_for_python
 
+#: Most rows of a synonym table; dictionaries of a whole language have about 200,000.
+MAX_SENSES = 1_000_000
+
 _WORD_TOKENS = re.compile(r"\w+|[^\w\s]")
 _ROUGE_TOKENS = re.compile(r"[a-z0-9]+")
 
@@ -77,17 +81,23 @@ def rouge_l_score(gen: str, ref: str) -> float:
     return 2.0 * lcs_length(g, r) / (len(g) + len(r))
 
 
-def _align(gen_left: list, ref_left: list, key) -> list:
-    """From the last generated token on, match the last unmatched reference token that is equal."""
+def _align(gen_left: list, ref_left: list, keys) -> list:
+    """From the last generated token on, match the last unmatched reference token that shares one of its ``keys``."""
     places: dict = {}
     for at, (_, token) in enumerate(ref_left):
-        places.setdefault(key(token), []).append(at)
+        for key in keys(token):
+            places.setdefault(key, []).append(at)
     matches, unmatched, taken = [], [], set()
     for position, token in reversed(gen_left):
-        equal = places.get(key(token))
-        if equal:
-            taken.add(equal[-1])
-            matches.append((position, ref_left[equal.pop()][0]))
+        last = -1
+        for key in keys(token):
+            equal = places.get(key, [])
+            while equal and equal[-1] in taken:
+                equal.pop()
+            last = max(last, equal[-1] if equal else -1)
+        if last >= 0:
+            taken.add(last)
+            matches.append((position, ref_left[last][0]))
         else:
             unmatched.append((position, token))
     gen_left[:] = reversed(unmatched)
@@ -95,14 +105,20 @@ def _align(gen_left: list, ref_left: list, key) -> list:
     return matches
 
 
-def meteor_score(gen: str, ref: str, alpha: float = 0.9, beta: float = 3.0, gamma: float = 0.5) -> float:
-    """METEOR with exact then stem matching and a fragmentation penalty."""
+def meteor_score(gen: str, ref: str, alpha: float = 0.9, beta: float = 3.0, gamma: float = 0.5,
+                 senses: dict[str, list] | None = None) -> float:
+    """METEOR with exact, then stem matching and a fragmentation penalty.
+
+    With ``senses`` (the meanings of each word), words that are left and share a meaning match too.
+    """
     g, r = word_tokens(gen), word_tokens(ref)
     if not g or not r:
         return 0.0
     gen_left, ref_left = list(enumerate(g)), list(enumerate(r))
-    matches = _align(gen_left, ref_left, lambda t: t)
-    matches += _align(gen_left, ref_left, porter.stem)
+    matches = _align(gen_left, ref_left, lambda t: (t,))
+    matches += _align(gen_left, ref_left, lambda t: (porter.stem(t),))
+    if senses:
+        matches += _align(gen_left, ref_left, lambda t: senses.get(t, ()))
     m = len(matches)
     if m == 0:
         return 0.0
@@ -131,6 +147,21 @@ rouge_l_udf = _pair_udf(rouge_l_score)
 meteor_udf = _pair_udf(meteor_score)
 
 
+def meteor_with_synonyms(synonyms: DataFrame):
+    """A column function like ``meteor_udf`` that also matches synonyms.
+
+    ``synonyms`` has a row ``word, sense`` for each meaning of a word. Every task
+    needs all of it, so a table beyond ``MAX_SENSES`` rows is refused.
+    """
+    rows = synonyms.select(F.lower("word").alias("word"), "sense").dropna().distinct().limit(MAX_SENSES + 1).collect()
+    if len(rows) > MAX_SENSES:
+        raise ValueError(f"more than {MAX_SENSES} meanings of words")
+    senses: dict = {}
+    for word, sense in rows:
+        senses.setdefault(word, []).append(sense)
+    return _pair_udf(partial(meteor_score, senses=senses))
+
+
 def graded_pairs(generations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Generations paired with their catalog recipe.
 
@@ -148,13 +179,15 @@ def graded_pairs(generations: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("raw"))
 
 
-def pair_scores(pairs: DataFrame) -> DataFrame:
+def pair_scores(pairs: DataFrame, synonyms: DataFrame | None = None) -> DataFrame:
+    """BLEU-4, ROUGE-L and METEOR of every pair, and what the run's title F1 and error rate need."""
+    meteor = meteor_udf if synonyms is None else meteor_with_synonyms(synonyms)
     ship_package(pairs.sparkSession)
     return spread_for_python(pairs).select(
         "generation_id", "run_id", "recipe_id",
         bleu4_udf("graded", "truth").alias("bleu4"),
         rouge_l_udf("graded", "truth").alias("rouge_l"),
-        meteor_udf("graded", "truth").alias("meteor"),
+        meteor("graded", "truth").alias("meteor"),
         tx.strip_ws("graded").startswith("TITLE:").cast("int").alias("t"),
         tx.lacks_marker("raw").cast("int").alias("e"))
 

@@ -143,3 +143,12 @@ def test_title_search_index_path_matches_broadcast(spark, sf001):
     broadcast = {tuple(r) for r in pm.search.title_matches(catalog, titles).collect()}
     indexed = {tuple(r) for r in pm.search.title_matches(catalog, titles, max_broadcast=3).collect()}
     assert indexed == broadcast and len(broadcast) > 0
+
+
+def test_queries_meet_titles_on_their_rarest_piece(spark):
+    titles = spark.createDataFrame([(i, t) for i, t in enumerate(["CHICKEN SOUP", "CHICKEN PIE", "CHICKEN", "SOUP", "PIE", "A"])], "recipe_id int, _t string")
+    queries = spark.createDataFrame([("CHICKEN SOUP",), ("CHICKEN PIE",), ("CHICKEN XYZ",), ("A",), ("",), ("A",)], "_q string")
+    picked = pm.search.rarest_pieces(pm.search._titles_by_piece(titles), queries)
+    # " SO" and "N S" are in one title each, "CHI" in three; no title holds " XY"
+    assert {r._q: r._g for r in picked.collect()} == {
+        "CHICKEN SOUP": " SO", "CHICKEN PIE": " PI", "CHICKEN XYZ": " XY", "A": "A", "": ""}

@@ -47,6 +47,24 @@ def test_meteor_stem_stage():
     assert metrics.meteor_score("boiled eggs", "boiled eggs") > metrics.meteor_score("boiled eggs", "boil egg") * 0.99
 
 
+def test_meteor_matches_synonyms(spark):
+    senses = {"fry": ["cook in fat", "young fish"], "saute": ["cook in fat"], "minnow": ["young fish"], "dish": ["plate"]}
+    # 1 of 2 words match: F = 0.5, one chunk of one match halves it
+    assert metrics.meteor_score("fry rice", "saute rice") == 0.25
+    # both match, in one chunk: F = 1, penalty 0.5 / 8
+    assert metrics.meteor_score("fry rice", "saute rice", senses=senses) == 0.9375
+    # "saute" and "minnow" mean different things; equal words still match first
+    assert metrics.meteor_score("saute", "minnow", senses=senses) == 0
+    assert metrics.meteor_score("saute fry", "fry saute", senses=senses) == metrics.meteor_score("saute fry", "fry saute") == 0.5
+    # "saute" matches itself, "fry" its other meaning
+    assert metrics.meteor_score("saute fry", "saute minnow", senses=senses) == 0.9375
+    table = spark.createDataFrame([(w, s) for w in senses for s in senses[w]] + [("Fry", "young fish"), (None, "plate")], "word string, sense string")
+    pairs = spark.createDataFrame([(1, "a", 1, "Fry rice", "saute rice", ""), (2, "a", 1, "", "x", "")],
+                                  "generation_id long, run_id string, recipe_id long, graded string, truth string, raw string")
+    assert [r.meteor for r in metrics.pair_scores(pairs, table).orderBy("generation_id").collect()] == [0.9375, 0.0]
+    assert [r.meteor for r in metrics.pair_scores(pairs).orderBy("generation_id").collect()] == [0.25, 0.0]
+
+
 def test_summary_on_tables(spark, sf001):
     from larder.plans import evaluation as ev
     rows = ev.score_generation_run_query(spark, sf001).collect()
