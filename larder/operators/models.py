@@ -4,7 +4,7 @@ The title classifier is a linear softmax over image embeddings, fitted with
 distributed aggregates (class means and a pooled variance); MLlib's
 multinomial logistic regression is the alternative. Everything around it
 (label dictionary, stratified split, top-k, lookups, metrics) is built-in
-column work; the small model table is attached to rows as a scalar subquery.
+column work; images meet the model's classes in blocks.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ PAD_TOKEN_ID = 0
 IGNORED_LABEL = -100
 # Largest vocabulary broadcast to every task (larger ones are shuffle-joined).
 MAX_BROADCAST_VOCABULARY = 500_000
-# Largest vocabulary built into a word-level tokenizer file.
+# Classes that an image is compared with at once.
+CLASSES_TOGETHER = 2048
+# Most blocks of classes broadcast to every task: about 130 MB; more are shuffle-joined.
+MAX_BROADCAST_BLOCKS = 200
 
 
 def encode_labels(catalog: DataFrame) -> DataFrame:
@@ -147,18 +150,37 @@ def load_classifier(spark, model_path: str):
     return spark.read.parquet(model_path)
 
 
+def class_blocks(model: DataFrame, n_classes: int) -> DataFrame:
+    """The classes ``0 .. n_classes - 1`` in rows ``_block, _m`` of ``CLASSES_TOGETHER``; null where the model has no such class."""
+    numbers = model.sparkSession.range(n_classes).select(F.col("id").alias("_class"))
+    known = model.select(F.col("label").cast("long").alias("_class"), F.struct("mean", "bias", "scale").alias("_c"))
+    return numbers.join(known, "_class", "left").groupBy(F.floor(F.col("_class") / CLASSES_TOGETHER).alias("_block")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_class", "_c"))), lambda e: e["_c"]).alias("_m"))
+
+
 def centroid_probabilities(df: DataFrame, model: DataFrame) -> DataFrame:
-    """Softmax probabilities per class ``0 .. max label`` for ``embedding`` rows."""
-    classes = model.agg(F.collect_list(F.struct("label", "mean", "bias", "scale")).alias("m"), F.max("label").alias("k"))
-    # one entry for each class number, null where the model has no such class
-    dense = classes.select(F.transform(F.sequence(F.lit(0), F.col("k")), lambda i: F.try_element_at(
-        F.filter("m", lambda c: c["label"] == i), F.lit(1)))).scalar()
+    """``image_id, probabilities``: the softmax over classes ``0 .. max label`` for each ``image_id, embedding``.
+
+    Each image meets one block of classes at a time, so no value holds the whole model.
+    """
+    n_classes = model.agg(F.max("label")).first()[0] + 1
+    n_blocks = -(-n_classes // CLASSES_TOGETHER)
+    blocks = class_blocks(model, n_classes)
+    if n_blocks <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
     logits = F.transform("_m", lambda c: (F.aggregate(F.zip_with(
         c["mean"], "embedding", lambda a, b: a * b.cast("double")), F.lit(0.0), lambda acc, v: acc + v) + c["bias"]) / c["scale"])
-    scored = df.withColumn("_m", dense).withColumn("_z", logits).withColumn("_top", F.array_max("_z"))
-    scored = scored.withColumn("_e", F.transform("_z", lambda z: F.coalesce(F.exp(z - F.col("_top")), F.lit(0.0))))
-    scored = scored.withColumn("_s", F.aggregate("_e", F.lit(0.0), lambda acc, e: acc + e))
-    return scored.withColumn("probabilities", F.transform("_e", lambda e: e / F.col("_s"))).drop("_m", "_z", "_top", "_e", "_s")
+    scored = df.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long")))).join(
+        blocks, "_block").select("image_id", "_block", logits.alias("_z"))
+    if n_blocks > 1:
+        scored = scored.groupBy("image_id").agg(F.flatten(F.transform(
+            F.array_sort(F.collect_list(F.struct("_block", "_z"))), lambda e: e["_z"])).alias("_z"))
+    # the one-element arrays bind the maximum and the sum, which would otherwise be computed again for every class
+    weights = F.transform(F.array(F.struct("_z", F.array_max("_z").alias("top"))), lambda s: F.transform(
+        s["_z"], lambda z: F.coalesce(F.exp(z - s["top"]), F.lit(0.0))))
+    summed = F.transform(weights, lambda w: F.struct(w.alias("w"), F.aggregate(w, F.lit(0.0), lambda acc, e: acc + e).alias("sum")))
+    shares = F.transform(summed, lambda s: F.transform(s["w"], lambda e: e / s["sum"]))
+    return scored.select("image_id", shares[0].alias("probabilities"))
 
 
 def classify_images(features: DataFrame, model, deduplicate: bool = True) -> DataFrame:
@@ -168,8 +190,7 @@ def classify_images(features: DataFrame, model, deduplicate: bool = True) -> Dat
         kept = valid_embeddings(features, require_label=False).select("image_id", "embedding").dropDuplicates(
             ["image_id"])
     if isinstance(model, DataFrame):
-        return centroid_probabilities(kept.select("image_id", "embedding"), model).select(
-            "image_id", "probabilities")
+        return centroid_probabilities(kept.select("image_id", "embedding"), model)
     from pyspark.ml.functions import vector_to_array
     scored = model.transform(_vectors(kept.select("image_id", "embedding")))
     return scored.select("image_id", vector_to_array("probability").alias("probabilities"))

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tokenizers import Tokenizer
@@ -115,3 +116,28 @@ def test_lm_labels_and_one_hot(spark):
     assert row.a == [5, 7, -100, -100] and row.b == [5, 7, 0, 0] and row.c == [-100, 5, 7, -100, -100]
     hot = models.one_hot_labels(spark.createDataFrame([(0,), (2,)], "label int")).orderBy("label").collect()
     assert [list(r.target) for r in hot] == [[1.0, 0.0, 0.0], [0.0, 0.0, 1.0]]
+
+
+@pytest.mark.parametrize("together, broadcast", [(2048, 200), (3, 200), (3, 0)])
+def test_probabilities_by_blocks_of_classes(spark, monkeypatch, together, broadcast):
+    monkeypatch.setattr(models, "CLASSES_TOGETHER", together)
+    monkeypatch.setattr(models, "MAX_BROADCAST_BLOCKS", broadcast)
+    means = {0: [1.0, 0.0], 2: [0.0, 1.0], 3: [1.0, 1.0], 7: [-1.0, 0.5]}  # no class 1, 4, 5 or 6
+    model = spark.createDataFrame([(k, m, -sum(x * x for x in m) / 2, 0.5) for k, m in means.items()],
+                                  "label int, mean array<double>, bias double, scale double")
+    images = {1: [0.5, 0.25], 2: [-3.0, 2.0], 3: [0.0, 0.0]}
+    rows = models.centroid_probabilities(spark.createDataFrame(list(images.items()), "image_id long, embedding array<float>"), model).collect()
+    assert len(rows) == 3
+    for number, found in rows:
+        weights = {k: math.exp(-sum((a - b) ** 2 for a, b in zip(m, images[number]))) for k, m in means.items()}
+        expected = [weights.get(k, 0) / sum(weights.values()) for k in range(8)]
+        assert all(abs(a - b) < 1e-9 for a, b in zip(found, expected, strict=True))
+
+
+def test_very_many_classes(spark):
+    model = spark.range(100_000).select(F.col("id").cast("int").alias("label"), F.array(F.col("id").cast("double")).alias("mean"),
+                                        (-F.col("id") * F.col("id") / 2).alias("bias"), F.lit(0.01).alias("scale"))
+    images = spark.createDataFrame([(1, [70_000.0]), (2, [3.0])], "image_id long, embedding array<double>")
+    scored = models.centroid_probabilities(images, model)
+    best = scored.select("image_id", F.size("probabilities"), (F.array_position("probabilities", F.array_max("probabilities")) - 1))
+    assert sorted(tuple(r) for r in best.collect()) == [(1, 100_000, 70_000), (2, 100_000, 3)]
