@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.operators import catalog as cat
 from larder.operators import training
 from larder.sources import store
-from larder.sources.csv import read_recipes, write_recipes_csv
+from larder.sources.csv import read_csv, read_recipes, write_csv, write_recipes_csv
 from larder.sources.tables import RECIPE_SCHEMA, RECIPE_VERSIONS, load
 from larder.streaming import jobs
 
@@ -34,6 +34,24 @@ def test_csv_round_trip(spark, tmp_path):
     assert _same(back, df)
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up texts in which quotes and line breaks look like the ends of records.
+    texts = [None, "", '"', "\n", '"\n"', 'x",\n"y', "a\r\nb", "\r", "\\", "\n" * 50, "é" * 900, '"\n' * 900]
+    df = spark.createDataFrame([(i, texts[i % 12], texts[i * 5 % 12]) for i in range(60)], "id long, a string, b string")
+    path = str(tmp_path / "export")
+    write_csv(df, path, single_file=True)
+    settings = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        back = read_csv(spark, path, df.schema)
+        assert back.select(F.spark_partition_id()).distinct().count() > 1
+        assert sorted(back.collect()) == sorted(df.collect())
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_merge_is_idempotent(spark, tmp_path, sf001):
     recipes = load(spark, sf001, "recipes")
     cutoff = F.lit(dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc))
