@@ -32,6 +32,12 @@ MEMBER_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+_MEMBERS = pa.schema([("archive_path", pa.string()), ("member", pa.string()), ("file_name", pa.string()),
+                      ("length", pa.int64()), ("content", pa.binary()), ("error", pa.string())])
+
+#: Unpacked bytes and files that a task hands on at once, however large an archive is.
+BATCH_BYTES, BATCH_ROWS = 8 << 20, 10_000
+
 
 def read_photo_store(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (recursively): path, file_name, length, modified_at, content.
@@ -43,20 +49,20 @@ def read_photo_store(spark: SparkSession, root: str) -> DataFrame:
                         F.col("modificationTime").alias("modified_at"), "content")
 
 
-def _members(path: str, content: bytes):
-    data = io.BytesIO(content)
+def _members(content: pa.Buffer):
+    data = pa.BufferReader(content)
     if zipfile.is_zipfile(data):
         with zipfile.ZipFile(data) as zf:
             for info in zf.infolist():
                 if not info.is_dir():
-                    yield info.filename, zf.read(info)
+                    yield info.filename, lambda info=info: zf.read(info)
         return
     data.seek(0)
     try:
         with tarfile.open(fileobj=data) as tf:
-            for member in tf.getmembers():
+            for member in tf:
                 if member.isfile():
-                    yield member.name, tf.extractfile(member).read()
+                    yield member.name, lambda member=member: tf.extractfile(member).read()
         return
     except tarfile.TarError:
         pass
@@ -67,32 +73,31 @@ def _members(path: str, content: bytes):
     with rarfile.RarFile(io.BytesIO(content)) as rf:
         for info in rf.infolist():
             if not info.isdir():
-                yield info.filename, rf.read(info)
+                yield info.filename, lambda info=info: rf.read(info)
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), _MEMBERS)], schema=_MEMBERS)
 
 
 def _expand(batches):
+    rows, size = [], 0
     for batch in batches:
-        cols = batch.to_pydict()
-        out = {f.name: [] for f in MEMBER_SCHEMA.fields}
-        for path, content in zip(cols["path"], cols["content"]):
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             try:
-                for name, blob in _members(path, content or b""):
+                for name, read in _members(content.as_buffer() if content.is_valid else pa.py_buffer(b"")):
                     if not _IMAGE.search(name):
                         continue
-                    out["archive_path"].append(path)
-                    out["member"].append(name)
-                    out["file_name"].append(name.rsplit("/", 1)[-1])
-                    out["length"].append(len(blob))
-                    out["content"].append(blob)
-                    out["error"].append(None)
+                    blob = read()
+                    rows.append((path, name, name.rsplit("/", 1)[-1], len(blob), blob, None))
+                    size += len(blob)
+                    if size > BATCH_BYTES or len(rows) == BATCH_ROWS:
+                        yield _rows(rows)
+                        rows, size = [], 0
             except Exception as exc:
-                for k in out:
-                    out[k].append(None)
-                out["archive_path"][-1] = path
-                out["error"][-1] = f"{type(exc).__name__}: {exc}"
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("archive_path", pa.string()), ("member", pa.string()), ("file_name", pa.string()),
-            ("length", pa.int64()), ("content", pa.binary()), ("error", pa.string())]))
+                rows.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+    if rows:
+        yield _rows(rows)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@ import io
 import tarfile
 import zipfile
 
+import pyarrow as pa
+
 from larder.sources import archives
 
 
@@ -35,3 +37,12 @@ def test_expand_archives(spark):
                   ("/a/two.tar", "dir/stew.jpeg", "stew.jpeg", 4)]
     bad = [r for r in got if r.error is not None]
     assert len(bad) == 1 and bad[0].archive_path == "/a/bad.zip" and bad[0].member is None
+
+
+def test_large_archives_are_handed_on_in_parts():
+    # Made-up photos of 5 MB each.
+    photos = {f"{n}.jpg": bytes([n]) * (5 << 20) for n in range(6)}
+    packed = pa.RecordBatch.from_pydict({"path": ["all.zip"], "content": [_zip(photos)]})
+    parts = list(archives._expand([packed]))
+    assert max(part.column("length").to_numpy().sum() for part in parts) <= 10 << 20
+    assert {name: content for part in parts for name, content in zip(*(part.column(c).to_pylist() for c in ("member", "content")))} == photos
