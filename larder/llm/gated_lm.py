@@ -135,7 +135,9 @@ def build_lexicon(counted: DataFrame) -> Lexicon:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.exp(-x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class GatedNetwork:
@@ -194,20 +196,22 @@ class GatedNetwork:
         group = np.where(targets < CLASS_WORDS * WORD_CLASSES, targets // CLASS_WORDS,
                          targets - CLASS_WORDS * WORD_CLASSES + WORD_CLASSES)
         row = np.arange(len(targets))
-        scores = states @ self.weights["class"] + self.weights["class_bias"]
+        scores = states @ self.weights["class"]
+        scores += self.weights["class_bias"]
         result, slope = self._softmax(scores, group, row, gradients is not None)
         back = None
         if gradients is not None:
             gradients["class"], gradients["class_bias"] = states.T @ slope, slope.sum(axis=0)
             gradients["word"], gradients["word_bias"] = (np.zeros_like(self.weights[k]) for k in ("word", "word_bias"))
             back = slope @ self.weights["class"].T
-        order = np.argsort(group, kind="stable")
+        order = np.argsort(group.astype(np.int16), kind="stable")
         edges = np.searchsorted(group[order], np.arange(WORD_CLASSES + 1))
         for c in np.flatnonzero(np.diff(edges)):
             at = order[edges[c]: edges[c + 1]]
             own = states[at]
-            part, slope = self._softmax(own @ self.weights["word"][c] + self.weights["word_bias"][c],
-                                        targets[at] % CLASS_WORDS, row[: len(at)], gradients is not None)
+            scores = own @ self.weights["word"][c]
+            scores += self.weights["word_bias"][c]
+            part, slope = self._softmax(scores, targets[at] % CLASS_WORDS, row[: len(at)], gradients is not None)
             result[at] += part
             if gradients is not None:
                 gradients["word"][c], gradients["word_bias"][c] = own.T @ slope, slope.sum(axis=0)
@@ -245,8 +249,11 @@ class GatedNetwork:
             found["state"] += before.T @ through
             later = (late * update + through @ recurrent.T) * ~fresh[t][:, None]
         found["inputs"] = np.zeros_like(self.weights["inputs"])
-        np.add.at(found["inputs"], symbols.ravel(), slopes.reshape(-1, 3 * HIDDEN))
-        return {k: g / targets.size for k, g in found.items()}, states[-1]
+        # one number per weight: much faster than adding whole rows
+        np.add.at(found["inputs"].reshape(-1), (symbols[..., None] * (3 * HIDDEN) + np.arange(3 * HIDDEN)).ravel(), slopes.ravel())
+        for slope in found.values():
+            slope /= targets.size
+        return found, states[-1]
 
     def train(self, texts: list[np.ndarray], rate: float = RATE) -> None:
         """One pass of Adam over the symbols of ``texts``, dealt to parallel streams."""
@@ -265,8 +272,16 @@ class GatedNetwork:
             for k, g in found.items():
                 np.clip(g, -1, 1, out=g)
                 mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                self.weights[k] -= rate * (mean[k] / (1 - 0.9 ** n)) / (np.sqrt(square[k] / (1 - 0.99 ** n)) + 1e-6)
+                g *= g
+                g -= square[k]
+                g *= 0.01
+                square[k] += g
+                step = np.sqrt(np.divide(square[k], 1 - 0.99 ** n, out=g), out=g)
+                step += 1e-6
+                change = mean[k] / (1 - 0.9 ** n)
+                change *= rate
+                change /= step
+                self.weights[k] -= change
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-likelihood of each whole text, given as symbols."""
