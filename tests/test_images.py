@@ -59,3 +59,13 @@ def test_apply_augmentation(spark, sf0001):
     assert len(out) == params.count()
     assert all(len(r.data) == img.TENSOR_VALUES for r in out)
     assert {r.epoch for r in out} == {1, 2}
+
+
+def test_small_photo_files_keep_all_cores_busy(spark, tmp_path):
+    # Made-up one-pixel photos in six small files, which Spark reads in fewer tasks than there are cores.
+    rows = spark.range(240, numPartitions=6).selectExpr(
+        "id AS image_id", "1 AS height", "1 AS width", "1 AS channels", "X'07' AS data")
+    rows.write.parquet(str(tmp_path / "pixels"))
+    tensors = img.preprocess_images(spark.read.parquet(str(tmp_path / "pixels")))
+    shares = [r["count"] for r in tensors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 240 and max(shares) <= 240 / spark.sparkContext.defaultParallelism
